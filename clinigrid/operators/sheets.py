@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.functions.text import normalize_text, standardize_keys, strip
+from clinigrid.functions.text import normalize_text, null_na_tokens, standardize_keys, strip
 
 GRID_KEY = ["workbook", "sheet_idx"]
 
@@ -45,10 +45,11 @@ def resolve_sheets(grid: DataFrame) -> DataFrame:
 def drop_blank_margin(grid: DataFrame) -> DataFrame:
     """Remove a sheet's first column when it is null on every row from row 2 on.
 
-    At most one column is removed; row 1 loses its first cell too.
+    Not-available tokens count as null, so the grid may be raw or cleaned. At most one
+    column is removed; row 1 loses its first cell too.
     """
     flags = grid.groupBy(*GRID_KEY).agg(
-        F.bool_and((F.col("row_idx") < 2) | F.get("cells", 0).isNull()).alias("_blank_margin")
+        F.bool_and((F.col("row_idx") < 2) | null_na_tokens(F.get("cells", 0)).isNull()).alias("_blank_margin")
     )
     return (
         grid.join(flags, GRID_KEY)
