@@ -45,7 +45,7 @@ DATE_RULES = (
 DEFAULT_CENTURY_PIVOT = 76
 MIN_YEAR, MAX_YEAR = 1677, 2262
 
-_TIME_RE = r"(?U)^(.*?)\s+(\d{1,2}):(\d{2})(?::(\d{2}))?$"
+_TIME_RE = r"(?U)^(.*?)\s+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
 _KEEP_RE = r"(?U)[^0-9/\-\s]"
 _SEPARATED_RE = r"^[0-9]+[-/][0-9]+[-/][0-9]+$"
 _COMPACT_RE = r"^[0-9]{8}$"
@@ -90,7 +90,7 @@ def _stage_b(a: dict[str, Column]) -> dict[str, Column]:
         "separated": cleaned.rlike(_SEPARATED_RE),
         "compact": cleaned.rlike(_COMPACT_RE),
         "fallback": cleaned.rlike(_FALLBACK_RE),
-        "fparts": F.split(F.trim(cleaned), _FALLBACK_SPLIT, -1),
+        "fparts": F.split(strip(cleaned), _FALLBACK_SPLIT, -1),
     }
 
 

@@ -58,3 +58,17 @@ def explode_serials(df: DataFrame, column: str, out: str = "SERIE") -> DataFrame
         .withColumn(out, normalize_text("_serial"))
         .drop("_serial")
     )
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, filtered where they stand in the plan.
+
+    A plain ``filter`` on a column computed by an expensive projection is pushed below
+    that projection with the whole expression copied in. Filtering through an explode
+    of a zero- or one-element array keeps the condition above the projection.
+    """
+    return (
+        df.withColumn("_keep", condition)
+        .select(*[q(c) for c in df.columns], F.explode(F.when(F.col("_keep"), F.array(F.lit(1)))).alias("_k"))
+        .drop("_k")
+    )

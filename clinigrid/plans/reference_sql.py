@@ -1,7 +1,305 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each statement reads the raw tables as views under their own names and is kept beside
-the library so tests can compare the Spark jobs with an independent formulation.
+Each statement reads the raw tables as views under their own names. The SQL is an
+independent formulation of the same rules (regular expressions per date layout,
+list lambdas for serial splitting), kept beside the library so tests can compare the
+Spark jobs with it. The small builders below only assemble SQL text.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from clinigrid.functions.text import NA_TOKENS
+
+# White space as Python's str.strip() sees it, as an RE2 character class body.
+_WS = r"\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\pZ"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def na(x: str) -> str:
+    """Null when the value equals a not-available token."""
+    tokens = ", ".join(_lit(t) for t in NA_TOKENS)
+    return f"(CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END)"
+
+
+def strip(x: str) -> str:
+    return f"regexp_replace({x}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def norm(x: str) -> str:
+    return "upper(" + strip(f"coalesce({x}, 'nan')") + ")"
+
+
+def key(x: str) -> str:
+    return "upper(replace(" + strip(f"coalesce({x}, '')") + ", ' ', ''))"
+
+
+def split_serials(x: str) -> str:
+    words = f"string_split({x}, ' ')"
+    per_word = (
+        "lambda w: CASE WHEN contains(w, ':') THEN string_split(w, ':') "
+        "WHEN contains(w, '//') THEN string_split(w, '//') "
+        "WHEN contains(w, '/') THEN string_split(w, '/') ELSE [w] END"
+    )
+    cleaned = f"list_transform(flatten(list_transform({words}, {per_word})), lambda p: regexp_replace({strip('p')}, '\\.$', ''))"
+    return f"(CASE WHEN {x} IS NULL THEN []::VARCHAR[] ELSE list_filter({cleaned}, lambda p: p <> '') END)"
+
+
+_TIME = f"^(.*?)[{_WS}]+([0-9]{{1,2}}):([0-9]{{2}})(?::([0-9]{{2}}))?$"
+_LAYOUTS = [
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", "ymd"),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "dmy"),
+    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "dmy"),
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "ymd"),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "mdy"),
+    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "mdy"),
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "ymd"),
+    (r"^([0-9]{2})([0-9]{2})([0-9]{4})$", "dmy"),
+]
+_FALLBACK = f"^[{_WS}]*([0-9]{{1,2}})[-/{_WS}]+([0-9]{{1,2}})[-/{_WS}]+([0-9]{{2}}|[0-9]{{4}})[{_WS}]*$"
+
+
+def _make(y: str, m: str, d: str) -> str:
+    return f"(CASE WHEN {y} BETWEEN 1677 AND 2262 THEN try(make_timestamp({y}, {m}, {d}, _hh, _mi, _ss)) END)"
+
+
+def date_ctes(source: str, raw: str, out: str, prefix: str = "dt") -> tuple[str, str]:
+    """CTEs adding ``out`` = parsed date of column ``raw`` of CTE ``source``.
+
+    Returns (cte text, name of the last CTE).
+    """
+    g = lambda rx, i, src="_c": f"CAST(regexp_extract({src}, '{rx}', {i}) AS INTEGER)"
+    cands = []
+    for rx, order in _LAYOUTS:
+        parts = {k: g(rx, i + 1) for i, k in enumerate(order)}
+        cands.append(f"CASE WHEN regexp_matches(_c, '{rx}') THEN {_make(parts['y'], parts['m'], parts['d'])} END")
+    a, b = g(_FALLBACK, 1), g(_FALLBACK, 2)
+    y_txt = f"regexp_extract(_c, '{_FALLBACK}', 3)"
+    year = (f"(CASE WHEN length({y_txt}) = 4 THEN CAST({y_txt} AS INTEGER) "
+            f"WHEN CAST({y_txt} AS INTEGER) <= 76 THEN 2000 + CAST({y_txt} AS INTEGER) "
+            f"ELSE 1900 + CAST({y_txt} AS INTEGER) END)")
+    cands.append(f"CASE WHEN regexp_matches(_c, '{_FALLBACK}') THEN {_make(year, b, a)} END")
+    cands.append(f"CASE WHEN regexp_matches(_c, '{_FALLBACK}') THEN {_make(year, a, b)} END")
+    ctes = f"""
+{prefix}1 AS (SELECT *, {strip(raw)} AS _t FROM {source}),
+{prefix}2 AS (SELECT *, coalesce(regexp_matches(_t, '{_TIME}'), false) AS _ht FROM {prefix}1),
+{prefix}3 AS (SELECT *,
+    CASE WHEN _ht THEN regexp_extract(_t, '{_TIME}', 1) ELSE _t END AS _dp,
+    CASE WHEN _ht THEN CAST(regexp_extract(_t, '{_TIME}', 2) AS INTEGER) ELSE 0 END AS _hh,
+    CASE WHEN _ht THEN CAST(regexp_extract(_t, '{_TIME}', 3) AS INTEGER) ELSE 0 END AS _mi,
+    CASE WHEN _ht AND regexp_extract(_t, '{_TIME}', 4) <> '' THEN CAST(regexp_extract(_t, '{_TIME}', 4) AS INTEGER)
+         ELSE 0 END AS _ss
+  FROM {prefix}2),
+{prefix}4 AS (SELECT *, regexp_replace(_dp, '[^0-9/\\-{_WS}]', '', 'g') AS _c FROM {prefix}3),
+{prefix}5 AS (SELECT * EXCLUDE (_t, _ht, _dp, _hh, _mi, _ss, _c),
+    CASE WHEN _t IS NULL OR _t = '' THEN NULL ELSE CAST(coalesce({', '.join(cands)}) AS TIMESTAMP) END AS {out}
+  FROM {prefix}4)"""
+    return ctes, f"{prefix}5"
+
+
+def _event_sql(table: str, serial: str, date: str, document: str, report: str, tipo: str) -> str:
+    ctes, last = date_ctes("src", "_raw_date", "FECHA")
+    return f"""
+WITH src AS (
+  SELECT {na(serial)} AS _sc, {na(date)} AS _raw_date, {na(document)} AS DOCUMENTO, {report} AS REPORTE
+  FROM {table}
+), {ctes},
+kept AS (SELECT *, {split_serials(norm('_sc'))} AS _s FROM {last} WHERE _sc IS NOT NULL AND FECHA IS NOT NULL),
+ex AS (SELECT FECHA, REPORTE, DOCUMENTO, unnest(CASE WHEN len(_s) = 0 THEN [NULL::VARCHAR] ELSE _s END) AS _p
+       FROM kept)
+SELECT FECHA, {_lit(tipo)} AS TIPO, REPORTE, DOCUMENTO, {norm('_p')} AS SERIE,
+       strftime(FECHA, '%Y-%m-%d') || '_' || {norm('_p')} || '_' || {norm('DOCUMENTO')} || '_' || {_lit(tipo)}
+         AS id_unico
+FROM ex"""
+
+
+# Loan events: one dated, keyed event per lent serial.
+LOAN_EVENTS_SQL = _event_sql("loan_sheet", "SN_EQUIPO_EN_PRESTAMO", "FECHA", "N_AP", na("UNIDAD_QUE_ENTREGA"),
+                             "PRESTAMO")
+# Handover events.
+HANDOVER_EVENTS_SQL = _event_sql("handover_sheet", "SERIE", "FECHA", "N", na("OBSERVACION"), "ENTREGA")
+# Technical-service dispatch events.
+SERVICE_DISPATCH_EVENTS_SQL = _event_sql("dispatch_sheet", "SERIE", "FECHA", "N", na("OBSERVACION"),
+                                         "SALIDA A SERVICIO TECNICO")
+# Work-order events: closed orders only, report from problem and work done.
+WORK_ORDER_EVENTS_SQL = _event_sql(
+    "work_order_sheet", "IDENTIFICACION_DEL_EQUIPO", "FECHA_CIERRE", "OT",
+    f"'Problema: ' || coalesce({na('OBS_CLINICA')}, '') || ' // Trabajo realizado: ' || coalesce({na('OBS_EEMM')}, '')",
+    "ORDEN DE TRABAJO")
+
+
+def _high_index_history_sql() -> str:
+    ctes, last = date_ctes("src", "_raw_date", "FECHA")
+    return f"""
+WITH src AS (
+  SELECT {na('FECHA')} AS _raw_date, {na('TIPO')} AS TIPO, {na('ACTIVIDAD')} AS REPORTE,
+         {na('DOCUMENTO')} AS DOCUMENTO, {norm(na('SERIE'))} AS SERIE
+  FROM history_sheet
+), {ctes}
+SELECT FECHA, TIPO, REPORTE, DOCUMENTO, SERIE,
+       strftime(FECHA, '%Y-%m-%d') || '_' || SERIE || '_' || {norm('DOCUMENTO')} || '_' || TIPO AS id_unico
+FROM {last} WHERE FECHA IS NOT NULL"""
+
+
+# High-index history in the event-log shape.
+HIGH_INDEX_HISTORY_SQL = _high_index_history_sql()
+
+
+def _risk_register_sql() -> str:
+    ctes, last = date_ctes("src", "_raw_date", "FECHA")
+    return f"""
+WITH src AS (
+  SELECT {na('CRITICIDAD')} AS CRITICIDAD, {na('DOCUMENTO')} AS DOCUMENTO, {na('REPORTE')} AS REPORTE,
+         {na('FECHA')} AS _raw_date, {norm(na('SERIE'))} AS SERIE, {na('ESTADO')} AS ESTADO,
+         {na('OBSERVACIONES')} AS OBSERVACIONES
+  FROM risk_sheet
+), {ctes}
+SELECT CRITICIDAD, DOCUMENTO, REPORTE, FECHA, SERIE, ESTADO, OBSERVACIONES,
+       SERIE || '_' || strftime(FECHA, '%Y-%m-%d') AS id_unico
+FROM {last} WHERE FECHA IS NOT NULL"""
+
+
+# Risk register keyed by serial and date.
+RISK_REGISTER_SQL = _risk_register_sql()
+
+
+def _standardize_dates_sql() -> str:
+    ctes, last = date_ctes("src", "raw", "fecha")
+    return f"WITH src AS (SELECT {na('FECHA')} AS raw FROM history_sheet), {ctes} SELECT raw, fecha FROM {last}"
+
+
+# Parsed high-index history dates.
+STANDARDIZE_DATES_SQL = _standardize_dates_sql()
+
+# Loan-sheet serial cells split into serials.
+SPLIT_SERIALS_SQL = (f"SELECT {na('SN_EQUIPO_EN_PRESTAMO')} AS raw, {split_serials(na('SN_EQUIPO_EN_PRESTAMO'))} "
+                     f"AS serials FROM loan_sheet")
+
+# Inventory serials in comparison form.
+NORMALIZE_TEXT_SQL = f"SELECT {na('SERIE')} AS raw, {norm(na('SERIE'))} AS norm FROM inventory_sheet"
+
+# Sheet names and their join keys.
+STANDARDIZE_KEYS_SQL = f"SELECT DISTINCT sheet AS name, {key('sheet')} AS key FROM sheet_rows"
+
+# Plan category labels.
+MAP_CATEGORY_SQL = (
+    f"SELECT {na('CATEGORIA')} AS raw, CASE {na('CATEGORIA')} WHEN 'EC' THEN 'Equipo crítico' "
+    f"WHEN 'ER' THEN 'Equipo relevante' ELSE 'NO_DEFINIDO' END AS CATEGORIA FROM plan_sheet"
+)
+
+# Acquisition years as whole numbers.
+COERCE_YEAR_SQL = f"""
+WITH src AS (SELECT {na('ANIO_DE_ADQUISICION')} AS raw FROM inventory_sheet),
+t AS (SELECT raw, {strip('raw')} AS s FROM src),
+d AS (SELECT raw, CASE WHEN regexp_matches(s, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN CAST(s AS DOUBLE) END AS v
+      FROM t)
+SELECT raw, CASE WHEN v = floor(v) THEN CAST(v AS BIGINT) END AS year FROM d"""
+
+# Work-order report text.
+WORK_ORDER_REPORT_SQL = (
+    f"SELECT {na('OT')} AS OT, 'Problema: ' || coalesce({na('OBS_CLINICA')}, '') || ' // Trabajo realizado: ' "
+    f"|| coalesce({na('OBS_EEMM')}, '') AS REPORTE FROM work_order_sheet"
+)
+
+
+def _event_key_sql() -> str:
+    ctes, last = date_ctes("src", "_raw_date", "FECHA")
+    return f"""
+WITH src AS (SELECT {na('FECHA')} AS _raw_date, {na('SERIE')} AS SERIE, {na('DOCUMENTO')} AS DOCUMENTO,
+                    {na('TIPO')} AS TIPO FROM history_sheet), {ctes}
+SELECT FECHA, SERIE, DOCUMENTO, TIPO,
+       strftime(FECHA, '%Y-%m-%d') || '_' || SERIE || '_' || {norm('DOCUMENTO')} || '_' || TIPO AS id_unico
+FROM {last} WHERE FECHA IS NOT NULL"""
+
+
+# Record keys of dated high-index history rows.
+EVENT_KEY_SQL = _event_key_sql()
+
+# Dispatch rows fanned out per serial.
+EXPLODE_SERIALS_SQL = f"""
+WITH src AS (SELECT {na('N')} AS N, {na('FECHA')} AS FECHA, {na('EQUIPO')} AS EQUIPO, {na('EMPRESA')} AS EMPRESA,
+                    {na('SERIE')} AS _sc FROM dispatch_sheet),
+s AS (SELECT *, {split_serials(norm('_sc'))} AS _s FROM src WHERE _sc IS NOT NULL),
+ex AS (SELECT N, FECHA, EQUIPO, EMPRESA, unnest(CASE WHEN len(_s) = 0 THEN [NULL::VARCHAR] ELSE _s END) AS _p FROM s)
+SELECT N, FECHA, EQUIPO, EMPRESA, {norm('_p')} AS SERIE FROM ex"""
+
+# Loan events per year.
+LOAN_EVENTS_BY_YEAR_SQL = f"""
+SELECT CAST(year(FECHA) AS INTEGER) AS year, count(*) AS n, count(DISTINCT DOCUMENTO) AS n_documents
+FROM ({LOAN_EVENTS_SQL}) GROUP BY 1"""
+
+# Ten most lent serials.
+TOP_LENT_DEVICES_SQL = f"""
+WITH c AS (SELECT SERIE, count(*) AS n, count(DISTINCT DOCUMENTO) AS n_documents
+           FROM ({LOAN_EVENTS_SQL}) WHERE SERIE <> 'NAN' GROUP BY SERIE)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, CAST(SERIE AS BLOB)) AS INTEGER) AS rank, SERIE, n, n_documents
+FROM c ORDER BY rank LIMIT 10"""
+
+# Loans between units.
+UNIT_LOAN_FLOWS_SQL = f"""
+WITH l AS (SELECT {norm('REPORTE')} AS t, SERIE FROM ({LOAN_EVENTS_SQL})),
+p AS (SELECT *, strpos(t, ' A ') AS a_pos FROM l)
+SELECT CASE WHEN a_pos > 0 THEN {strip('substr(t, 1, a_pos - 1)')} ELSE t END AS from_unit,
+       CASE WHEN a_pos > 0 THEN {strip('substr(t, a_pos + 3)')} END AS to_unit,
+       count(*) AS n, count(DISTINCT CASE WHEN SERIE <> 'NAN' THEN SERIE END) AS serials
+FROM p GROUP BY 1, 2"""
+
+
+def _open_work_orders_sql() -> str:
+    c1, l1 = date_ctes("src", "_close", "_closed", "ca")
+    c2, l2 = date_ctes(l1, "_open", "_opened", "ob")
+    return f"""
+WITH src AS (SELECT {na('OT')} AS OT, {na('FECHA_CIERRE')} AS _close, {na('FECHA_APERTURA')} AS _open
+             FROM work_order_sheet), {c1}, {c2}
+SELECT OT, min(_opened) AS opened, count(*) AS n_rows
+FROM {l2} WHERE OT IS NOT NULL GROUP BY OT HAVING bool_and(_closed IS NULL)"""
+
+
+# Work orders still open.
+OPEN_WORK_ORDERS_SQL = _open_work_orders_sql()
+
+
+def _conform_rejects_sql() -> str:
+    parts = []
+    specs = [("ae", "handover_sheet", "SERIE", "FECHA", True), ("ap", "loan_sheet", "SN_EQUIPO_EN_PRESTAMO", "FECHA", True),
+             ("cs", "dispatch_sheet", "SERIE", "FECHA", True),
+             ("ot2025", "work_order_sheet", "IDENTIFICACION_DEL_EQUIPO", "FECHA_CIERRE", True),
+             ("hdv_im", "history_sheet", "SERIE", "FECHA", False)]
+    for i, (name, table, serial, date, checks_serial) in enumerate(specs):
+        ctes, last = date_ctes(f"s{i}", "_d", "_f", f"r{i}_")
+        serial_rule = f"WHEN {na('raw_serial')} IS NULL THEN 'null_serial' " if checks_serial else ""
+        parts.append((f"s{i} AS (SELECT {serial} AS raw_serial, {date} AS raw_date, {na(date)} AS _d FROM {table}), {ctes}",
+                      f"SELECT '{name}' AS dataset, CASE {serial_rule}WHEN _f IS NULL THEN 'bad_date' END AS reason, "
+                      f"raw_serial, raw_date FROM {last}"))
+    withs = ",\n".join(p[0] for p in parts)
+    unions = "\nUNION ALL\n".join(p[1] for p in parts)
+    return f"WITH {withs}\nSELECT * FROM ({unions}) WHERE reason IS NOT NULL"
+
+
+# Raw event rows dropped by the conform jobs, with the reason.
+CONFORM_REJECTS_SQL = _conform_rejects_sql()
+
+REFERENCE_SQL: dict[str, str] = {
+    "loan_events": LOAN_EVENTS_SQL,
+    "handover_events": HANDOVER_EVENTS_SQL,
+    "service_dispatch_events": SERVICE_DISPATCH_EVENTS_SQL,
+    "work_order_events": WORK_ORDER_EVENTS_SQL,
+    "high_index_history": HIGH_INDEX_HISTORY_SQL,
+    "risk_register": RISK_REGISTER_SQL,
+    "standardize_dates": STANDARDIZE_DATES_SQL,
+    "split_serials": SPLIT_SERIALS_SQL,
+    "normalize_text": NORMALIZE_TEXT_SQL,
+    "standardize_keys": STANDARDIZE_KEYS_SQL,
+    "map_category": MAP_CATEGORY_SQL,
+    "coerce_year": COERCE_YEAR_SQL,
+    "work_order_report": WORK_ORDER_REPORT_SQL,
+    "event_key": EVENT_KEY_SQL,
+    "explode_serials": EXPLODE_SERIALS_SQL,
+    "loan_events_by_year": LOAN_EVENTS_BY_YEAR_SQL,
+    "top_lent_devices": TOP_LENT_DEVICES_SQL,
+    "unit_loan_flows": UNIT_LOAN_FLOWS_SQL,
+    "open_work_orders": OPEN_WORK_ORDERS_SQL,
+    "conform_rejects": CONFORM_REJECTS_SQL,
+}

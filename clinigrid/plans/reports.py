@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinigrid.functions.dates import with_date_rule, with_standard_date
 from clinigrid.functions.text import normalize_text, null_na_tokens, strip
-from clinigrid.operators.conform import has, q
+from clinigrid.operators.conform import has, keep_rows, q
 from clinigrid.plans.datasets import EVENT_COLUMNS, EVENT_SPECS
 
 TIMELINE_COLUMNS = ["source", *EVENT_COLUMNS]
@@ -147,10 +147,8 @@ def conform_rejects(raw_sheets: dict[str, DataFrame]) -> DataFrame:
         reason = F.when(F.col("_fecha").isNull(), F.lit("bad_date"))
         if dataset != "hdv_im":
             reason = F.when(null_na_tokens("raw_serial").isNull(), F.lit("null_serial")).otherwise(reason)
-        parts.append(
-            dated.select(F.lit(dataset).alias("dataset"), reason.alias("reason"), "raw_serial", "raw_date")
-            .filter(F.col("reason").isNotNull())
-        )
+        rows = dated.select(F.lit(dataset).alias("dataset"), reason.alias("reason"), "raw_serial", "raw_date")
+        parts.append(keep_rows(rows, F.col("reason").isNotNull()))
     return reduce(DataFrame.unionByName, parts)
 
 
