@@ -420,3 +420,17 @@ def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFram
     query.awaitTermination()
     history_schema = _workbooks(spark, base_dir).history.schema
     return spark.read.schema(history_schema).parquet(f"{root}/out/history").select(*hist.HISTORY_COLUMNS)
+
+
+def device_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Asset codes and serials grouped into physical-device identities."""
+    registers = [_raw(spark, base_dir, t) for t in ("history_sheet", "plan_sheet", "high_index_plan_sheet")]
+    return reports.device_identity_components(_workbooks(spark, base_dir).index, registers)
+
+
+def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted maintenance type of every device-sheet row, trained on even sheets only."""
+    from clinigrid.operators.classifier import maintenance_type_classifier as classify
+
+    log = _workbooks(spark, base_dir).maintenance_log
+    return classify(log, (F.col("sheet_idx") % 2) == 0)

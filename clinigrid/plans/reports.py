@@ -195,3 +195,27 @@ def approx_distinct_serials(timeline: DataFrame, rsd: float = 0.01, exact_below:
     )
     return est.join(exact, ["source", "year"], "left").select(
         "source", "year", "n_rows", F.coalesce("_exact", "_est").cast("double").alias("serials_est"))
+
+
+def identity_edges(index: DataFrame, registers: list[DataFrame]) -> DataFrame:
+    """Edges ``N:<nic key>`` - ``S:<serial>`` that the device index and registers assert.
+
+    ``index`` is an asset index (``NIC``, ``SERIE`` raw cells, ``nic_key``); each register
+    has raw ``NIC`` and ``SERIE`` columns with not-available tokens nulled. An edge needs
+    a non-null NIC whose key is a valid asset code and a serial other than ``NAN``.
+    """
+    from clinigrid.functions.text import is_valid_asset_code, standardize_keys
+
+    parts = [index.select("NIC", "nic_key", normalize_text("SERIE").alias("serie"))]
+    for reg in registers:
+        parts.append(reg.select("NIC", standardize_keys("NIC").alias("nic_key"), normalize_text("SERIE").alias("serie")))
+    pairs = reduce(DataFrame.unionByName, parts).filter(
+        F.col("NIC").isNotNull() & is_valid_asset_code("nic_key") & (F.col("serie") != "NAN"))
+    return pairs.select(F.concat(F.lit("N:"), "nic_key").alias("a"), F.concat(F.lit("S:"), "serie").alias("b")).distinct()
+
+
+def device_identity_components(index: DataFrame, registers: list[DataFrame]) -> DataFrame:
+    """Group asset codes and serials linked by any register into one device identity."""
+    from clinigrid.operators.components import connected_components
+
+    return connected_components(identity_edges(index, registers))
