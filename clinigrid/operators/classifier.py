@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinigrid.operators.sheets import CORRECTIVE, PREVENTIVE
+from clinigrid.session import checkpointed
 
 NUM_FEATURES = 1 << 18
 
@@ -43,12 +44,12 @@ def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFra
     them are used). Returns workbook, sheet_idx, row_idx, label, predicted and score,
     the estimated chance of corrective maintenance.
     """
-    rows = log.select(
+    rows = checkpointed(log.select(
         "workbook", "sheet_idx", "row_idx",
         maintenance_label(F.col("TIPO")).alias("label"),
         F.coalesce(F.col("REPORTE"), F.lit("")).alias("_text"),
         train_filter.alias("_train"),
-    )
+    ))  # fitting reads the rows several times; compute them once
     train = rows.filter(F.col("_train") & F.col("label").isNotNull()).withColumn(
         "_y", (F.col("label") == CORRECTIVE).cast("double"))
     classes = {r[0] for r in train.select("_y").distinct().collect()}

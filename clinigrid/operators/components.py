@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.session import shared_root
+from clinigrid.session import checkpointed
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -51,14 +51,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Node values must be comparable (strings compare in binary order). Returns
     ``node, component``.
     """
-    spark = edges.sparkSession
-    shared_root(spark)  # makes sure a checkpoint folder is set
-    edges = edges.select("a", "b").checkpoint()
+    edges = checkpointed(edges.select("a", "b"))
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    current = edges.filter(F.col("a") != F.col("b")).distinct().checkpoint()
+    current = checkpointed(edges.filter(F.col("a") != F.col("b")).distinct())
     for _ in range(max_rounds):
-        large = _large_star(current).checkpoint()
-        small = _small_star(large).checkpoint()
+        large = checkpointed(_large_star(current))
+        small = checkpointed(_small_star(large))
         if _same(small, current):
             current = small
             break

@@ -16,6 +16,7 @@ from clinigrid.functions.codes import event_key
 from clinigrid.functions.dates import with_standard_date
 from clinigrid.operators import assets, sheets
 from clinigrid.operators.ranking import rank_within_groups
+from clinigrid.session import checkpointed
 from clinigrid.sources.grid import TRACKING_WORKBOOK, clean_grid
 
 HISTORY_COLUMNS = ["workbook", "FECHA", "TIPO", "REPORTE", "DOCUMENTO", "NIC", "SERIE", "id_unico"]
@@ -127,6 +128,34 @@ class WorkbookHistory:
         self.sheet_rows = sheet_rows
         self.exclude_workbooks = exclude_workbooks
         self.header_rows = header_rows
+        self._persisted: list[DataFrame] = []
+
+    def persist(self) -> "WorkbookHistory":
+        """Keep the cleaned grid and the maintenance log in executor memory (spilling to
+        disk) while several outputs are written; every branch then reads them instead of
+        rescanning and recleaning the cells. Lost blocks are recomputed from lineage."""
+        if not self._persisted:
+            self.__dict__["grid"] = clean_grid(self.sheet_rows).persist()
+            self._persisted.append(self.grid)
+            self.__dict__["maintenance_log"] = sheets.maintenance_log(self.margin_free, self.layouts).persist()
+            self._persisted.append(self.maintenance_log)
+        return self
+
+    def checkpoint(self) -> "WorkbookHistory":
+        """Like :meth:`persist`, but writes the cleaned grid and the maintenance log to the
+        shared checkpoint folder: later reads neither recompute them nor depend on the
+        executors that computed them. Suited to results handed to callers."""
+        if "grid" not in self.__dict__ or not self._persisted:
+            self.__dict__["grid"] = checkpointed(clean_grid(self.sheet_rows))
+            for name in ("margin_free", "headers", "layouts", "maintenance_log"):
+                self.__dict__.pop(name, None)
+            self.__dict__["maintenance_log"] = checkpointed(sheets.maintenance_log(self.margin_free, self.layouts))
+        return self
+
+    def unpersist(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
 
     @cached_property
     def grid(self) -> DataFrame:

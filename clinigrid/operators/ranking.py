@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinigrid.session import checkpointed
+
 _POS_BITS = 33
 
 
@@ -19,7 +21,9 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[st
     partition's offset within the group.
     """
     keys = [*group_cols, *order_cols]
-    tagged = (
+    # The sorted, position-tagged rows are checkpointed: both branches below read the
+    # same positions, and a recomputation after a lost executor cannot change them.
+    tagged = checkpointed(
         df.orderBy(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _POS_BITS))

@@ -114,12 +114,12 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
     Outputs: ``history`` (in type order within each workbook), ``asset_status``,
     ``run_summary``, ``top_errors`` and ``error_report`` (one text file of ``NIC <raw>:
     <reason>`` lines per workbook with errors, in index order). The maintenance log feeds
-    several outputs, so it is persisted for the duration of the job.
+    several outputs, so it and the cleaned grid are persisted for the duration of the job.
     """
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
              ("history", "asset_status", "run_summary", "top_errors", "error_report")}
-    log_df = history.maintenance_log.persist()
+    history.persist()
     try:
         write_table(history.history, paths["history"])
         write_table(history.status, paths["asset_status"])
@@ -132,7 +132,7 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
             .write.mode("overwrite").partitionBy("workbook").text(paths["error_report"])
         )
     finally:
-        log_df.unpersist()
+        history.unpersist()
     return paths
 
 

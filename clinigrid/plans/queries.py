@@ -58,6 +58,11 @@ def _workbooks(spark: SparkSession, base_dir: str) -> WorkbookHistory:
     return WorkbookHistory(read_table(spark, base_dir, "sheet_rows"))
 
 
+def _workbooks_shared(spark: SparkSession, base_dir: str) -> WorkbookHistory:
+    """Consolidation whose grid and log are checkpointed, for results built from many branches."""
+    return _workbooks(spark, base_dir).checkpoint()
+
+
 def _history_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return _workbooks(spark, base_dir).dated
 
@@ -335,7 +340,7 @@ def missing_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unusable_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = _workbooks(spark, base_dir)
+    run = _workbooks_shared(spark, base_dir)
     return assets.unusable_sheets(run.index, run.resolved, run.maintenance_log)
 
 
@@ -348,31 +353,31 @@ def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.order_by_type(_workbooks(spark, base_dir).dated)
+    return hist.order_by_type(_workbooks_shared(spark, base_dir).dated)
 
 
 def asset_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _workbooks(spark, base_dir).status
+    return _workbooks_shared(spark, base_dir).status
 
 
 def error_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _workbooks(spark, base_dir).error_lines.orderBy("workbook", "index_row")
+    return _workbooks_shared(spark, base_dir).error_lines.orderBy("workbook", "index_row")
 
 
 def error_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.error_frequencies(_workbooks(spark, base_dir).error_lines)
+    return hist.error_frequencies(_workbooks_shared(spark, base_dir).error_lines)
 
 
 def top_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.top_errors(_workbooks(spark, base_dir).error_lines)
+    return hist.top_errors(_workbooks_shared(spark, base_dir).error_lines)
 
 
 def unprocessed_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.unprocessed_sample(_workbooks(spark, base_dir).status)
+    return hist.unprocessed_sample(_workbooks_shared(spark, base_dir).status)
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _workbooks(spark, base_dir).summary
+    return _workbooks_shared(spark, base_dir).summary
 
 
 def equipment_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,7 +430,7 @@ def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFram
 def device_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asset codes and serials grouped into physical-device identities."""
     registers = [_raw(spark, base_dir, t) for t in ("history_sheet", "plan_sheet", "high_index_plan_sheet")]
-    return reports.device_identity_components(_workbooks(spark, base_dir).index, registers)
+    return reports.device_identity_components(_workbooks_shared(spark, base_dir).index, registers)
 
 
 def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

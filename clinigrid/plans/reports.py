@@ -12,6 +12,7 @@ from clinigrid.functions.dates import with_date_rule, with_standard_date
 from clinigrid.functions.text import normalize_text, null_na_tokens, strip
 from clinigrid.operators.conform import has, keep_rows, q
 from clinigrid.plans.datasets import EVENT_COLUMNS, EVENT_SPECS
+from clinigrid.session import checkpointed
 
 TIMELINE_COLUMNS = ["source", *EVENT_COLUMNS]
 
@@ -185,7 +186,8 @@ def approx_distinct_serials(timeline: DataFrame, rsd: float = 0.01, exact_below:
     with fixed memory per group. Groups whose estimate is under ``exact_below`` are then
     counted exactly, which is cheap because they are small, so small counts are exact.
     """
-    known = _known(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE")
+    # the narrow projection is read twice, so it is checkpointed once to the shared folder
+    known = checkpointed(_known(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE"))
     est = known.groupBy("source", "year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("SERIE", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select("source", "year")

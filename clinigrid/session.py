@@ -60,3 +60,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under :func:`shared_root` for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder: computes ``df`` once and cuts its lineage,
+    so later readers neither recompute it nor depend on lost executors."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
