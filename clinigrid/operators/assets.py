@@ -16,13 +16,15 @@ MISSING_SHEET_REASON = "Hoja no encontrada"
 UNUSABLE_SHEET_REASON = "Estructura de datos no válida o vacía"
 
 
-def require_columns(grid: DataFrame, resolved: DataFrame, index_sheet: str = INDEX_SHEET,
+def require_columns(facts: DataFrame, resolved: DataFrame, index_sheet: str = INDEX_SHEET,
                     header_row: int = INDEX_HEADER_ROW,
                     exclude_workbooks: tuple[str, ...] = (TRACKING_WORKBOOK,)) -> DataFrame:
     """Validate each workbook's index sheet: present, reaching the header row, with the columns.
 
-    Columns: workbook, status (``ok``, ``missing_sheet``, ``too_short``,
-    ``missing_columns``), missing (absent column names, in order), index_idx, labels.
+    Input: per-sheet facts (:func:`clinigrid.operators.sheets.sheet_facts`) and the
+    resolved sheets. Columns: workbook, status (``ok``, ``missing_sheet``,
+    ``too_short``, ``missing_columns``), missing (absent column names, in order),
+    index_idx, labels.
     """
     workbooks = (
         resolved.select("workbook").distinct()
@@ -30,14 +32,10 @@ def require_columns(grid: DataFrame, resolved: DataFrame, index_sheet: str = IND
     )
     key = standardize_keys(F.lit(index_sheet))
     index = resolved.filter(F.col("sheet_key") == key).select("workbook", F.col("sheet_idx").alias("index_idx"))
-    stats = (
-        grid.join(index.withColumnRenamed("index_idx", "sheet_idx"), ["workbook", "sheet_idx"], "left_semi")
-        .groupBy("workbook")
-        .agg(
-            F.max("row_idx").alias("_max_row"),
-            F.first(F.when(F.col("row_idx") == header_row,
-                           F.transform("cells", lambda c: normalize_text(c))), ignorenulls=True).alias("labels"),
-        )
+    header = F.get(F.filter("head_rows", lambda r: r["row_idx"] == header_row), 0)
+    stats = facts.select(
+        "workbook", F.col("sheet_idx").alias("index_idx"), F.col("max_row").alias("_max_row"),
+        F.transform(header["cells"], lambda c: normalize_text(c)).alias("labels"),
     )
     labels = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
     required = F.array(*[F.lit(c) for c in INDEX_COLUMNS])
@@ -50,7 +48,7 @@ def require_columns(grid: DataFrame, resolved: DataFrame, index_sheet: str = IND
     )
     return (
         workbooks.join(index, "workbook", "left")
-        .join(stats, "workbook", "left")
+        .join(stats, ["workbook", "index_idx"], "left")
         .select(
             "workbook", status.alias("status"),
             F.when(status == "missing_columns", missing).otherwise(F.array().cast("array<string>")).alias("missing"),
@@ -59,16 +57,21 @@ def require_columns(grid: DataFrame, resolved: DataFrame, index_sheet: str = IND
     )
 
 
-def asset_index(grid: DataFrame, requirements: DataFrame, header_row: int = INDEX_HEADER_ROW) -> DataFrame:
+def asset_index(grid: DataFrame, requirements: DataFrame, header_row: int = INDEX_HEADER_ROW,
+                index_sheet: str = INDEX_SHEET) -> DataFrame:
     """Devices listed on the index sheet of every valid workbook: one row per non-null NIC.
 
+    Only rows of sheets whose name standardises to the index sheet's key are joined, so
+    the rest of the grid never moves for this step.
     Columns: workbook, index_row, EQUIPO, NIC, SERIE (raw text), nic_key.
     """
     ok = requirements.filter(F.col("status") == "ok").select(
         "workbook", F.col("index_idx").alias("sheet_idx"),
         *[(F.array_position("labels", c) - 1).cast("int").alias(f"_{c}") for c in INDEX_COLUMNS],
     )
-    rows = grid.filter(F.col("row_idx") > header_row).join(ok, ["workbook", "sheet_idx"])
+    candidates = grid.filter((F.col("row_idx") > header_row)
+                             & (standardize_keys("sheet") == standardize_keys(F.lit(index_sheet))))
+    rows = candidates.join(ok, ["workbook", "sheet_idx"])
     return (
         rows
         .select("workbook", F.col("row_idx").alias("index_row"),

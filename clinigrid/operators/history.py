@@ -136,20 +136,21 @@ class WorkbookHistory:
         rescanning and recleaning the cells. Lost blocks are recomputed from lineage."""
         if not self._persisted:
             self.__dict__["grid"] = clean_grid(self.sheet_rows).persist()
-            self._persisted.append(self.grid)
-            self.__dict__["maintenance_log"] = sheets.maintenance_log(self.margin_free, self.layouts).persist()
-            self._persisted.append(self.maintenance_log)
+            self.__dict__["facts"] = sheets.sheet_facts(self.grid, *self.header_rows).persist()
+            self.__dict__["maintenance_log"] = sheets.maintenance_log(self.grid, self.layouts).persist()
+            self._persisted += [self.grid, self.facts, self.maintenance_log]
         return self
 
     def checkpoint(self) -> "WorkbookHistory":
         """Like :meth:`persist`, but writes the cleaned grid and the maintenance log to the
         shared checkpoint folder: later reads neither recompute them nor depend on the
         executors that computed them. Suited to results handed to callers."""
-        if "grid" not in self.__dict__ or not self._persisted:
+        if not self._persisted:
             self.__dict__["grid"] = checkpointed(clean_grid(self.sheet_rows))
-            for name in ("margin_free", "headers", "layouts", "maintenance_log"):
+            for name in ("facts", "resolved", "margin_free", "headers", "layouts", "maintenance_log"):
                 self.__dict__.pop(name, None)
-            self.__dict__["maintenance_log"] = checkpointed(sheets.maintenance_log(self.margin_free, self.layouts))
+            self.__dict__["facts"] = checkpointed(sheets.sheet_facts(self.grid, *self.header_rows))
+            self.__dict__["maintenance_log"] = checkpointed(sheets.maintenance_log(self.grid, self.layouts))
         return self
 
     def unpersist(self) -> None:
@@ -161,17 +162,22 @@ class WorkbookHistory:
     def grid(self) -> DataFrame:
         return clean_grid(self.sheet_rows)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """One small row per sheet (name, last row, margin flag, candidate header rows)."""
+        return sheets.sheet_facts(self.grid, *self.header_rows)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return sheets.resolve_sheets(self.grid)
+        return sheets.resolve_sheets(self.facts)
 
     @cached_property
     def margin_free(self) -> DataFrame:
-        return sheets.drop_blank_margin(self.grid)
+        return sheets.drop_blank_margin(self.grid, self.facts)
 
     @cached_property
     def headers(self) -> DataFrame:
-        return sheets.detect_header(self.margin_free, *self.header_rows)
+        return sheets.detect_header(self.facts, *self.header_rows)
 
     @cached_property
     def layouts(self) -> DataFrame:
@@ -179,11 +185,11 @@ class WorkbookHistory:
 
     @cached_property
     def maintenance_log(self) -> DataFrame:
-        return sheets.maintenance_log(self.margin_free, self.layouts)
+        return sheets.maintenance_log(self.grid, self.layouts)
 
     @cached_property
     def requirements(self) -> DataFrame:
-        return assets.require_columns(self.grid, self.resolved, exclude_workbooks=self.exclude_workbooks)
+        return assets.require_columns(self.facts, self.resolved, exclude_workbooks=self.exclude_workbooks)
 
     @cached_property
     def index(self) -> DataFrame:

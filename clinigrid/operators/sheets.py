@@ -27,35 +27,72 @@ UNKNOWN_TYPE = "TIPO_DESCONOCIDO"
 TYPE_ORDER = (PREVENTIVE, CORRECTIVE, UNTYPED, UNKNOWN_TYPE)
 
 
-def resolve_sheets(grid: DataFrame) -> DataFrame:
+# Row on which the device index sheet has its header; its labels are kept per sheet too.
+INDEX_HEADER_ROW = 6
+
+
+def sheet_facts(grid: DataFrame, first_row: int = HEADER_FIRST_ROW, last_row: int = HEADER_LAST_ROW,
+                index_header_row: int = INDEX_HEADER_ROW) -> DataFrame:
+    """One small row per sheet, from one pass over the grid.
+
+    Columns: workbook, sheet_idx, sheet, max_row, blank_margin (first column null on
+    every row from row 2 on), head_rows (the rows that may hold a header, as
+    ``(row_idx, cells)`` structs; at most a handful per sheet) and last_filled (map from
+    column position to the last row with a non-null cell there).
+
+    Both parts are aggregates combined map-side: per-sheet partial results, never a
+    sheet's rows, cross the shuffle.
+    """
+    lo, hi = min(first_row, index_header_row), max(last_row, index_header_row)
+    facts = grid.groupBy(*GRID_KEY, "sheet").agg(
+        F.max("row_idx").alias("max_row"),
+        F.bool_and((F.col("row_idx") < 2) | null_na_tokens(F.get("cells", 0)).isNull()).alias("blank_margin"),
+        F.collect_list(F.when(F.col("row_idx").between(lo, hi), F.struct("row_idx", "cells"))).alias("head_rows"),
+    )
+    cells = grid.select(*GRID_KEY, "row_idx", F.posexplode("cells").alias("pos", "cell"))
+    per_pos = (
+        cells.filter(null_na_tokens(F.col("cell")).isNotNull())
+        .groupBy(*GRID_KEY, "pos").agg(F.max("row_idx").alias("last_row"))
+    )
+    filled = per_pos.groupBy(*GRID_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("pos", "last_row"))).alias("last_filled"))
+    return facts.join(filled, GRID_KEY, "left")
+
+
+def resolve_sheets(facts: DataFrame) -> DataFrame:
     """One row per (``workbook``, ``sheet_key``): the sheet with the largest ``sheet_idx`` wins.
 
     ``sheet_key`` is :func:`standardize_keys` of the sheet name, so case, padding and
-    inner ASCII spaces do not matter. Columns: workbook, sheet_key, sheet, sheet_idx.
+    inner ASCII spaces do not matter. Input: :func:`sheet_facts` (or any table with
+    workbook, sheet, sheet_idx). Columns: workbook, sheet_key, sheet, sheet_idx.
     """
-    sheets = grid.groupBy("workbook", "sheet_idx").agg(F.min("sheet").alias("sheet"))
     return (
-        sheets.withColumn("sheet_key", standardize_keys("sheet"))
+        facts.select("workbook", "sheet", "sheet_idx").withColumn("sheet_key", standardize_keys("sheet"))
         .groupBy("workbook", "sheet_key")
         .agg(F.max(F.struct("sheet_idx", "sheet")).alias("_w"))
         .select("workbook", "sheet_key", "_w.sheet", "_w.sheet_idx")
     )
 
 
-def drop_blank_margin(grid: DataFrame) -> DataFrame:
+def _without_margin(cells: Column, blank: Column) -> Column:
+    return F.when(blank, F.filter(cells, lambda x, i: i > 0)).otherwise(cells)
+
+
+def drop_blank_margin(grid: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Remove a sheet's first column when it is null on every row from row 2 on.
 
     Not-available tokens count as null, so the grid may be raw or cleaned. At most one
     column is removed; row 1 loses its first cell too.
     """
-    flags = grid.groupBy(*GRID_KEY).agg(
-        F.bool_and((F.col("row_idx") < 2) | null_na_tokens(F.get("cells", 0)).isNull()).alias("_blank_margin")
-    )
+    if facts is None:
+        flags = grid.groupBy(*GRID_KEY).agg(
+            F.bool_and((F.col("row_idx") < 2) | null_na_tokens(F.get("cells", 0)).isNull()).alias("blank_margin"))
+    else:
+        flags = facts.select(*GRID_KEY, "blank_margin")
     return (
         grid.join(flags, GRID_KEY)
-        .withColumn("cells", F.when(F.col("_blank_margin"), F.filter("cells", lambda x, i: i > 0))
-                    .otherwise(F.col("cells")))
-        .drop("_blank_margin")
+        .withColumn("cells", _without_margin(F.col("cells"), F.col("blank_margin")))
+        .drop("blank_margin")
     )
 
 
@@ -64,38 +101,38 @@ def _labels(cells: Column) -> Column:
     return F.transform(cells, lambda c: normalize_text(c))
 
 
-def detect_header(margin_free: DataFrame, first_row: int = HEADER_FIRST_ROW,
+def detect_header(facts: DataFrame, first_row: int = HEADER_FIRST_ROW,
                   last_row: int = HEADER_LAST_ROW) -> DataFrame:
     """Header row of each sheet: the first row in ``first_row..last_row`` that qualifies.
 
-    A row qualifies when (1) some upper-cased cell contains ``FECHA`` and some contains
-    ``MC`` or ``MP``; (2) some cell equals ``FECHA`` exactly; (3) a later row has a
-    non-null cell under the first such cell. Columns: workbook, sheet_idx, header_row,
-    fecha_pos (0-based), header_cells.
+    Positions are those of the sheet without its blank margin. A row qualifies when
+    (1) some upper-cased cell contains ``FECHA`` and some contains ``MC`` or ``MP``;
+    (2) some cell equals ``FECHA`` exactly; (3) a later row has a non-null cell under
+    the first such cell. Input: :func:`sheet_facts`. Columns: workbook, sheet_idx,
+    header_row, fecha_pos (0-based), header_cells, blank_margin.
     """
-    up = F.transform("cells", lambda c: F.upper(F.coalesce(c, F.lit(""))))
-    fpos = F.array_position("cells", "FECHA")
-    candidates = (
-        margin_free.filter(F.col("row_idx").between(first_row, last_row))
-        .filter(F.exists(up, lambda c: c.contains("FECHA"))
-                & F.exists(up, lambda c: c.contains("MC") | c.contains("MP"))
-                & (fpos > 0))
-        .select(*GRID_KEY, F.col("row_idx").alias("header_row"),
-                (fpos - 1).cast("int").alias("fecha_pos"), F.col("cells").alias("header_cells"))
-    )
-    later = margin_free.select(F.col("workbook").alias("_wb"), F.col("sheet_idx").alias("_si"),
-                               F.col("row_idx").alias("_r"), F.col("cells").alias("_c"))
-    cond = [
-        F.col("workbook") == F.col("_wb"),
-        F.col("sheet_idx") == F.col("_si"),
-        F.col("_r") > F.col("header_row"),
-        F.get(F.col("_c"), F.col("fecha_pos")).isNotNull(),
-    ]
-    qualified = candidates.join(later, cond, "left_semi")
-    return (
-        qualified.groupBy(*GRID_KEY)
-        .agg(F.min(F.struct("header_row", "fecha_pos", "header_cells")).alias("_h"))
-        .select(*GRID_KEY, "_h.header_row", "_h.fecha_pos", "_h.header_cells")
+    shift = F.col("blank_margin").cast("int")
+
+    def qualifies(r: Column) -> Column:
+        cells = _without_margin(r["cells"], F.col("blank_margin"))
+        up = F.transform(cells, lambda c: F.upper(F.coalesce(c, F.lit(""))))
+        fpos = F.array_position(cells, "FECHA")
+        last = F.try_element_at(F.col("last_filled"), (fpos - 1 + shift).cast("int"))
+        return (
+            r["row_idx"].between(first_row, last_row)
+            & F.exists(up, lambda c: c.contains("FECHA"))
+            & F.exists(up, lambda c: c.contains("MC") | c.contains("MP"))
+            & (fpos > 0)
+            & F.coalesce(last > r["row_idx"], F.lit(False))
+        )
+
+    first = F.get(F.array_sort(F.filter("head_rows", qualifies)), 0)
+    found = facts.select(*GRID_KEY, "blank_margin", first.alias("_h")).filter(F.col("_h").isNotNull())
+    header_cells = _without_margin(F.col("_h.cells"), F.col("blank_margin"))
+    return found.select(
+        *GRID_KEY, F.col("_h.row_idx").alias("header_row"),
+        (F.array_position(header_cells, "FECHA") - 1).cast("int").alias("fecha_pos"),
+        header_cells.alias("header_cells"), "blank_margin",
     )
 
 
@@ -137,7 +174,7 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
         lambda s: F.array_position(labels, s["label"]) == s["position"] + 1,
     )
     return headers.select(
-        *GRID_KEY, "header_row", "fecha_pos",
+        *GRID_KEY, "header_row", "fecha_pos", "blank_margin",
         pos("MC").alias("mc_pos"), pos("MP").alias("mp_pos"),
         pos("ACTIVIDAD").alias("act_pos"), pos("OBS").alias("obs_pos"),
         doc_label.alias("doc_label"),
@@ -176,20 +213,27 @@ def activity_report() -> Column:
     return strip(text)
 
 
-def _data_rows(margin_free: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Rows below each header whose date cell is not null, with the sheet's layout."""
+def _data_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Rows below each header whose date cell is not null, with the sheet's layout.
+
+    The grid is the cleaned grid with its margins; the blank margin is removed here,
+    only on the rows that are kept. This is the one join of the whole grid with a
+    per-sheet table.
+    """
+    date_cell = F.get("cells", F.col("fecha_pos") + F.col("blank_margin").cast("int"))
     return (
-        margin_free.join(layouts, GRID_KEY)
-        .filter((F.col("row_idx") > F.col("header_row")) & F.get("cells", F.col("fecha_pos")).isNotNull())
+        grid.join(layouts, GRID_KEY)
+        .filter((F.col("row_idx") > F.col("header_row")) & date_cell.isNotNull())
+        .withColumn("cells", _without_margin(F.col("cells"), F.col("blank_margin")))
     )
 
 
-def maintenance_log(margin_free: DataFrame, layouts: DataFrame) -> DataFrame:
+def maintenance_log(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Raw date, type, report and document of every data row of every sheet with a header.
 
     Columns: workbook, sheet_idx, row_idx, fecha_raw, TIPO, REPORTE, DOCUMENTO.
     """
-    return _data_rows(margin_free, layouts).select(
+    return _data_rows(grid, layouts).select(
         *GRID_KEY, "row_idx",
         F.get("cells", F.col("fecha_pos")).alias("fecha_raw"),
         classify_maintenance(_mark("mc_pos"), _mark("mp_pos")).alias("TIPO"),
@@ -199,13 +243,13 @@ def maintenance_log(margin_free: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def stack_sheets(margin_free: DataFrame, layouts: DataFrame) -> DataFrame:
+def stack_sheets(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Long form of all sheets' maintenance tables: one row per (data row, kept label).
 
     Columns: workbook, sheet_idx, row_idx, label, value.
     """
     return (
-        _data_rows(margin_free, layouts)
+        _data_rows(grid, layouts)
         .select(*GRID_KEY, "row_idx", "cells", F.explode("kept").alias("_k"))
         .select(*GRID_KEY, "row_idx", F.col("_k.label").alias("label"),
                 F.get("cells", F.col("_k.position")).alias("value"))

@@ -319,7 +319,7 @@ def activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stack_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _workbooks(spark, base_dir)
-    return sheets.stack_sheets(run.margin_free, run.layouts)
+    return sheets.stack_sheets(run.grid, run.layouts)
 
 
 def require_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,7 +180,7 @@ def test_stack_and_headers(run):
     headers = sheets.normalize_headers(run.headers).filter((F.col("workbook") == WB) & (F.col("sheet_idx") == 1))
     assert rows(headers, "position", "label") == [(0, "FECHA"), (1, "MC"), (2, "MP"), (3, "ACTIVIDAD"), (4, "OBS"),
                                                   (5, "DOCUMENTO")]
-    stacked = sheets.stack_sheets(run.margin_free, run.layouts).filter(
+    stacked = sheets.stack_sheets(run.grid, run.layouts).filter(
         (F.col("workbook") == WB) & (F.col("sheet_idx") == 1) & (F.col("row_idx") == 8))
     assert dict(rows(stacked, "label", "value")) == {"FECHA": "05-06-2019", "MC": "X", "MP": "X", "ACTIVIDAD": "Cambio",
                                                      "OBS": "ok", "DOCUMENTO": "OT-1"}
