@@ -8,7 +8,7 @@ from clinigrid.sources.tables import (
     plain_columns,
     read_raw_sheet,
 )
-from clinigrid.sources.csv import read_raw_csv, write_csv
+from clinigrid.sources.csv import read_raw_csv, read_raw_csv_if_exists, write_csv
 from clinigrid.sources.grid import (
     TRACKING_WORKBOOK,
     SHEET_CATALOG,
@@ -26,6 +26,7 @@ __all__ = [
     "plain_columns",
     "read_raw_sheet",
     "read_raw_csv",
+    "read_raw_csv_if_exists",
     "write_csv",
     "TRACKING_WORKBOOK",
     "SHEET_CATALOG",

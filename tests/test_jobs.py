@@ -70,3 +70,19 @@ def test_consolidation_outputs(spark, data_dir, scratch):
     lines = spark.read.text(paths["error_report"])
     assert lines.count() == run.error_lines.count()
     assert lines.filter(~F.col("value").startswith("NIC ")).count() == 0
+
+
+def test_csv_dates_without_time_when_all_at_midnight(spark, scratch):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 2, 10, 30)),
+                                (None, dt.datetime(2021, 5, 6))], "a timestamp_ntz, b timestamp_ntz")
+    write_csv(df, os.path.join(scratch, "d"))
+    back = sorted(map(tuple, read_raw_csv(spark, os.path.join(scratch, "d")).collect()), key=str)
+    assert back == sorted([("2020-01-02", "2020-01-02 10:30:00"), (None, "2021-05-06 00:00:00")], key=str)
+
+
+def test_missing_csv_is_none(spark, scratch):
+    from clinigrid.sources import read_raw_csv_if_exists
+
+    assert read_raw_csv_if_exists(spark, os.path.join(scratch, "absent.csv")) is None
