@@ -303,3 +303,151 @@ REFERENCE_SQL: dict[str, str] = {
     "open_work_orders": OPEN_WORK_ORDERS_SQL,
     "conform_rejects": CONFORM_REJECTS_SQL,
 }
+
+
+# ---- device-history workbooks ----------------------------------------------------------
+
+def _na_cells(cells: str) -> str:
+    return f"list_transform({cells}, lambda c: {na('c')})"
+
+
+def _labels(cells: str) -> str:
+    return f"list_transform({cells}, lambda c: {norm('c')})"
+
+
+def _pos0(lst: str, value: str) -> str:
+    """0-based position of the first element equal to ``value``, -1 when absent."""
+    return f"(coalesce(list_position({lst}, {value}), 0) - 1)"
+
+
+def _workbook_ctes() -> str:
+    tokens_any = lambda cells, words: " OR ".join(
+        f"len(list_filter({cells}, lambda c: contains(upper(coalesce(c, '')), '{w}'))) > 0" for w in words)
+    date_ctes_sql, date_last = date_ctes("ded", "fecha_raw", "FECHA", "hd")
+    return f"""
+g AS (SELECT workbook, sheet, sheet_idx, row_idx, {_na_cells('cells')} AS cells FROM sheet_rows),
+flags AS (SELECT workbook, sheet_idx, bool_and(row_idx < 2 OR cells[1] IS NULL) AS blank FROM g GROUP BY ALL),
+mf AS (SELECT g.workbook, g.sheet_idx, g.row_idx, CASE WHEN blank THEN g.cells[2:] ELSE g.cells END AS cells
+       FROM g JOIN flags USING (workbook, sheet_idx)),
+cand AS (SELECT workbook, sheet_idx, row_idx AS header_row, cells AS header_cells,
+                list_position(cells, 'FECHA') AS fp1
+         FROM mf
+         WHERE row_idx BETWEEN 7 AND 12 AND ({tokens_any('cells', ['FECHA'])})
+           AND ({tokens_any('cells', ['MC', 'MP'])}) AND list_position(cells, 'FECHA') IS NOT NULL),
+cand_ok AS (SELECT c.* FROM cand c
+            WHERE EXISTS (SELECT 1 FROM mf m WHERE m.workbook = c.workbook AND m.sheet_idx = c.sheet_idx
+                          AND m.row_idx > c.header_row AND m.cells[c.fp1] IS NOT NULL)),
+hdr AS (SELECT workbook, sheet_idx, min(header_row) AS header_row FROM cand_ok GROUP BY ALL),
+lay0 AS (SELECT h.workbook, h.sheet_idx, h.header_row, c.fp1, {_labels('c.header_cells')} AS labels
+         FROM hdr h JOIN cand_ok c ON c.workbook = h.workbook AND c.sheet_idx = h.sheet_idx
+                                   AND c.header_row = h.header_row),
+lay1 AS (SELECT *, list_filter(labels, lambda x, i: list_position(labels, x) = i) AS kept FROM lay0),
+lay AS (SELECT *, coalesce(list_filter(kept, lambda l: contains(l, 'DOCUMENTO') OR contains(l, 'LINK'))[1], kept[2])
+                    AS doc_label FROM lay1),
+rowsx AS (SELECT m.workbook, m.sheet_idx, m.row_idx, m.cells, l.* EXCLUDE (workbook, sheet_idx)
+          FROM mf m JOIN lay l USING (workbook, sheet_idx)
+          WHERE m.row_idx > l.header_row AND m.cells[l.fp1] IS NOT NULL),
+log0 AS (SELECT workbook, sheet_idx, row_idx, cells[fp1] AS fecha_raw,
+                CASE WHEN list_position(labels, 'MC') IS NULL THEN ''
+                     ELSE {norm("cells[list_position(labels, 'MC')]")} END AS mc,
+                CASE WHEN list_position(labels, 'MP') IS NULL THEN ''
+                     ELSE {norm("cells[list_position(labels, 'MP')]")} END AS mp,
+                CASE WHEN list_position(labels, 'ACTIVIDAD') IS NULL THEN ''
+                     ELSE coalesce(cells[list_position(labels, 'ACTIVIDAD')], 'nan') END AS act,
+                list_position(labels, 'OBS') IS NOT NULL AS has_obs,
+                coalesce(cells[list_position(labels, 'OBS')], 'nan') AS obs,
+                CASE WHEN doc_label IS NULL THEN '' ELSE coalesce(cells[list_position(labels, doc_label)], 'nan') END
+                  AS DOCUMENTO
+         FROM rowsx),
+log AS (SELECT workbook, sheet_idx, row_idx, fecha_raw,
+               CASE WHEN mc = 'X' THEN 'MANTENIMIENTO_CORRECTIVO' WHEN mp = 'X' THEN 'MANTENIMIENTO_PREVENTIVO'
+                    ELSE 'SIN_TIPO' END AS TIPO,
+               {strip("CASE WHEN has_obs AND obs <> '' THEN act || ' ' || obs ELSE act END")} AS REPORTE,
+               DOCUMENTO
+        FROM log0),
+sheets AS (SELECT DISTINCT workbook, sheet, sheet_idx FROM sheet_rows),
+res AS (SELECT workbook, {key('sheet')} AS sheet_key, arg_max(sheet, sheet_idx) AS sheet, max(sheet_idx) AS sheet_idx
+        FROM sheets GROUP BY ALL),
+books AS (SELECT DISTINCT workbook FROM sheet_rows WHERE workbook <> 'EEMM seguimiento.gsheet'),
+idx_sheet AS (SELECT workbook, sheet_idx FROM res WHERE sheet_key = 'EQUIPOSCRITICOS2019'),
+idx_stats AS (SELECT g.workbook, max(g.row_idx) AS max_row,
+                     max(CASE WHEN g.row_idx = 6 THEN {_labels('g.cells')} END) AS labels
+              FROM g JOIN idx_sheet USING (workbook, sheet_idx) GROUP BY ALL),
+req0 AS (SELECT b.workbook, i.sheet_idx AS index_idx, s.max_row, coalesce(s.labels, []::VARCHAR[]) AS labels
+         FROM books b LEFT JOIN idx_sheet i USING (workbook) LEFT JOIN idx_stats s USING (workbook)),
+req1 AS (SELECT *, list_filter(['EQUIPO', 'NIC', 'SERIE'], lambda c: NOT list_contains(labels, c)) AS miss FROM req0),
+req AS (SELECT workbook, CASE WHEN index_idx IS NULL THEN 'missing_sheet' WHEN max_row < 6 THEN 'too_short'
+                              WHEN len(miss) > 0 THEN 'missing_columns' ELSE 'ok' END AS status,
+               CASE WHEN index_idx IS NOT NULL AND max_row >= 6 AND len(miss) > 0 THEN miss ELSE []::VARCHAR[] END
+                 AS missing, index_idx, labels
+        FROM req1),
+idx AS (SELECT g.workbook, g.row_idx AS index_row, g.cells[list_position(r.labels, 'EQUIPO')] AS EQUIPO,
+               g.cells[list_position(r.labels, 'NIC')] AS NIC, g.cells[list_position(r.labels, 'SERIE')] AS SERIE,
+               {key("g.cells[list_position(r.labels, 'NIC')]")} AS nic_key
+        FROM g JOIN req r ON g.workbook = r.workbook AND g.sheet_idx = r.index_idx
+        WHERE r.status = 'ok' AND g.row_idx > 6 AND g.cells[list_position(r.labels, 'NIC')] IS NOT NULL),
+val AS (SELECT *, NOT (nic_key IN ('0', ',', '', 'NAN', 'NONE') OR regexp_matches(upper(nic_key), 'APA-|AP-|ASSET|COD'))
+                    AS valid FROM idx),
+used AS (SELECT DISTINCT workbook, sheet_idx FROM log),
+st AS (SELECT v.workbook, v.index_row, v.NIC AS nic_raw,
+              CASE WHEN NOT v.valid THEN 'invalid_nic' WHEN r.sheet_idx IS NULL THEN 'missing_sheet'
+                   WHEN u.sheet_idx IS NULL THEN 'unusable_sheet' ELSE 'processed' END AS status
+       FROM val v LEFT JOIN res r ON r.workbook = v.workbook AND r.sheet_key = v.nic_key
+                  LEFT JOIN used u ON u.workbook = v.workbook AND u.sheet_idx = r.sheet_idx),
+status AS (SELECT *, CASE status WHEN 'missing_sheet' THEN 'Hoja no encontrada'
+                                 WHEN 'unusable_sheet' THEN 'Estructura de datos no válida o vacía' END AS reason
+           FROM st),
+att AS (SELECT v.workbook, v.index_row, r.sheet_idx, l.row_idx, l.fecha_raw, l.TIPO, l.REPORTE, l.DOCUMENTO,
+               v.nic_key AS NIC, {norm('v.SERIE')} AS SERIE
+        FROM val v JOIN res r ON r.workbook = v.workbook AND r.sheet_key = v.nic_key
+                   JOIN log l ON l.workbook = v.workbook AND l.sheet_idx = r.sheet_idx
+        WHERE v.valid),
+ded AS (SELECT * FROM att
+        QUALIFY row_number() OVER (PARTITION BY workbook, NIC, fecha_raw, REPORTE ORDER BY index_row, row_idx) = 1),
+{date_ctes_sql},
+hist AS (SELECT workbook, index_row, row_idx, FECHA, TIPO, REPORTE, DOCUMENTO, NIC, SERIE,
+                strftime(FECHA, '%Y-%m-%d') || '_' || SERIE || '_' || {norm('DOCUMENTO')} || '_' || TIPO AS id_unico
+         FROM {date_last} WHERE FECHA IS NOT NULL)"""
+
+
+_WB = _workbook_ctes()
+
+
+def _wb(select: str) -> str:
+    return f"WITH {_WB}\n{select}"
+
+
+# Sheets of the tracking spreadsheet routed to datasets.
+SHEET_CATALOG_SQL = """
+SELECT CASE sheet WHEN 'PMP2025' THEN 'pmp2025' WHEN 'PMP IM>12' THEN 'pmp_im' WHEN 'AE' THEN 'ae' WHEN 'AP' THEN 'ap'
+       WHEN 'CS' THEN 'cs' WHEN 'CATASTRO' THEN 'catastro' WHEN 'OT2025' THEN 'ot2025' WHEN 'HDV IM≥12' THEN 'hdv_im'
+       WHEN 'AMFE EQUIPOS' THEN 'amfe' END AS dataset, row_idx, cells
+FROM sheet_rows
+WHERE workbook = 'EEMM seguimiento.gsheet' AND row_idx > 1
+  AND sheet IN ('PMP2025', 'PMP IM>12', 'AE', 'AP', 'CS', 'CATASTRO', 'OT2025', 'HDV IM≥12', 'AMFE EQUIPOS')"""
+
+WORKBOOK_SQL = {
+    "resolve_sheets": _wb("SELECT workbook, sheet_key, sheet, sheet_idx FROM res"),
+    "detect_header": _wb("SELECT workbook, sheet_idx, header_row FROM hdr"),
+    "maintenance_log": _wb("SELECT workbook, sheet_idx, row_idx, fecha_raw, TIPO, REPORTE, DOCUMENTO FROM log"),
+    "require_columns": _wb("SELECT workbook, status, missing FROM req"),
+    "asset_index": _wb("SELECT workbook, index_row, EQUIPO, NIC, SERIE, nic_key FROM idx"),
+    "validate_asset_codes": _wb("SELECT workbook, index_row, NIC AS nic_raw, nic_key, valid FROM val"),
+    "asset_status": _wb("SELECT workbook, index_row, nic_raw, status, reason FROM status"),
+    "attach_asset": _wb("SELECT * FROM att"),
+    "dedupe_events": _wb("SELECT * FROM ded"),
+    "equipment_history": _wb("SELECT workbook, FECHA, TIPO, REPORTE, DOCUMENTO, NIC, SERIE, id_unico FROM hist"),
+    "run_summary": _wb("""
+SELECT r.workbook,
+       coalesce((SELECT count(*) FROM hist h WHERE h.workbook = r.workbook), 0) AS rows_out,
+       coalesce((SELECT count(DISTINCT nic_raw) FROM status s WHERE s.workbook = r.workbook
+                 AND s.status = 'processed'), 0) AS processed_nics,
+       coalesce((SELECT count(DISTINCT nic_raw) FROM status s WHERE s.workbook = r.workbook
+                 AND s.status <> 'processed'), 0) AS unprocessed_nics,
+       coalesce((SELECT count(*) FROM status s WHERE s.workbook = r.workbook
+                 AND s.status IN ('missing_sheet', 'unusable_sheet')), 0) AS errors
+FROM req r WHERE r.status = 'ok'"""),
+}
+
+REFERENCE_SQL["sheet_catalog"] = SHEET_CATALOG_SQL
+REFERENCE_SQL.update(WORKBOOK_SQL)
