@@ -234,7 +234,7 @@ FROM ({LOAN_EVENTS_SQL}) GROUP BY 1"""
 TOP_LENT_DEVICES_SQL = f"""
 WITH c AS (SELECT SERIE, count(*) AS n, count(DISTINCT DOCUMENTO) AS n_documents
            FROM ({LOAN_EVENTS_SQL}) WHERE SERIE <> 'NAN' GROUP BY SERIE)
-SELECT CAST(row_number() OVER (ORDER BY n DESC, CAST(SERIE AS BLOB)) AS INTEGER) AS rank, SERIE, n, n_documents
+SELECT CAST(row_number() OVER (ORDER BY n DESC, encode(SERIE)) AS INTEGER) AS rank, SERIE, n, n_documents
 FROM c ORDER BY rank LIMIT 10"""
 
 # Loans between units.
@@ -414,7 +414,11 @@ _WB = _workbook_ctes()
 
 
 def _wb(select: str) -> str:
-    return f"WITH {_WB}\n{select}"
+    """A statement over the workbook CTEs; a statement with its own CTEs is appended to them."""
+    body = select.strip()
+    if body.startswith("WITH "):
+        return f"WITH {_WB},\n{body[len('WITH '):]}"
+    return f"WITH {_WB}\n{body}"
 
 
 # Sheets of the tracking spreadsheet routed to datasets.
@@ -451,3 +455,149 @@ FROM req r WHERE r.status = 'ok'"""),
 
 REFERENCE_SQL["sheet_catalog"] = SHEET_CATALOG_SQL
 REFERENCE_SQL.update(WORKBOOK_SQL)
+
+WORKBOOK_SQL_MORE = {
+    "missing_sheets": _wb("SELECT workbook, index_row, nic_raw, reason FROM status WHERE status = 'missing_sheet'"),
+    "unusable_sheets": _wb("SELECT workbook, index_row, nic_raw, reason FROM status WHERE status = 'unusable_sheet'"),
+    "error_report": _wb("""
+SELECT workbook, index_row, 'NIC ' || nic_raw || ': ' || reason AS line
+FROM status WHERE status IN ('missing_sheet', 'unusable_sheet') ORDER BY workbook, index_row"""),
+    "error_frequencies": _wb("""
+SELECT workbook, reason, count(*) AS n FROM status WHERE status IN ('missing_sheet', 'unusable_sheet') GROUP BY ALL"""),
+    "top_errors": _wb("""
+WITH f AS (SELECT workbook, reason, count(*) AS n, min(index_row) AS first_row FROM status
+           WHERE status IN ('missing_sheet', 'unusable_sheet') GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY n DESC, first_row) AS rk FROM f)
+SELECT workbook, CAST(rk AS INTEGER) AS rank, reason, n FROM r WHERE rk <= 5"""),
+    "unprocessed_sample": _wb("""
+WITH d AS (SELECT DISTINCT workbook, nic_raw FROM status WHERE status <> 'processed'),
+r AS (SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY encode(nic_raw)) AS rk FROM d)
+SELECT workbook, CAST(rk AS INTEGER) AS rank, nic_raw FROM r WHERE rk <= 10"""),
+    "order_by_type": _wb("""
+WITH t AS (SELECT workbook, index_row, row_idx, TIPO,
+                  CAST(list_position(['MANTENIMIENTO_PREVENTIVO', 'MANTENIMIENTO_CORRECTIVO', 'SIN_TIPO',
+                                      'TIPO_DESCONOCIDO'], TIPO) AS INTEGER) AS type_rank FROM hist)
+SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY type_rank, index_row, row_idx) AS seq FROM t"""),
+    "normalize_headers": _wb("""
+WITH u AS (SELECT workbook, sheet_idx, labels, generate_subscripts(labels, 1) AS i FROM lay0)
+SELECT workbook, sheet_idx, CAST(i - 1 AS INTEGER) AS position, labels[i] AS label FROM u
+WHERE list_position(labels, labels[i]) = i"""),
+    "resolve_document": _wb("""
+SELECT workbook, sheet_idx, doc_label, CAST(list_position(labels, doc_label) - 1 AS INTEGER) AS position
+FROM lay WHERE doc_label IS NOT NULL"""),
+    "classify_maintenance": _wb("SELECT workbook, sheet_idx, row_idx, TIPO FROM log"),
+    "activity_report": _wb("SELECT workbook, sheet_idx, row_idx, REPORTE FROM log"),
+    "drop_blank_margin": _wb("""
+SELECT s.workbook, s.sheet_idx, s.row_idx, CASE WHEN f.blank THEN s.cells[2:] ELSE s.cells END AS cells
+FROM sheet_rows s JOIN flags f USING (workbook, sheet_idx)"""),
+    "stack_sheets": _wb("""
+WITH u AS (SELECT workbook, sheet_idx, row_idx, cells, labels, generate_subscripts(labels, 1) AS i FROM rowsx)
+SELECT workbook, sheet_idx, row_idx, labels[i] AS label, cells[i] AS value FROM u
+WHERE list_position(labels, labels[i]) = i"""),
+}
+REFERENCE_SQL.update(WORKBOOK_SQL_MORE)
+
+
+def _plan_sql(table: str, category: str, estado: str) -> str:
+    text = ["NIC", "SERVICIO", "FRECUENCIA", "MANTENIMIENTO_INTERNO_O_MANTENIMIENTO_EXTERNO_O_CONTRATO", "PROVEEDOR",
+            "FP"]
+    n = {c: norm(na(c)) for c in text}
+    return f"""
+SELECT {norm(na('SERIE'))} AS SERIE, {n['NIC']} AS NIC, {category} AS CATEGORIA, {n['SERVICIO']} AS SERVICIO,
+       {n['FRECUENCIA']} AS FRECUENCIA,
+       {n['MANTENIMIENTO_INTERNO_O_MANTENIMIENTO_EXTERNO_O_CONTRATO']}
+         AS MANTENIMIENTO_INTERNO_O_MANTENIMIENTO_EXTERNO_O_CONTRATO,
+       {n['PROVEEDOR']} AS PROVEEDOR, {n['FP']} AS FP, {norm(na(estado))} AS ESTADO,
+       {norm(na('SERIE'))} AS id_unico
+FROM {table}"""
+
+
+# Maintenance plan: labelled category, normalised text, keyed by serial.
+MAINTENANCE_PLAN_SQL = _plan_sql(
+    "plan_sheet", f"CASE {na('CATEGORIA')} WHEN 'EC' THEN 'Equipo crítico' WHEN 'ER' THEN 'Equipo relevante' "
+                  "ELSE 'NO_DEFINIDO' END", "SITUACION_LPF")
+# High maintenance-index plan in the plan's shape.
+HIGH_INDEX_PLAN_SQL = _plan_sql("high_index_plan_sheet", "'Equipo con índice de mantenimiento mayor a 12'", "ESTADO")
+
+
+def _inventory_sql() -> str:
+    ctes, last = date_ctes("src", "_raw_date", "FECHA")
+    year = strip(na("ANIO_DE_ADQUISICION"))
+    return f"""
+WITH src AS (
+  SELECT {norm(na('SERIE'))} AS SERIE, {na('NOMBRE_EQUIPO')} AS EQUIPO, {na('N_INVENTARIO')} AS N_INVENTARIO,
+         {na('MODELO')} AS MODELO, {na('MARCA')} AS MARCA,
+         CASE WHEN regexp_matches({year}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                   AND CAST({year} AS DOUBLE) = floor(CAST({year} AS DOUBLE))
+              THEN CAST(CAST({year} AS DOUBLE) AS BIGINT) END AS ANIO_DE_ADQUISICION,
+         {na('GESTION_AMBIENTAL')} AS GESTION_AMBIENTAL, {na('FECHA')} AS _raw_date,
+         {na('RECINTO_SECTOR')} AS RECINTO_SECTOR, {na('RECINTO')} AS RECINTO,
+         {na('RESPONSABLE_CATASTRO')} AS RESPONSABLE_CATASTRO
+  FROM inventory_sheet), {ctes}
+SELECT SERIE, EQUIPO, N_INVENTARIO, MODELO, MARCA, ANIO_DE_ADQUISICION, GESTION_AMBIENTAL, FECHA, RECINTO_SECTOR,
+       RECINTO, RESPONSABLE_CATASTRO, SERIE AS id_unico
+FROM {last}"""
+
+
+# Inventory: normalised serial, whole year, parsed survey date, undated rows kept.
+EQUIPMENT_INVENTORY_SQL = _inventory_sql()
+
+_CONFORM = {
+    "pmp2025": ("plan_sheet", MAINTENANCE_PLAN_SQL), "pmp_im": ("high_index_plan_sheet", HIGH_INDEX_PLAN_SQL),
+    "ae": ("handover_sheet", HANDOVER_EVENTS_SQL), "ap": ("loan_sheet", LOAN_EVENTS_SQL),
+    "cs": ("dispatch_sheet", SERVICE_DISPATCH_EVENTS_SQL), "catastro": ("inventory_sheet", EQUIPMENT_INVENTORY_SQL),
+    "ot2025": ("work_order_sheet", WORK_ORDER_EVENTS_SQL), "hdv_im": ("history_sheet", HIGH_INDEX_HISTORY_SQL),
+    "amfe": ("risk_sheet", RISK_REGISTER_SQL),
+}
+
+# Rows read and written by each conform job.
+CONFORM_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, (SELECT count(*) FROM {t}) AS rows_read, (SELECT count(*) FROM ({sql})) AS rows_written"
+    for d, (t, sql) in _CONFORM.items())
+
+# Record keys seen at least twice per conformed dataset.
+KEY_COLLISIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dataset, id_unico, sum(c) AS n, count(*) AS distinct_rows FROM "
+    f"(SELECT *, count(*) AS c FROM ({sql}) WHERE id_unico IS NOT NULL GROUP BY ALL) GROUP BY id_unico HAVING sum(c) >= 2"
+    for d, (t, sql) in _CONFORM.items())
+
+_EVENTS = {"ae": HANDOVER_EVENTS_SQL, "ap": LOAN_EVENTS_SQL, "cs": SERVICE_DISPATCH_EVENTS_SQL,
+           "ot2025": WORK_ORDER_EVENTS_SQL, "hdv_im": HIGH_INDEX_HISTORY_SQL}
+_EVENTS_UNION = "\nUNION ALL\n".join(f"SELECT '{s}' AS source, * FROM ({sql})" for s, sql in _EVENTS.items())
+_TIMELINE = _wb(f"""
+SELECT * FROM ({_EVENTS_UNION})
+UNION ALL
+SELECT 'hdv' AS source, FECHA, TIPO, REPORTE, DOCUMENTO, SERIE, id_unico FROM hist""")
+
+REPORT_SQL = {
+    "maintenance_plan": MAINTENANCE_PLAN_SQL,
+    "high_index_plan": HIGH_INDEX_PLAN_SQL,
+    "equipment_inventory": EQUIPMENT_INVENTORY_SQL,
+    "conform_all_datasets": CONFORM_ALL_DATASETS_SQL,
+    "key_collisions": KEY_COLLISIONS_SQL,
+    "device_timeline": _TIMELINE,
+    "device_activity_summary": f"""
+SELECT SERIE, source, CAST(year(FECHA) AS INTEGER) AS year, count(*) AS n, count(DISTINCT DOCUMENTO) AS n_docs
+FROM ({_TIMELINE}) GROUP BY ALL""",
+    "device_last_event": f"""
+WITH t AS (SELECT * FROM ({_TIMELINE}) WHERE SERIE <> 'NAN'),
+r AS (SELECT *, row_number() OVER (PARTITION BY SERIE ORDER BY FECHA DESC, encode(source),
+                                   encode(TIPO) NULLS LAST, encode(DOCUMENTO) NULLS LAST,
+                                   encode(REPORTE) NULLS LAST) AS rk,
+             count(*) OVER (PARTITION BY SERIE) AS n_events FROM t)
+SELECT SERIE, source, FECHA, TIPO, DOCUMENTO, n_events FROM r WHERE rk = 1""",
+    "events_without_inventory": f"""
+WITH e AS (SELECT * FROM ({_EVENTS_UNION}) WHERE SERIE <> 'NAN')
+SELECT SERIE, count(*) AS n_events, min(FECHA) AS first_seen, max(FECHA) AS last_seen FROM e
+WHERE SERIE NOT IN (SELECT SERIE FROM ({EQUIPMENT_INVENTORY_SQL}) WHERE SERIE IS NOT NULL) GROUP BY SERIE""",
+    "plan_coverage": f"""
+SELECT SERIE, min(EQUIPO) AS equipo FROM ({EQUIPMENT_INVENTORY_SQL})
+WHERE SERIE <> 'NAN' AND SERIE NOT IN (SELECT SERIE FROM ({MAINTENANCE_PLAN_SQL}) UNION SELECT SERIE FROM
+                                       ({HIGH_INDEX_PLAN_SQL}))
+GROUP BY SERIE""",
+    "null_na_tokens": "SELECT " + ", ".join(
+        f"{na(c)} AS {c}" for c in ["N", "N_AP", "FECHA", "ANIO", "EQUIPO", "MARCA", "MODELO", "UNIDAD_QUE_ENTREGA",
+                                    "SN_EQUIPO_EN_PRESTAMO", "NIC", "OBSERVACIONES"]) + " FROM loan_sheet",
+    "extract_worksheets": f"SELECT dataset, count(*) AS rows FROM ({SHEET_CATALOG_SQL}) GROUP BY dataset",
+}
+REFERENCE_SQL.update(REPORT_SQL)
