@@ -65,9 +65,10 @@ def _make(y: str, m: str, d: str) -> str:
     return f"(CASE WHEN {y} BETWEEN 1677 AND 2262 THEN try(make_timestamp({y}, {m}, {d}, _hh, _mi, _ss)) END)"
 
 
-def date_ctes(source: str, raw: str, out: str, prefix: str = "dt") -> tuple[str, str]:
+def date_ctes(source: str, raw: str, out: str, prefix: str = "dt", rule: str | None = None) -> tuple[str, str]:
     """CTEs adding ``out`` = parsed date of column ``raw`` of CTE ``source``.
 
+    With ``rule``, also adds that column (the deciding rule's name) and ``with_time``.
     Returns (cte text, name of the last CTE).
     """
     g = lambda rx, i, src="_c": f"CAST(regexp_extract({src}, '{rx}', {i}) AS INTEGER)"
@@ -82,6 +83,13 @@ def date_ctes(source: str, raw: str, out: str, prefix: str = "dt") -> tuple[str,
             f"ELSE 1900 + CAST({y_txt} AS INTEGER) END)")
     cands.append(f"CASE WHEN regexp_matches(_c, '{_FALLBACK}') THEN {_make(year, b, a)} END")
     cands.append(f"CASE WHEN regexp_matches(_c, '{_FALLBACK}') THEN {_make(year, a, b)} END")
+    names = ["yyyy-M-d", "d/M/yyyy", "d-M-yyyy", "yyyy/M/d", "M/d/yyyy", "M-d-yyyy", "yyyyMMdd", "ddMMyyyy",
+             "fallback_dmy", "fallback_mdy"]
+    rule_sql = ""
+    if rule:
+        whens = " ".join(f"WHEN ({c}) IS NOT NULL THEN '{n}'" for n, c in zip(names, cands))
+        rule_sql = (f", CASE WHEN _t IS NULL OR _t = '' THEN 'null_input' {whens} ELSE 'unparsed' END AS {rule}, "
+                    f"CASE WHEN _t IS NULL OR _t = '' THEN false ELSE _ht END AS with_time")
     ctes = f"""
 {prefix}1 AS (SELECT *, {strip(raw)} AS _t FROM {source}),
 {prefix}2 AS (SELECT *, coalesce(regexp_matches(_t, '{_TIME}'), false) AS _ht FROM {prefix}1),
@@ -95,6 +103,7 @@ def date_ctes(source: str, raw: str, out: str, prefix: str = "dt") -> tuple[str,
 {prefix}4 AS (SELECT *, regexp_replace(_dp, '[^0-9/\\-{_WS}]', '', 'g') AS _c FROM {prefix}3),
 {prefix}5 AS (SELECT * EXCLUDE (_t, _ht, _dp, _hh, _mi, _ss, _c),
     CASE WHEN _t IS NULL OR _t = '' THEN NULL ELSE CAST(coalesce({', '.join(cands)}) AS TIMESTAMP) END AS {out}
+    {rule_sql}
   FROM {prefix}4)"""
     return ctes, f"{prefix}5"
 
@@ -601,3 +610,35 @@ GROUP BY SERIE""",
     "extract_worksheets": f"SELECT dataset, count(*) AS rows FROM ({SHEET_CATALOG_SQL}) GROUP BY dataset",
 }
 REFERENCE_SQL.update(REPORT_SQL)
+
+
+def _date_format_profile_sql() -> str:
+    columns = [("ae", "handover_sheet", "FECHA"), ("ap", "loan_sheet", "FECHA"), ("cs", "dispatch_sheet", "FECHA"),
+               ("catastro", "inventory_sheet", "FECHA"), ("hdv_im", "history_sheet", "FECHA"),
+               ("ot2025", "work_order_sheet", "FECHA_APERTURA"), ("ot2025", "work_order_sheet", "FECHA_CIERRE"),
+               ("amfe", "risk_sheet", "FECHA")]
+    withs, parts = [], []
+    for i, (dataset, table, column) in enumerate(columns):
+        ctes, last = date_ctes(f"p{i}", "_raw", "_f", f"q{i}_", rule="rule")
+        withs.append(f"p{i} AS (SELECT {na(column)} AS _raw FROM {table}), {ctes}")
+        parts.append(f"SELECT '{dataset}' AS dataset, '{column}' AS \"column\", rule, with_time, count(*) AS n "
+                     f"FROM {last} GROUP BY ALL")
+    return "WITH " + ",\n".join(withs) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+# Rows per dataset, date column, deciding date rule and detached time.
+DATE_FORMAT_PROFILE_SQL = _date_format_profile_sql()
+
+_NINE = ["pmp2025", "pmp_im", "ae", "ap", "cs", "catastro", "ot2025", "hdv_im", "amfe"]
+# Rows in and out of the raw export and of the conform jobs.
+DATASET_COUNTS_SQL = f"""
+WITH names AS (SELECT unnest({_NINE}) AS dataset),
+ext AS (SELECT dataset, count(*) AS n FROM ({SHEET_CATALOG_SQL}) GROUP BY dataset),
+con AS ({CONFORM_ALL_DATASETS_SQL})
+SELECT 'extract' AS stage, names.dataset, coalesce(ext.n, 0) AS rows_in, coalesce(ext.n, 0) AS rows_out
+FROM names LEFT JOIN ext USING (dataset)
+UNION ALL
+SELECT 'conform' AS stage, dataset, rows_read AS rows_in, rows_written AS rows_out FROM con"""
+
+REFERENCE_SQL["date_format_profile"] = DATE_FORMAT_PROFILE_SQL
+REFERENCE_SQL["dataset_counts"] = DATASET_COUNTS_SQL
