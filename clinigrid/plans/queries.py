@@ -142,12 +142,18 @@ def event_key(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- flat-sheet conform jobs ----------------------------------------------------------
 
 def _run_dataset(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
-    """Run one conform job with its output written, and return the written table."""
+    """Run one conform job with its output written, and return the written table.
+
+    A missing or empty input writes nothing; the result is then empty, with the job's
+    columns when the input exists.
+    """
     raw = read_table_if_exists(spark, base_dir, RAW_TABLES[dataset])
+    if raw is None:
+        raise FileNotFoundError(table_path(base_dir, RAW_TABLES[dataset]))
     out = f"{run_folder(spark, 'conform')}/{dataset}"
     _, written = jobs.conform_dataset(dataset, raw, out)
-    if raw is None or written == 0:
-        return _conformed(spark, base_dir, dataset).limit(0) if raw is not None else spark.createDataFrame([], "FECHA timestamp_ntz")
+    if written == 0:
+        return _conformed(spark, base_dir, dataset).limit(0)
     return spark.read.parquet(out)
 
 

@@ -191,8 +191,10 @@ def approx_distinct_serials(timeline: DataFrame, rsd: float = 0.01, exact_below:
     est = known.groupBy("source", "year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("SERIE", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select("source", "year")
+    # Bounded: one row per (source, year), and parsed years lie in 1677..2262, so at most
+    # 586 rows per source. Broadcasting it keeps the big side from shuffling for the filter.
     exact = (
-        known.join(small, ["source", "year"], "left_semi")
+        known.join(F.broadcast(small), ["source", "year"], "left_semi")
         .groupBy("source", "year").agg(F.count_distinct("SERIE").alias("_exact"))
     )
     return est.join(exact, ["source", "year"], "left").select(
