@@ -226,3 +226,21 @@ class WorkbookHistory:
     @cached_property
     def summary(self) -> DataFrame:
         return run_summary(self.requirements, self.dated, self.status, self.error_lines)
+
+
+def maintenance_intervals(dated: DataFrame, tipo: str = sheets.PREVENTIVE) -> DataFrame:
+    """Days between consecutive maintenance visits of one type, per device (``NIC``).
+
+    One row per visit: NIC, FECHA, previous_visit (null for the first) and gap_days.
+    Visits are ordered by date, then workbook, index row and row. The previous visit
+    comes from an equi-join on (NIC, position) with the position shifted by one, not a
+    window over the device, so a device with a very long history is never sorted in
+    one task.
+    """
+    visits = dated.filter(F.col("TIPO") == tipo).select("NIC", "FECHA", "workbook", "index_row", "row_idx")
+    ranked = rank_within_groups(visits, ["NIC"], ["FECHA", "workbook", "index_row", "row_idx"], "seq")
+    previous = ranked.select("NIC", (F.col("seq") + 1).alias("seq"), F.col("FECHA").alias("previous_visit"))
+    return ranked.join(previous, ["NIC", "seq"], "left").select(
+        "NIC", "FECHA", "previous_visit",
+        F.datediff(F.col("FECHA").cast("date"), F.col("previous_visit").cast("date")).alias("gap_days"),
+    )

@@ -445,3 +445,8 @@ def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame
 
     log = _workbooks(spark, base_dir).maintenance_log
     return classify(log, (F.col("sheet_idx") % 2) == 0)
+
+
+def maintenance_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between consecutive preventive visits of each device in the consolidated history."""
+    return hist.maintenance_intervals(_workbooks_shared(spark, base_dir).dated)

@@ -642,3 +642,11 @@ SELECT 'conform' AS stage, dataset, rows_read AS rows_in, rows_written AS rows_o
 
 REFERENCE_SQL["date_format_profile"] = DATE_FORMAT_PROFILE_SQL
 REFERENCE_SQL["dataset_counts"] = DATASET_COUNTS_SQL
+
+# Days between consecutive preventive visits per device.
+REFERENCE_SQL["maintenance_intervals"] = _wb("""
+WITH v AS (SELECT NIC, FECHA, lag(FECHA) OVER (PARTITION BY NIC ORDER BY FECHA, workbook, index_row, row_idx)
+                  AS previous_visit
+           FROM hist WHERE TIPO = 'MANTENIMIENTO_PREVENTIVO')
+SELECT NIC, FECHA, previous_visit, CAST(date_diff('day', CAST(previous_visit AS DATE), CAST(FECHA AS DATE)) AS INTEGER)
+       AS gap_days FROM v""")
