@@ -113,7 +113,7 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
 
     Outputs: ``history`` (in type order within each workbook), ``asset_status``,
     ``run_summary``, ``top_errors`` and ``error_report`` (one text file of ``NIC <raw>:
-    <reason>`` lines per workbook with errors, in index order). The maintenance log feeds
+    <reason>`` lines per workbook with errors, in index order across its part files). The maintenance log feeds
     several outputs, so it and the cleaned grid are persisted for the duration of the job.
     """
     base = out_dir.rstrip("/")
@@ -125,10 +125,10 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
         write_table(history.status, paths["asset_status"])
         write_table(history.summary, paths["run_summary"])
         write_table(top_errors(history.error_lines), paths["top_errors"])
-        lines = history.error_lines
+        # A global sort range-partitions the lines, so a workbook with very many errors
+        # spans several tasks; its part files, read in name order, are in index order.
         (
-            lines.repartition("workbook").sortWithinPartitions("workbook", "index_row")
-            .select("workbook", "line")
+            history.error_lines.orderBy("workbook", "index_row").select("workbook", "line")
             .write.mode("overwrite").partitionBy("workbook").text(paths["error_report"])
         )
     finally:
