@@ -34,7 +34,6 @@ from clinigrid.sources.grid import sheet_catalog as _sheet_catalog
 from clinigrid.sources.tables import (
     as_text,
     null_na_columns,
-    plain_columns,
     read_raw_sheet,
     read_table,
     read_table_if_exists,
@@ -201,8 +200,7 @@ def conform_all_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw event rows that the conform jobs drop, with the reason."""
-    raws = {name: plain_columns(as_text(read_table(spark, base_dir, RAW_TABLES[name])))
-            for name in ds.EVENT_DATASETS}
+    raws = {name: _raw(spark, base_dir, RAW_TABLES[name]) for name in ds.EVENT_DATASETS}
     return reports.conform_rejects(raws)
 
 

@@ -278,8 +278,9 @@ def _conform_rejects_sql() -> str:
              ("hdv_im", "history_sheet", "SERIE", "FECHA", False)]
     for i, (name, table, serial, date, checks_serial) in enumerate(specs):
         ctes, last = date_ctes(f"s{i}", "_d", "_f", f"r{i}_")
-        serial_rule = f"WHEN {na('raw_serial')} IS NULL THEN 'null_serial' " if checks_serial else ""
-        parts.append((f"s{i} AS (SELECT {serial} AS raw_serial, {date} AS raw_date, {na(date)} AS _d FROM {table}), {ctes}",
+        serial_rule = "WHEN raw_serial IS NULL THEN 'null_serial' " if checks_serial else ""
+        parts.append((f"s{i} AS (SELECT {na(serial)} AS raw_serial, {na(date)} AS raw_date, {na(date)} AS _d "
+                      f"FROM {table}), {ctes}",
                       f"SELECT '{name}' AS dataset, CASE {serial_rule}WHEN _f IS NULL THEN 'bad_date' END AS reason, "
                       f"raw_serial, raw_date FROM {last}"))
     withs = ",\n".join(p[0] for p in parts)

@@ -136,18 +136,19 @@ REJECT_COLUMNS = {
 def conform_rejects(raw_sheets: dict[str, DataFrame]) -> DataFrame:
     """Raw rows that the event jobs drop, with the reason (``null_serial`` or ``bad_date``).
 
-    ``raw_sheets`` maps an event dataset to its raw table as text, before not-available
-    tokens are nulled; the report shows those original cells.
+    ``raw_sheets`` maps an event dataset to its raw table (text, plain column names,
+    not-available tokens nulled, as the jobs read it). ``raw_serial`` and ``raw_date``
+    are those cells, unparsed and unnormalised.
     """
     parts = []
     for dataset, raw in raw_sheets.items():
         serial_col, date_col = REJECT_COLUMNS[dataset]
         base = raw.select(_text_or_null(raw, serial_col).alias("raw_serial"),
                           _text_or_null(raw, date_col).alias("raw_date"))
-        dated = with_standard_date(base, null_na_tokens("raw_date"), "_fecha")
+        dated = with_standard_date(base, F.col("raw_date"), "_fecha")
         reason = F.when(F.col("_fecha").isNull(), F.lit("bad_date"))
         if dataset != "hdv_im":
-            reason = F.when(null_na_tokens("raw_serial").isNull(), F.lit("null_serial")).otherwise(reason)
+            reason = F.when(F.col("raw_serial").isNull(), F.lit("null_serial")).otherwise(reason)
         rows = dated.select(F.lit(dataset).alias("dataset"), reason.alias("reason"), "raw_serial", "raw_date")
         parts.append(keep_rows(rows, F.col("reason").isNotNull()))
     return reduce(DataFrame.unionByName, parts)
