@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinigrid.functions.dates import with_date_rule, with_standard_date
-from clinigrid.functions.text import normalize_text, null_na_tokens, strip
+from clinigrid.functions.text import normalize_text, strip
 from clinigrid.operators.conform import has, keep_rows, q
 from clinigrid.plans.datasets import EVENT_COLUMNS, EVENT_SPECS
 from clinigrid.session import checkpointed
