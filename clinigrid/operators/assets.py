@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.functions.text import is_valid_asset_code, normalize_text, standardize_keys, strip
+from clinigrid.functions.text import is_valid_asset_code, normalize_text, null_na_tokens, standardize_keys, strip
 from clinigrid.sources.grid import TRACKING_WORKBOOK
 
 INDEX_SHEET = "EQUIPOSCRITICOS2019"
@@ -75,7 +75,7 @@ def asset_index(grid: DataFrame, requirements: DataFrame, header_row: int = INDE
     return (
         rows
         .select("workbook", F.col("row_idx").alias("index_row"),
-                *[F.get("cells", F.col(f"_{c}")).alias(c) for c in INDEX_COLUMNS])
+                *[null_na_tokens(F.get("cells", F.col(f"_{c}"))).alias(c) for c in INDEX_COLUMNS])
         .filter(F.col("NIC").isNotNull())
         .withColumn("nic_key", standardize_keys("NIC"))
     )

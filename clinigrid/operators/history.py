@@ -17,7 +17,7 @@ from clinigrid.functions.dates import with_standard_date
 from clinigrid.operators import assets, sheets
 from clinigrid.operators.ranking import rank_within_groups
 from clinigrid.session import checkpointed
-from clinigrid.sources.grid import TRACKING_WORKBOOK, clean_grid
+from clinigrid.sources.grid import TRACKING_WORKBOOK
 
 HISTORY_COLUMNS = ["workbook", "FECHA", "TIPO", "REPORTE", "DOCUMENTO", "NIC", "SERIE", "id_unico"]
 ATTACHED_COLUMNS = ["workbook", "index_row", "sheet_idx", "row_idx", "fecha_raw", "TIPO", "REPORTE",
@@ -131,22 +131,22 @@ class WorkbookHistory:
         self._persisted: list[DataFrame] = []
 
     def persist(self) -> "WorkbookHistory":
-        """Keep the cleaned grid and the maintenance log in executor memory (spilling to
-        disk) while several outputs are written; every branch then reads them instead of
-        rescanning and recleaning the cells. Lost blocks are recomputed from lineage."""
+        """Keep the grid, the per-sheet facts and the maintenance log in executor memory
+        (spilling to disk) while several outputs are written; every branch then reads them
+        instead of rescanning the cells. Lost blocks are recomputed from lineage."""
         if not self._persisted:
-            self.__dict__["grid"] = clean_grid(self.sheet_rows).persist()
+            self.__dict__["grid"] = self.grid.persist()
             self.__dict__["facts"] = sheets.sheet_facts(self.grid, *self.header_rows).persist()
             self.__dict__["maintenance_log"] = sheets.maintenance_log(self.grid, self.layouts).persist()
             self._persisted += [self.grid, self.facts, self.maintenance_log]
         return self
 
     def checkpoint(self) -> "WorkbookHistory":
-        """Like :meth:`persist`, but writes the cleaned grid and the maintenance log to the
+        """Like :meth:`persist`, but writes the grid, the facts and the maintenance log to the
         shared checkpoint folder: later reads neither recompute them nor depend on the
         executors that computed them. Suited to results handed to callers."""
         if not self._persisted:
-            self.__dict__["grid"] = checkpointed(clean_grid(self.sheet_rows))
+            self.__dict__["grid"] = checkpointed(self.grid)
             for name in ("facts", "resolved", "margin_free", "headers", "layouts", "maintenance_log"):
                 self.__dict__.pop(name, None)
             self.__dict__["facts"] = checkpointed(sheets.sheet_facts(self.grid, *self.header_rows))
@@ -160,7 +160,8 @@ class WorkbookHistory:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return clean_grid(self.sheet_rows)
+        """The cell grid as written; each step nulls not-available tokens where it reads cells."""
+        return self.sheet_rows.select("workbook", "sheet", "sheet_idx", "row_idx", "cells")
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.functions.text import normalize_text, null_na_tokens, standardize_keys, strip
+from clinigrid.functions.text import normalize_text, null_na_token_cells, null_na_tokens, standardize_keys, strip
 
 GRID_KEY = ["workbook", "sheet_idx"]
 
@@ -44,10 +44,13 @@ def sheet_facts(grid: DataFrame, first_row: int = HEADER_FIRST_ROW, last_row: in
     sheet's rows, cross the shuffle.
     """
     lo, hi = min(first_row, index_header_row), max(last_row, index_header_row)
+    # Cells are cleaned only where they are used: on the few candidate header rows, and
+    # one at a time in the exploded branch, never as an array pass over every row.
+    head = F.struct("row_idx", null_na_token_cells("cells").alias("cells"))
     facts = grid.groupBy(*GRID_KEY, "sheet").agg(
         F.max("row_idx").alias("max_row"),
         F.bool_and((F.col("row_idx") < 2) | null_na_tokens(F.get("cells", 0)).isNull()).alias("blank_margin"),
-        F.collect_list(F.when(F.col("row_idx").between(lo, hi), F.struct("row_idx", "cells"))).alias("head_rows"),
+        F.collect_list(F.when(F.col("row_idx").between(lo, hi), head)).alias("head_rows"),
     )
     cells = grid.select(*GRID_KEY, "row_idx", F.posexplode("cells").alias("pos", "cell"))
     per_pos = (
@@ -216,15 +219,15 @@ def activity_report() -> Column:
 def _data_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows below each header whose date cell is not null, with the sheet's layout.
 
-    The grid is the cleaned grid with its margins; the blank margin is removed here,
-    only on the rows that are kept. This is the one join of the whole grid with a
-    per-sheet table.
+    The grid holds cells as written (raw or cleaned). The blank margin is removed and
+    not-available tokens are nulled here, only on the rows that are kept. This is the
+    one join of the whole grid with a per-sheet table.
     """
-    date_cell = F.get("cells", F.col("fecha_pos") + F.col("blank_margin").cast("int"))
+    date_cell = null_na_tokens(F.get("cells", F.col("fecha_pos") + F.col("blank_margin").cast("int")))
     return (
         grid.join(layouts, GRID_KEY)
         .filter((F.col("row_idx") > F.col("header_row")) & date_cell.isNotNull())
-        .withColumn("cells", _without_margin(F.col("cells"), F.col("blank_margin")))
+        .withColumn("cells", null_na_token_cells(_without_margin(F.col("cells"), F.col("blank_margin"))))
     )
 
 
