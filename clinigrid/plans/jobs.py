@@ -8,6 +8,7 @@ observed during the write (``DataFrame.observe``) rather than from a second pass
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,22 +56,28 @@ def conform_dataset(dataset: str, raw: DataFrame | None, out_path: str) -> tuple
     return rows_read, written
 
 
-def conform_all_datasets(spark: SparkSession, raw_tables: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
+def conform_all_datasets(spark: SparkSession, raw_tables: dict[str, DataFrame | None], out_dir: str,
+                         parallel: int = 4) -> DataFrame:
     """Run the nine conform jobs independently and report rows read and written.
 
     ``raw_tables`` maps a dataset name (``pmp2025``, ``ae``...) to its raw table or
-    ``None``. A failing dataset is logged and reported with the rows it read and no rows
-    written; the others still run. Outputs go to ``<out_dir>/<dataset>``.
+    ``None``. The jobs are submitted from ``parallel`` threads, so small datasets share
+    the cluster instead of waiting for each other. A failing dataset is logged and
+    reported with the rows it read and no rows written; the others still run. Outputs go
+    to ``<out_dir>/<dataset>``.
     """
-    rows = []
-    for dataset in DATASET_JOBS:
+
+    def run(dataset: str) -> tuple[str, int, int]:
         raw = raw_tables.get(dataset)
         try:
             read, written = conform_dataset(dataset, raw, f"{out_dir.rstrip('/')}/{dataset}")
         except Exception as exc:  # one dataset's failure must not stop the others
             log.error("conform %s failed: %s", dataset, exc)
             read, written = (raw.count() if raw is not None else 0), 0
-        rows.append((dataset, read, written))
+        return dataset, read, written
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, DATASET_JOBS))
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
@@ -82,7 +89,8 @@ EXTRACT_SCHEMA = T.StructType([
 
 
 def extract_worksheets(spark: SparkSession, sheet_rows: DataFrame, out_dir: str,
-                       workbook: str = TRACKING_WORKBOOK, catalog: dict[str, str] | None = None) -> DataFrame:
+                       workbook: str = TRACKING_WORKBOOK, catalog: dict[str, str] | None = None,
+                       parallel: int = 4) -> DataFrame:
     """Export each catalogued sheet with records as a raw CSV table under its header names.
 
     Cell text is kept exactly (NA tokens included). Missing or header-only sheets write
@@ -95,14 +103,16 @@ def extract_worksheets(spark: SparkSession, sheet_rows: DataFrame, out_dir: str,
         headers = catalog_headers(sheet_rows, workbook, catalog)
         present = {r["dataset"]: r["n"] for r in
                    records.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).collect()}
-        rows = []
-        for dataset in catalog.values():
+        def export(dataset: str) -> tuple[str, int, int]:
             n_in = int(present.get(dataset, 0))
             n_out = 0
             if n_in > 0 and dataset in headers:
                 table = grid_to_table(records.filter(F.col("dataset") == dataset), headers[dataset])
                 n_out = write_observed(table, f"{out_dir.rstrip('/')}/{dataset}", f"extract_{dataset}", fmt="csv")
-            rows.append((dataset, n_in, n_out))
+            return dataset, n_in, n_out
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            rows = list(pool.map(export, catalog.values()))
     finally:
         records.unpersist()
     return spark.createDataFrame(rows, EXTRACT_SCHEMA)
