@@ -8,6 +8,7 @@ observed during the write (``DataFrame.observe``) rather than from a second pass
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,16 +45,17 @@ def write_observed(df: DataFrame, path: str, name: str, fmt: str = "parquet") ->
 def conform_dataset(dataset: str, raw: DataFrame | None, out_path: str) -> tuple[int, int]:
     """Run one conform job: read as text, skip empty input, overwrite the processed table.
 
-    Returns ``(rows_read, rows_written)``; a missing or empty input writes nothing.
+    Returns ``(rows_read, rows_written)``, both observed during the one write (columns
+    are still pruned at the scan; filters stay above the input count). A missing or
+    empty input writes nothing.
     """
-    if raw is None:
-        return 0, 0
-    rows_read = raw.count()
-    if rows_read == 0:
+    if raw is None or raw.isEmpty():
         return 0, 0
     _, job = DATASET_JOBS[dataset]
-    written = write_observed(job(read_raw_sheet(raw)), out_path, f"conform_{dataset}")
-    return rows_read, written
+    read = Observation(f"read_{dataset}_{uuid.uuid4().hex[:8]}")
+    observed = raw.observe(read, F.count(F.lit(1)).alias("rows"))
+    written = write_observed(job(read_raw_sheet(observed)), out_path, f"conform_{dataset}_{uuid.uuid4().hex[:8]}")
+    return int(read.get.get("rows", 0)), written
 
 
 def conform_all_datasets(spark: SparkSession, raw_tables: dict[str, DataFrame | None], out_dir: str,
