@@ -131,26 +131,26 @@ class WorkbookHistory:
         self._persisted: list[DataFrame] = []
 
     def persist(self) -> "WorkbookHistory":
-        """Keep the grid, the per-sheet facts and the maintenance log in executor memory
-        (spilling to disk) while several outputs are written; every branch then reads them
-        instead of rescanning the cells. Lost blocks are recomputed from lineage."""
+        """Keep the per-sheet facts and the maintenance log in executor memory (spilling to
+        disk) while several outputs are written, so they are computed once. The grid itself
+        is not cached: rereading its pruned columns costs less than holding a copy of it.
+        Lost blocks are recomputed from lineage."""
         if not self._persisted:
-            self.__dict__["grid"] = self.grid.persist()
             self.__dict__["facts"] = sheets.sheet_facts(self.grid, *self.header_rows).persist()
             self.__dict__["maintenance_log"] = sheets.maintenance_log(self.grid, self.layouts).persist()
-            self._persisted += [self.grid, self.facts, self.maintenance_log]
+            self._persisted += [self.facts, self.maintenance_log]
         return self
 
     def checkpoint(self) -> "WorkbookHistory":
-        """Like :meth:`persist`, but writes the grid, the facts and the maintenance log to the
-        shared checkpoint folder: later reads neither recompute them nor depend on the
-        executors that computed them. Suited to results handed to callers."""
-        if not self._persisted:
-            self.__dict__["grid"] = checkpointed(self.grid)
+        """Like :meth:`persist`, but writes the facts and the maintenance log to the shared
+        checkpoint folder: later reads neither recompute them nor depend on the executors
+        that computed them. Suited to results handed to callers."""
+        if not self._persisted and "_checkpointed" not in self.__dict__:
             for name in ("facts", "resolved", "margin_free", "headers", "layouts", "maintenance_log"):
                 self.__dict__.pop(name, None)
             self.__dict__["facts"] = checkpointed(sheets.sheet_facts(self.grid, *self.header_rows))
             self.__dict__["maintenance_log"] = checkpointed(sheets.maintenance_log(self.grid, self.layouts))
+            self.__dict__["_checkpointed"] = True
         return self
 
     def unpersist(self) -> None:

@@ -126,7 +126,7 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
     Outputs: ``history`` (in type order within each workbook), ``asset_status``,
     ``run_summary``, ``top_errors`` and ``error_report`` (one text file of ``NIC <raw>:
     <reason>`` lines per workbook with errors, in index order across its part files). The maintenance log feeds
-    several outputs, so it and the cleaned grid are persisted for the duration of the job.
+    several outputs, so it and the per-sheet facts are persisted for the duration of the job.
     """
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
