@@ -567,7 +567,7 @@ CONFORM_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
 
 # Record keys seen at least twice per conformed dataset.
 KEY_COLLISIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{d}' AS dataset, id_unico, sum(c) AS n, count(*) AS distinct_rows FROM "
+    f"SELECT '{d}' AS dataset, id_unico, CAST(sum(c) AS BIGINT) AS n, count(*) AS distinct_rows FROM "
     f"(SELECT *, count(*) AS c FROM ({sql}) WHERE id_unico IS NOT NULL GROUP BY ALL) GROUP BY id_unico HAVING sum(c) >= 2"
     for d, (t, sql) in _CONFORM.items())
 
