@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from clinigrid.functions import (
     coerce_year as _coerce_year,
@@ -398,14 +399,23 @@ def _single_file_glob(base_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read written Parquet with a known schema; an output that was never written is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _run_event_stream(spark: SparkSession, base_dir: str, table: str, starter) -> DataFrame:
     from clinigrid.plans.datasets import EVENT_COLUMNS
 
-    schema = read_table(spark, base_dir, table).schema
+    raw = read_table(spark, base_dir, table)
+    events_schema = ds.DATASET_JOBS[{v: k for k, v in RAW_TABLES.items()}[table]][1](read_raw_sheet(raw)).schema
     root = run_folder(spark, f"stream-{table}")
-    query = starter(spark, _single_file_glob(base_dir, table), schema, f"{root}/events", f"{root}/checkpoint")
+    query = starter(spark, _single_file_glob(base_dir, table), raw.schema, f"{root}/events", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/events").select(*EVENT_COLUMNS)
+    return _read_or_empty(spark, f"{root}/events", events_schema).select(*EVENT_COLUMNS)
 
 
 def loan_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -428,7 +438,7 @@ def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFram
     query = start(spark, _single_file_glob(base_dir, "sheet_rows"), schema, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     history_schema = _workbooks(spark, base_dir).history.schema
-    return spark.read.schema(history_schema).parquet(f"{root}/out/history").select(*hist.HISTORY_COLUMNS)
+    return _read_or_empty(spark, f"{root}/out/history", history_schema).select(*hist.HISTORY_COLUMNS)
 
 
 def device_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
