@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     from clinigrid.operators.history import WorkbookHistory
     from clinigrid.plans import jobs
     from clinigrid.plans.queries import RAW_TABLES
+    from clinigrid.sources.sinks import write_table
     from clinigrid.sources.tables import read_table, read_table_if_exists
     from clinigrid.sources.workbook import scan_workbooks, split_scan
 
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if args.workbooks:
             rows, failures = split_scan(scan_workbooks(spark, args.workbooks))
-            failures.write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/scan_failures")
+            write_table(failures, f"{args.out.rstrip('/')}/scan_failures")
         else:
             rows = read_table(spark, args.tables, "sheet_rows")
         paths = jobs.consolidate_workbooks(WorkbookHistory(rows), args.out)

@@ -1,7 +1,8 @@
 """Jobs that write their outputs: conform runs, the raw export and the workbook consolidation.
 
 Every output is written with ``mode("overwrite")``, so rerunning a job after a stop
-replaces its outputs whole instead of appending twice. Row counts come from metrics
+replaces its outputs whole instead of appending twice. A target that holds anything other
+than a Spark-written dataset is refused (see :mod:`clinigrid.sources.sinks`). Row counts come from metrics
 observed during the write (``DataFrame.observe``) rather than from a second pass.
 """
 
@@ -19,7 +20,7 @@ from clinigrid.operators.history import HISTORY_COLUMNS, WorkbookHistory, top_er
 from clinigrid.plans.datasets import DATASET_JOBS
 from clinigrid.sources.csv import write_csv
 from clinigrid.sources.grid import SHEET_CATALOG, TRACKING_WORKBOOK, catalog_headers, grid_to_table, sheet_catalog
-from clinigrid.sources.sinks import write_table
+from clinigrid.sources.sinks import write_table, write_text_report
 from clinigrid.sources.tables import read_raw_sheet
 
 log = logging.getLogger(__name__)
@@ -139,10 +140,8 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
         write_table(top_errors(history.error_lines), paths["top_errors"])
         # A global sort range-partitions the lines, so a workbook with very many errors
         # spans several tasks; its part files, read in name order, are in index order.
-        (
-            history.error_lines.orderBy("workbook", "index_row").select("workbook", "line")
-            .write.mode("overwrite").partitionBy("workbook").text(paths["error_report"])
-        )
+        write_text_report(history.error_lines.orderBy("workbook", "index_row"), "line", paths["error_report"],
+                          partition_by=["workbook"])
     finally:
         history.unpersist()
     return paths

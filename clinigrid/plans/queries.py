@@ -32,6 +32,7 @@ from clinigrid.plans import datasets as ds
 from clinigrid.plans import jobs, reports
 from clinigrid.session import run_folder
 from clinigrid.sources.grid import sheet_catalog as _sheet_catalog
+from clinigrid.sources.sinks import write_table
 from clinigrid.sources.tables import (
     as_text,
     null_na_columns,
@@ -225,7 +226,7 @@ def device_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event log in one timeline (written, then returned)."""
     timeline = reports.device_timeline(_event_logs(spark, base_dir))
     out = run_folder(spark, "timeline")
-    timeline.write.mode("overwrite").parquet(out)
+    write_table(timeline, out)
     return spark.read.parquet(out)
 
 

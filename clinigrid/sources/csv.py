@@ -75,6 +75,9 @@ def write_csv(df: DataFrame, path: str, dates_without_midnight: bool = True) ->
     With ``dates_without_midnight`` a timestamp column whose values are all at midnight
     is written as ``yyyy-MM-dd``, like the spreadsheet exports; others keep the time.
     """
+    from clinigrid.sources.sinks import ensure_replaceable
+
+    ensure_replaceable(df.sparkSession, path)
     if dates_without_midnight:
         df = _dates_without_midnight(df)
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -86,3 +86,23 @@ def test_missing_csv_is_none(spark, scratch):
     from clinigrid.sources import read_raw_csv_if_exists
 
     assert read_raw_csv_if_exists(spark, os.path.join(scratch, "absent.csv")) is None
+
+
+def test_writes_refuse_to_replace_foreign_folders(spark, scratch):
+    import pytest
+
+    from clinigrid.sources.sinks import NotADatasetError, write_table
+
+    target = os.path.join(scratch, "notes")
+    os.makedirs(target)
+    # a made-up personal file that must survive a mistaken output path
+    with open(os.path.join(target, "mine.txt"), "w") as fh:
+        fh.write("keep me")
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(NotADatasetError):
+        write_table(df, target)
+    assert open(os.path.join(target, "mine.txt")).read() == "keep me"
+    out = os.path.join(scratch, "table")
+    write_table(df, out)
+    write_table(df, out)
+    assert spark.read.parquet(out).count() == 1
