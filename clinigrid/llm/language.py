@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 
 def automaton(symbols: list[int], size: int) -> np.ndarray:
     """Parsing table of a sample: ``table[state, symbol]`` is twice the next state, plus 1 if
-    the phrase ends before the symbol and a new one starts with it."""
+    the phrase ends before the symbol and a new one starts with it. State 0 begins a text; a
+    symbol that the sample lacks is a phrase of its own and leads to the last state."""
     links, lengths, steps, last = [-1], [0], [{}], 0
     for c in symbols:
         new = len(steps)
@@ -45,8 +46,7 @@ def automaton(symbols: list[int], size: int) -> np.ndarray:
                 links[q] = q = copy
             links[new] = q
         last = new
-    table = np.empty((len(steps), size), np.int64)
-    table[:] = 1
+    table = np.full((len(steps) + 1, size), 2 * len(steps) + 1, np.int64)
     for c, state in steps[0].items():
         table[:, c] = 2 * state + 1
     for state, found in enumerate(steps):
@@ -101,16 +101,14 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language of every text, and how much cheaper it is than the next best (0 to 1)."""
         names, scores = [], []
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for part in chunks(texts):
             total, lettered = self.phrases(part)
-            if not self.languages:
-                total = np.zeros((len(part), 1))
             order = np.sort(total, 1)
-            best = total.argmin(1)
             margin = 1 - order[:, 0] / np.maximum(order[:, 1], 1e-9) if total.shape[1] > 1 else np.ones(len(part))
-            known = lettered & bool(self.languages)
-            names += [self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)]
-            scores.append(np.where(known, margin, 0.0))
+            names += [self.languages[k] if ok else UNDETERMINED for k, ok in zip(total.argmin(1), lettered)]
+            scores.append(np.where(lettered, margin, 0.0))
         return names, np.concatenate(scores) if scores else np.zeros(0)
 
 

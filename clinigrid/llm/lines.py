@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.llm.words import BASE, INVERSE, chunks, hashed_words, mix, powers, ship_by_value
+from clinigrid.llm.words import BASE, INVERSE, chunks, hashed_words, mix, powers, ship_by_value, unused
 
 LEADING = 3
 SECTIONS = 5
@@ -82,17 +82,15 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, text_col: str = "
     copies of a text count once, so that a document does not vanish for having copies. Lines
     without a letter or digit stay. Null texts stay null.
     """
-    names = [f"_c{k}" for k in range(len(docs.columns))]  # the documents may have columns named as ours
-    text = names[docs.columns.index(text_col)]
-    keyed = docs.toDF(*names).withColumn("_copy", F.xxhash64(text))
-    lines = keyed.select("_copy", F.posexplode(line_templates(F.col(text))).alias("line", "keys")).select(
-        "_copy", "line", F.explode("keys").alias("key"))
-    gone = lines.join(recurring_templates(docs, min_texts, text_col), "key", "left_semi").groupBy("_copy").agg(
-        F.collect_set("line").alias("_gone"))
-    kept = keyed.join(gone, "_copy", "left")
-    return kept.select(*[(without_lines(F.col(n), F.col("_gone")) if n == text else F.col(n)).alias(c)
-                         for c, n in zip(docs.columns, names)],
-                       F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias(dropped_col))
+    copy, gone = unused(docs, "_copy"), unused(docs, "_gone")
+    keyed = docs.withColumn(copy, F.xxhash64(text_col))
+    lines = keyed.select(copy, F.posexplode(line_templates(F.col(text_col))).alias("line", "keys")).select(
+        copy, "line", F.explode("keys").alias("key"))
+    found = lines.join(recurring_templates(docs, min_texts, text_col), "key", "left_semi").groupBy(copy).agg(
+        F.collect_set("line").alias(gone))
+    kept = [without_lines(F.col(c), F.col(gone)).alias(c) if c == text_col else c for c in docs.columns if c != dropped_col]
+    return keyed.join(found, copy, "left").select(
+        *kept, F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).alias(dropped_col))
 
 
 ship_by_value(__name__)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinigrid.llm.words import unused
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,12 +69,21 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
         "source string, source_size long, target double, rate double, seed int")
 
 
+def _taken(docs: DataFrame, plan: DataFrame, source_col: str, id_col: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with the plan's columns and ``copies``, and the names that these got."""
+    name = {c: unused(docs, f"_{c}") for c in (*plan.columns, "copies")}
+    joined = docs.join(plan.toDF(*[name[c] for c in plan.columns]), F.col(source_col).eqNullSafe(F.col(name["source"])))
+    return joined.withColumn(name["copies"], _copies(F.col(name["rate"]), F.col(id_col), F.col(name["seed"]))), name
+
+
 def with_copies(docs: DataFrame, plan: DataFrame, source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes a document."""
-    plan = plan.select(F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate"),
-                       F.col("seed").alias("_seed"))
-    return docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn(
-        "copies", _copies(F.col("_rate"), F.col(id_col), F.col("_seed"))).drop("_source", "_rate", "_seed")
+    """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes a document.
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    taken, name = _taken(docs, plan, source_col, id_col)
+    new = ("source_size", "target", "copies")
+    return taken.select(*[c for c in docs.columns if c not in new], *[F.col(name[c]).alias(c) for c in new])
 
 
 def mixed(docs: DataFrame, plan: DataFrame, source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
@@ -80,9 +91,6 @@ def mixed(docs: DataFrame, plan: DataFrame, source_col: str = "source", id_col:
 
     Rows that repeat an id are taken equally often, and so are rows of one source without an id.
     """
-    names = [f"_c{k}" for k in range(len(docs.columns))]  # the documents may have columns named as ours
-    safe = docs.toDF(*names)
-    place = {c: n for c, n in zip(docs.columns, names)}
-    taken = with_copies(safe, plan, place[source_col], place[id_col])
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
-        *[F.col(n).alias(c) for c, n in zip(docs.columns, names)])
+    taken, name = _taken(docs, plan, source_col, id_col)
+    again = F.explode(F.array_repeat(F.lit(0), F.col(name["copies"]).cast("int")))
+    return taken.select(*docs.columns, again.alias(name["rate"])).select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinigrid.llm.words import ship_by_value
+from clinigrid.llm.words import ship_by_value, unused
 from clinigrid.session import checkpointed
 
 RANGES_PER_SHARD = 32
@@ -136,12 +136,11 @@ def into_shards(docs: DataFrame, group: Column, record: Column, size: Column, sh
     starts = np.searchsorted(shard_of[at], shard_of[at], "left")
     first_of[at] = before - before[starts] if len(n) else n
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*kept, shard_key(group, record).alias("_key")).withColumn(
-        "_range", _range_of(F.col("_key"), splitters))
-    nth = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
-    return placed.withColumn("_nth", nth).select(
-        *kept, _value_of(F.col("_range"), shard_of).cast("int").alias("shard"),
-        (_value_of(F.col("_range"), first_of) + F.col("_nth") - 1).alias("slot"))
+    key, place, nth = (unused(docs, n) for n in ("_key", "_range", "_nth"))
+    placed = docs.select(*kept, shard_key(group, record).alias(key)).withColumn(place, _range_of(F.col(key), splitters))
+    counted = placed.withColumn(nth, F.row_number().over(Window.partitionBy(place).orderBy(key)))
+    return counted.select(*kept, _value_of(F.col(place), shard_of).cast("int").alias("shard"),
+                          (_value_of(F.col(place), first_of) + F.col(nth) - 1).alias("slot"))
 
 
 ship_by_value(__name__)
