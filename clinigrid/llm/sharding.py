@@ -95,8 +95,9 @@ def find_splitters(sized: DataFrame, total: int, pieces: int, group_limit: int)
         for r, one_group, parts in over:
             mine = (keys >= r["low"]) & (keys <= r["high"])
             cuts = _quantiles(keys[mine], weights[mine], parts) if mine.any() else keys[:0]
-            cuts = cuts if one_group else cuts | GROUP_END
-            cuts = cuts[cuts < r["high"]]
+            if not one_group:  # before and after a drawn group, which sets a large one apart
+                cuts = np.concatenate([(cuts & ~GROUP_END) - 1, cuts | GROUP_END])
+            cuts = cuts[(cuts >= r["low"]) & (cuts < r["high"])]
             if not len(cuts):  # nothing drawn that divides it: halve its span, or split off its first group
                 cuts = np.array([(r["low"] + r["high"]) // 2 if one_group else r["low"] | GROUP_END])
             new.append(cuts)
