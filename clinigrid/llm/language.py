@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clinigrid.llm.words import chunks, ship_by_value
 
 BLOCK = 1024  # a long text is parsed in blocks of so many symbols, side by side
+BATCH_BYTES = 4 << 20  # texts parsed in step
 UNDETERMINED = "und"
 
 
@@ -103,7 +104,7 @@ class LanguageModel:
         names, scores = [], []
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for part in chunks(texts):
+        for part in chunks(texts, BATCH_BYTES):
             total, lettered = self.phrases(part)
             order = np.sort(total, 1)
             margin = 1 - order[:, 0] / np.maximum(order[:, 1], 1e-9) if total.shape[1] > 1 else np.ones(len(part))

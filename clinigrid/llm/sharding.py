@@ -39,14 +39,6 @@ def _range_of(key: Column, splitters: np.ndarray) -> Column:
     return of(key)
 
 
-def _value_of(range_: Column, values: np.ndarray) -> Column:
-    @F.arrow_udf("long")
-    def of(ranges: pa.Array) -> pa.Array:
-        return pa.array(values[ranges.to_numpy(zero_copy_only=False)])
-
-    return of(range_)
-
-
 def _quantiles(keys: np.ndarray, weights: np.ndarray, pieces: int) -> np.ndarray:
     """Keys at which the drawn weight is cut into ``pieces`` equal parts."""
     order = np.argsort(keys, kind="stable")
@@ -86,11 +78,9 @@ def find_splitters(sized: DataFrame, total: int, pieces: int, group_limit: int)
                 over.append((r, one_group, math.ceil(r["size"] * pieces / total)))
         if not over:
             return splitters, ranges
-        chance = np.zeros(len(splitters) + 1)
-        for r, _, parts in over:
-            chance[r["range"]] = DRAWS_PER_RANGE * parts / r["size"]
-        scaled = _value_of(F.col("range"), (chance * (1 << 40)).astype(np.int64)) / float(1 << 40)
-        keys, weights = _draw(placed, F.col("size") * scaled, seed)
+        rates = sized.sparkSession.createDataFrame(
+            [(r["range"], DRAWS_PER_RANGE * parts / r["size"]) for r, _, parts in over], "range long, rate double")
+        keys, weights = _draw(placed.join(rates, "range"), F.col("size") * F.col("rate"), seed)
         new = []
         for r, one_group, parts in over:
             mine = (keys >= r["low"]) & (keys <= r["high"])
@@ -130,18 +120,16 @@ def into_shards(docs: DataFrame, group: Column, record: Column, size: Column, sh
     pieces = max(shards * RANGES_PER_SHARD, math.ceil(total / range_bytes))
     group_limit = max(2 * total // pieces, min(total // (4 * shards), 2 * range_bytes))
     splitters, ranges = find_splitters(sized, total, pieces, group_limit)
-    shard_of, first_of = np.zeros(len(splitters) + 1, np.int64), np.zeros(len(splitters) + 1, np.int64)
-    at, n = ranges["range"].to_numpy(), ranges["n"].to_numpy()
-    shard_of[at] = fill_shards(ranges["size"].to_numpy(), shards)
+    shard, n = fill_shards(ranges["size"].to_numpy(), shards), ranges["n"].to_numpy()
     before = np.cumsum(n) - n
-    starts = np.searchsorted(shard_of[at], shard_of[at], "left")
-    first_of[at] = before - before[starts] if len(n) else n
+    first = before - before[np.searchsorted(shard, shard)] if len(n) else n
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    key, place, nth = (unused(docs, n) for n in ("_key", "_range", "_nth"))
+    key, place, nth, into, start = (unused(docs, c) for c in ("_key", "_range", "_nth", "_shard", "_first"))
+    where = docs.sparkSession.createDataFrame(pa.table({place: ranges["range"], into: shard, start: first}))
     placed = docs.select(*kept, shard_key(group, record).alias(key)).withColumn(place, _range_of(F.col(key), splitters))
     counted = placed.withColumn(nth, F.row_number().over(Window.partitionBy(place).orderBy(key)))
-    return counted.select(*kept, _value_of(F.col(place), shard_of).cast("int").alias("shard"),
-                          (_value_of(F.col(place), first_of) + F.col(nth) - 1).alias("slot"))
+    return counted.join(where, place).select(
+        *kept, F.col(into).cast("int").alias("shard"), (F.col(start) + F.col(nth) - 1).alias("slot"))
 
 
 ship_by_value(__name__)

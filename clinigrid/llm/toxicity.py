@@ -61,12 +61,14 @@ def fit_ftrl(texts: pa.Array, labels: np.ndarray, alpha: float = 2.0, beta: floa
 
     A feature gets a coordinate only if ``min_texts`` of the texts have it.
     """
-    rows = []
+    rows, seen = [], np.zeros(1 << BITS, np.int32)
     for part in chunks(texts):
         words, bounds = hashed_words(part)
-        rows += [np.unique(np.concatenate(features(words[a:b]))) for a, b in zip(bounds[:-1], bounds[1:])]
-    common = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=1 << BITS) >= min_texts)
-    place = np.full(1 << BITS, -1)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            rows.append(np.unique(np.concatenate(features(words[a:b]))).astype(np.int32))
+            seen[rows[-1]] += 1
+    common = np.flatnonzero(seen >= min_texts)
+    place = np.zeros(1 << BITS, np.int32)
     place[common] = np.arange(1, len(common) + 1)
     rows = [np.append(0, place[r][place[r] > 0]) for r in rows]  # coordinate 0 is the bias
     penalty = np.append(0.0, np.full(len(common), l1))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2^64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-CHUNK_BYTES = 4 << 20  # texts hashed together; bounds the memory of the running sums
+CHUNK_BYTES = 1 << 20  # texts hashed together; bounds the memory of the running sums
 
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
