@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clinigrid.llm import decontamination, language, lines, mixing, sharding, simhash, toxicity, vectors
 from clinigrid.llm import personal_data as personal
+from clinigrid.llm.words import read_texts
 from clinigrid.session import checkpointed
 from clinigrid.sources.tables import read_table
 
@@ -22,20 +23,20 @@ def _fold(parts: int):
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate class of every document."""
-    found = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+    found = simhash.near_duplicates(read_texts(spark, base_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, with the share of the item that is covered."""
-    return decontamination.benchmark_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return decontamination.benchmark_leaks(read_texts(spark, base_dir), read_table(spark, base_dir, "benchmark"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forty shards of nearly equal bytes; copies of a text lie together."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, base_dir, "documents").select(
+    docs = read_texts(spark, base_dir).select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64("text").alias("copy"))
     placed = sharding.into_shards(checkpointed(docs), F.col("copy"), F.col("doc_id"), F.col("size"), shards=40)
@@ -45,7 +46,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out of training."""
-    docs, held_out = read_table(spark, base_dir, "documents"), _fold(3) == 1
+    docs, held_out = read_texts(spark, base_dir), _fold(3) == 1
     model = toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
@@ -53,7 +54,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of sources weighted 5, 2, 1 in turn takes."""
-    sized = checkpointed(read_table(spark, base_dir, "documents").select(
+    sized = checkpointed(read_texts(spark, base_dir).select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     taken = mixing.with_copies(sized, mixing.mixing_plan(sized, F.col("size")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
@@ -61,7 +62,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document; a quarter of the ids is held out of training."""
-    docs, held_out = read_table(spark, base_dir, "documents"), _fold(4) == 2
+    docs, held_out = read_texts(spark, base_dir), _fold(4) == 2
     model = language.train_language_model(docs.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language.language(model, F.col("text")).alias("_found")).select(
         "doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score")
@@ -75,7 +76,7 @@ def vector_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
     found = personal.find_personal_data(docs, personal.train_trees(docs))
     ranks = F.transform("strict", lambda s: s["rank"])
     counts = [F.size(F.array_remove(ranks, rank)) for rank in range(len(personal.KINDS))]
@@ -86,5 +87,5 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
     return lines.drop_recurring_lines(docs)

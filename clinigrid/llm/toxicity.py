@@ -10,6 +10,7 @@ thousand numbers at most, sent to the tasks that score every text where it is re
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,16 @@ class ToxicityModel:
     indices: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The weights of all features."""
+        found = np.zeros(1 << BITS, np.float32)
+        found[self.indices] = self.weights
+        return found
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Chance of the toxic class for every text; a null or empty text gets the bias alone."""
-        known = np.zeros(1 << BITS, np.float32)
-        known[self.indices] = self.weights
-        out = []
+        known, out = self.table, []
         for part in chunks(texts):
             words, bounds = hashed_words(part)
             owner = np.repeat(np.arange(len(part)), np.diff(bounds))

@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from clinigrid.sources.tables import read_table
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2^64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -31,6 +33,18 @@ def ship_by_value(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def read_texts(spark: SparkSession, base_dir: str, name: str = "documents", rows: int = 1_000) -> DataFrame:
+    """Read a table whose texts go to Python workers.
+
+    Spark fills an Arrow batch by rows, not bytes, so the session's batch size is lowered to
+    ``rows`` unless it is lower: texts may be long, and a task holds a whole batch.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+    return read_table(spark, base_dir, name)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, led by as many underscores as it takes to differ from the columns of ``df``."""
     taken = {c.lower() for c in df.columns}

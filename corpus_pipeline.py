@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid.llm import decontamination, mixing, sharding, simhash, toxicity
+from clinigrid.llm.words import read_texts
 from clinigrid.session import checkpointed, run_folder
 from clinigrid.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that a model of the ``labels`` table finds toxic."""
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels")))
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, read_texts(spark, base_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; the result has ``shard`` and ``slot`` as well."""
-    docs, folder = read_table(spark, base_dir, "documents"), run_folder(spark, "corpus")
+    docs, folder = read_texts(spark, base_dir), run_folder(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, base_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")
