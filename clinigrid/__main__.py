@@ -1,18 +1,21 @@
 """Command line: run the jobs on a cluster (``spark-submit -m clinigrid ...``) or locally.
 
-    python -m clinigrid conform     --tables DIR --out DIR
+    python -m clinigrid conform     --tables DIR --out DIR [--format csv]
+    python -m clinigrid conform     --exports DIR --out DIR [--format csv]
     python -m clinigrid extract     --tables DIR --out DIR
     python -m clinigrid consolidate --tables DIR --out DIR
     python -m clinigrid consolidate --workbooks DIR --out DIR
 
 ``--tables`` is a folder of ``<table>.parquet`` (the raw sheets and ``sheet_rows``);
-``--workbooks`` a folder of ``.xlsx`` files. Every output is overwritten.
+``--exports`` the output folder of ``extract``; ``--workbooks`` a folder of ``.xlsx`` files.
+Every output is overwritten. ``conform`` also writes the rows that it drops, to ``rejects``.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--tables", help="folder of <table>.parquet files")
         p.add_argument("--out", required=True, help="output folder (overwritten)")
+        if name == "conform":
+            p.add_argument("--exports", help="folder of raw CSV exports instead of tables")
+            p.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the datasets")
         if name == "consolidate":
             p.add_argument("--workbooks", help="folder of .xlsx workbooks instead of sheet_rows")
     args = parser.parse_args(argv)
@@ -38,14 +44,17 @@ def main(argv: list[str] | None = None) -> int:
     from clinigrid.operators.history import WorkbookHistory
     from clinigrid.plans import jobs
     from clinigrid.plans.queries import RAW_TABLES
+    from clinigrid.sources.csv import read_raw_csv_if_exists
     from clinigrid.sources.sinks import write_table
     from clinigrid.sources.tables import read_table, read_table_if_exists
     from clinigrid.sources.workbook import scan_workbooks, split_scan
 
     spark = _session()
     if args.command == "conform":
-        raws = {d: read_table_if_exists(spark, args.tables, t) for d, t in RAW_TABLES.items()}
-        jobs.conform_all_datasets(spark, raws, args.out).show(truncate=False)
+        raws = {d: partial(read_raw_csv_if_exists, spark, f"{args.exports.rstrip('/')}/{d}") if args.exports
+                else partial(read_table_if_exists, spark, args.tables, t) for d, t in RAW_TABLES.items()}
+        jobs.conform_all_datasets(spark, raws, args.out, fmt=args.format).show(truncate=False)
+        jobs.write_rejects(raws, f"{args.out.rstrip('/')}/rejects", args.format)
     elif args.command == "extract":
         jobs.extract_worksheets(spark, read_table(spark, args.tables, "sheet_rows"), args.out).show(truncate=False)
     else:

@@ -14,7 +14,7 @@ from clinigrid.functions.text import (
     is_valid_asset_code,
     plain_header,
 )
-from clinigrid.functions.dates import DATE_RULES, date_rule, standardize_dates
+from clinigrid.functions.dates import DATE_RULES, date_rule, with_standard_date
 from clinigrid.functions.serials import split_serials
 from clinigrid.functions.codes import (
     CATEGORY_LABELS,
@@ -36,7 +36,7 @@ __all__ = [
     "plain_header",
     "DATE_RULES",
     "date_rule",
-    "standardize_dates",
+    "with_standard_date",
     "split_serials",
     "CATEGORY_LABELS",
     "map_category",

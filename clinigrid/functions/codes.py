@@ -23,18 +23,17 @@ def map_category(c: Column | str, labels: dict[str, str] | None = None,
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
-_DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_WHOLE_RE = r"^[+-]?(\d+(\.0*)?|\.0+)$"
 
 
 def coerce_year(c: Column | str) -> Column:
     """Whole number a text denotes (``'2016'``, ``'2016.0'``, ``' 2016'``), else null.
 
-    Non-numeric text and fractional values give null; there is no range check.
+    Non-numeric text and fractional values give null, and so does what a bigint cannot hold.
     """
     text = strip(_col(c))
-    as_double = F.when(text.rlike(_DECIMAL_RE), text.cast("double"))
-    whole = (as_double == F.floor(as_double)) & as_double.between(-9.0e18, 9.0e18)
-    return F.when(whole, F.floor(as_double).cast("bigint"))
+    digits = F.regexp_extract(text, r"^[+-]?\d*", 0)  # never through a double, which rounds
+    return F.when(text.rlike(_WHOLE_RE), F.when(digits.rlike(r"\d"), digits.try_cast("bigint")).otherwise(0))
 
 
 def work_order_report(problem: Column | str, work_done: Column | str) -> Column:

@@ -144,13 +144,8 @@ def _rule(b: dict[str, Column], pivot: int) -> tuple[Column, Column]:
     return rule, with_time
 
 
-def standardize_dates(raw: Column | str, century_pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
-    """Parse mixed-layout date text into a ``timestamp_ntz``; null when nothing fits."""
-    return _value(_stage_b(_stage_a(_col(raw))), century_pivot)
-
-
 def date_rule(raw: Column | str, century_pivot: int = DEFAULT_CENTURY_PIVOT) -> tuple[Column, Column]:
-    """Which step of :func:`standardize_dates` decides the value, and whether a time was detached.
+    """Which step of :func:`with_standard_date` decides the value, and whether a time was detached.
 
     Returns ``(rule, with_time)``. ``rule`` is a layout name from :data:`DATE_RULES`,
     ``fallback_dmy``, ``fallback_mdy``, ``null_input`` or ``unparsed``.
@@ -169,7 +164,9 @@ def _staged(df: DataFrame, raw: Column | str, prefix: str) -> tuple[DataFrame, d
 def with_standard_date(df: DataFrame, raw: Column | str, out: str = "FECHA",
                        century_pivot: int = DEFAULT_CENTURY_PIVOT, prefix: str = "_d_",
                        dated_only: bool = False) -> DataFrame:
-    """Add column ``out`` = :func:`standardize_dates` of ``raw``, evaluated in stages.
+    """Add column ``out``: mixed-layout date text ``raw`` as a ``timestamp_ntz``, null when nothing fits.
+
+    The parse is evaluated in stages; as one expression it would exceed what the JVM compiles.
 
     With ``dated_only`` rows whose date is null are dropped. The drop is written as an
     explode of a zero- or one-element array, because a plain filter on the parsed

@@ -118,7 +118,11 @@ def _log_sheets(log: DataFrame) -> DataFrame:
 
 
 def unusable_sheets(index: DataFrame, resolved: DataFrame, log: DataFrame) -> DataFrame:
-    """Valid listed devices whose resolved sheet gives no maintenance rows."""
+    """Valid listed devices whose resolved sheet gives no maintenance rows.
+
+    ``log`` is the maintenance log, or the detected headers: a sheet has log rows exactly
+    when it has a header, and there is only one header row per sheet to read.
+    """
     matched = _resolved_for(index, resolved)
     return (
         matched.join(_log_sheets(log), ["workbook", "sheet_idx"], "left_anti")
@@ -143,6 +147,7 @@ def attach_asset(index: DataFrame, resolved: DataFrame, log: DataFrame) -> DataF
 def asset_status(index: DataFrame, resolved: DataFrame, log: DataFrame) -> DataFrame:
     """Exactly one outcome per listed device (non-null NIC) of each valid workbook.
 
+    ``log`` is as in :func:`unusable_sheets`. Outcomes:
     ``invalid_nic`` (not an error), ``missing_sheet``, ``unusable_sheet`` or ``processed``.
     Columns: workbook, index_row, nic_raw, status, reason.
     """

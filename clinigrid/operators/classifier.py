@@ -1,17 +1,16 @@
 """Maintenance type from report text: a distributed text classifier on Spark ML.
 
-Rows whose MC / MP marks say corrective or preventive are the labelled examples. Words
-and word pairs are hashed into fixed-size count vectors and a multinomial naive Bayes
-model is fitted with Spark ML (one distributed aggregation, no vocabulary on the
-driver); it then scores every row. Activity texts are short phrases chosen per type,
-which is the setting naive Bayes models well: on held-out sheets it beat a logistic
-regression on the same features.
+Rows whose MC / MP marks say corrective or preventive are the labelled examples. Words are
+hashed into fixed-size count vectors, so no vocabulary reaches the driver. With few examples
+a regularised logistic regression on words does better, with many a naive Bayes model that
+also sees word pairs; the one that predicts held-back training sheets better is fitted on
+all training rows and scores every row.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -28,13 +27,32 @@ def maintenance_label(tipo: Column) -> Column:
     return F.when(tipo.isin(CORRECTIVE, PREVENTIVE), tipo)
 
 
-def _pipeline() -> Pipeline:
+def _candidates() -> list[Pipeline]:
     tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
     merged = SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__")
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="_tf", labelCol="_y", smoothing=1.0, modelType="multinomial")
-    return Pipeline(stages=[tokens, bigrams, merged, tf, nb])
+
+    def counts(terms: str) -> HashingTF:
+        return HashingTF(inputCol=terms, outputCol="_tf", numFeatures=NUM_FEATURES)
+
+    return [
+        Pipeline(stages=[tokens, bigrams, merged, counts("_terms"), NaiveBayes(featuresCol="_tf", labelCol="_y", smoothing=0.3)]),
+        Pipeline(stages=[tokens, counts("_tokens"), LogisticRegression(featuresCol="_tf", labelCol="_y", regParam=0.1, maxIter=30)]),
+    ]
+
+
+def _best_model(train: DataFrame) -> PipelineModel:
+    """The candidate with the best two-fold accuracy over whole sheets, fitted on all of ``train``."""
+    fold = F.pmod(F.xxhash64("workbook", "sheet_idx"), F.lit(2))
+    halves = [train.filter(fold == k) for k in (0, 1)]
+    candidates = _candidates()
+    if any(half.select("_y").distinct().count() < 2 for half in halves):
+        return candidates[1].fit(train)
+
+    def right(candidate: Pipeline) -> int:
+        return sum(candidate.fit(halves[1 - k]).transform(halves[k]).filter("prediction = _y").count() for k in (0, 1))
+
+    return max(candidates, key=right).fit(train)
 
 
 def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFrame:
@@ -58,7 +76,7 @@ def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFra
         prior = classes.pop() if classes else 0.5
         scored = rows.withColumn("score", F.lit(float(prior)))
     else:
-        model = _pipeline().fit(train)
+        model = _best_model(train)
         scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
         "workbook", "sheet_idx", "row_idx", "label",

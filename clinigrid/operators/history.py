@@ -128,36 +128,21 @@ class WorkbookHistory:
         self.sheet_rows = sheet_rows
         self.exclude_workbooks = exclude_workbooks
         self.header_rows = header_rows
-        self._persisted: list[DataFrame] = []
-
-    def persist(self) -> "WorkbookHistory":
-        """Keep the per-sheet facts and the maintenance log in executor memory (spilling to
-        disk) while several outputs are written, so they are computed once. The grid itself
-        is not cached: rereading its pruned columns costs less than holding a copy of it.
-        Lost blocks are recomputed from lineage."""
-        if not self._persisted:
-            self.__dict__["facts"] = sheets.sheet_facts(self.grid, *self.header_rows).persist()
-            self.__dict__["maintenance_log"] = sheets.maintenance_log(self.grid, self.layouts).persist()
-            self._persisted += [self.facts, self.maintenance_log]
-        return self
+        self._checkpointed = False
 
     def checkpoint(self) -> "WorkbookHistory":
-        """Like :meth:`persist`, but writes the facts and the maintenance log to the shared
-        checkpoint folder: later reads neither recompute them nor depend on the executors
-        that computed them. Suited to results handed to callers."""
-        if not self._persisted and "_checkpointed" not in self.__dict__:
-            for name in ("facts", "resolved", "margin_free", "headers", "layouts", "maintenance_log"):
+        """Compute the per-sheet facts once and keep them in the shared checkpoint folder.
+
+        They are one small row per sheet, and every step but the log starts from them. The
+        grid and the maintenance log are not copied: rereading the pruned columns costs less.
+        """
+        if not self._checkpointed:
+            for name in ("resolved", "margin_free", "headers", "layouts", "maintenance_log"):
                 self.__dict__.pop(name, None)
-            self.__dict__["facts"] = checkpointed(sheets.sheet_facts(self.grid, *self.header_rows))
-            self.__dict__["maintenance_log"] = checkpointed(sheets.maintenance_log(self.grid, self.layouts))
-            self.__dict__["_checkpointed"] = True
+            self.__dict__["facts"] = checkpointed(self.facts)
+            self._checkpointed = True
         return self
 
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted = []
-
     @cached_property
     def grid(self) -> DataFrame:
         """The cell grid as written; each step nulls not-available tokens where it reads cells."""
@@ -218,7 +203,7 @@ class WorkbookHistory:
 
     @cached_property
     def status(self) -> DataFrame:
-        return assets.asset_status(self.index, self.resolved, self.maintenance_log)
+        return assets.asset_status(self.index, self.resolved, self.headers)
 
     @cached_property
     def error_lines(self) -> DataFrame:
@@ -232,14 +217,14 @@ class WorkbookHistory:
 def maintenance_intervals(dated: DataFrame, tipo: str = sheets.PREVENTIVE) -> DataFrame:
     """Days between consecutive maintenance visits of one type, per device (``NIC``).
 
-    One row per visit: NIC, FECHA, previous_visit (null for the first) and gap_days.
-    Visits are ordered by date, then workbook, index row and row. The previous visit
-    comes from an equi-join on (NIC, position) with the position shifted by one, not a
+    One row per device and day with a visit: NIC, FECHA (the day's earliest time),
+    previous_visit (null for the first) and gap_days. The previous visit comes from an equi-join on (NIC, position) with the position shifted by one, not a
     window over the device, so a device with a very long history is never sorted in
     one task.
     """
-    visits = dated.filter(F.col("TIPO") == tipo).select("NIC", "FECHA", "workbook", "index_row", "row_idx")
-    ranked = rank_within_groups(visits, ["NIC"], ["FECHA", "workbook", "index_row", "row_idx"], "seq")
+    visits = dated.filter(F.col("TIPO") == tipo).groupBy("NIC", F.col("FECHA").cast("date").alias("_day")).agg(
+        F.min("FECHA").alias("FECHA"))
+    ranked = rank_within_groups(visits, ["NIC"], ["FECHA"], "seq")
     previous = ranked.select("NIC", (F.col("seq") + 1).alias("seq"), F.col("FECHA").alias("previous_visit"))
     return ranked.join(previous, ["NIC", "seq"], "left").select(
         "NIC", "FECHA", "previous_visit",

@@ -8,7 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def _workbooks(spark: SparkSession, base_dir: str) -> WorkbookHistory:
 
 
 def _workbooks_shared(spark: SparkSession, base_dir: str) -> WorkbookHistory:
-    """Consolidation whose grid and log are checkpointed, for results built from many branches."""
+    """Consolidation whose per-sheet facts are checkpointed, for results built from many branches."""
     return _workbooks(spark, base_dir).checkpoint()
 
 
@@ -196,14 +196,16 @@ def equipment_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_all_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run all nine conform jobs; rows read and written per dataset."""
-    raws = {name: read_table_if_exists(spark, base_dir, table) for name, table in RAW_TABLES.items()}
+    raws = {name: partial(read_table_if_exists, spark, base_dir, table) for name, table in RAW_TABLES.items()}
     return jobs.conform_all_datasets(spark, raws, run_folder(spark, "conform"))
 
 
 def conform_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw event rows that the conform jobs drop, with the reason."""
+    """Raw event rows that the conform jobs drop, with the reason (written, then returned)."""
     raws = {name: _raw(spark, base_dir, RAW_TABLES[name]) for name in ds.EVENT_DATASETS}
-    return reports.conform_rejects(raws)
+    out = run_folder(spark, "rejects")
+    write_table(reports.conform_rejects(raws), out)
+    return spark.read.parquet(out)
 
 
 def open_work_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,7 +281,8 @@ def extract_worksheets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in and out of the raw export and of the conform jobs, per dataset."""
-    extract = jobs.extract_worksheets(spark, read_table(spark, base_dir, "sheet_rows"), run_folder(spark, "extract"))
+    extract = jobs.extract_worksheets(
+        spark, read_table_if_exists(spark, base_dir, "sheet_rows"), run_folder(spark, "extract"))
     conform = conform_all_datasets(spark, base_dir)
     return (
         extract.select(F.lit("extract").alias("stage"), "dataset", "rows_in", "rows_out")
@@ -347,7 +350,7 @@ def missing_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unusable_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _workbooks_shared(spark, base_dir)
-    return assets.unusable_sheets(run.index, run.resolved, run.maintenance_log)
+    return assets.unusable_sheets(run.index, run.resolved, run.headers)
 
 
 def attach_asset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,7 +362,7 @@ def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hist.order_by_type(_workbooks_shared(spark, base_dir).dated)
+    return hist.order_by_type(_workbooks(spark, base_dir).dated)
 
 
 def asset_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +370,10 @@ def asset_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _workbooks_shared(spark, base_dir).error_lines.orderBy("workbook", "index_row")
+    """Error lines of every workbook, written as one text report each, then returned in order."""
+    lines = _workbooks_shared(spark, base_dir).error_lines
+    jobs.write_error_report(lines, run_folder(spark, "errors"))
+    return lines.orderBy("workbook", "index_row")
 
 
 def error_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,7 +451,7 @@ def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFram
 def device_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asset codes and serials grouped into physical-device identities."""
     registers = [_raw(spark, base_dir, t) for t in ("history_sheet", "plan_sheet", "high_index_plan_sheet")]
-    return reports.device_identity_components(_workbooks_shared(spark, base_dir).index, registers)
+    return reports.device_identity_components(_workbooks(spark, base_dir).index, registers)
 
 
 def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,4 +464,4 @@ def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame
 
 def maintenance_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between consecutive preventive visits of each device in the consolidated history."""
-    return hist.maintenance_intervals(_workbooks_shared(spark, base_dir).dated)
+    return hist.maintenance_intervals(_workbooks(spark, base_dir).dated)

@@ -646,8 +646,8 @@ REFERENCE_SQL["dataset_counts"] = DATASET_COUNTS_SQL
 
 # Days between consecutive preventive visits per device.
 REFERENCE_SQL["maintenance_intervals"] = _wb("""
-WITH v AS (SELECT NIC, FECHA, lag(FECHA) OVER (PARTITION BY NIC ORDER BY FECHA, workbook, index_row, row_idx)
-                  AS previous_visit
-           FROM hist WHERE TIPO = 'MANTENIMIENTO_PREVENTIVO')
+WITH days AS (SELECT NIC, min(FECHA) AS FECHA FROM hist WHERE TIPO = 'MANTENIMIENTO_PREVENTIVO'
+              GROUP BY NIC, CAST(FECHA AS DATE)),
+     v AS (SELECT NIC, FECHA, lag(FECHA) OVER (PARTITION BY NIC ORDER BY FECHA) AS previous_visit FROM days)
 SELECT NIC, FECHA, previous_visit, CAST(date_diff('day', CAST(previous_visit AS DATE), CAST(FECHA AS DATE)) AS INTEGER)
        AS gap_days FROM v""")

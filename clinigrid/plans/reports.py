@@ -12,7 +12,6 @@ from clinigrid.functions.dates import with_date_rule, with_standard_date
 from clinigrid.functions.text import normalize_text, strip
 from clinigrid.operators.conform import has, keep_rows, q
 from clinigrid.plans.datasets import EVENT_COLUMNS, EVENT_SPECS
-from clinigrid.session import checkpointed
 
 TIMELINE_COLUMNS = ["source", *EVENT_COLUMNS]
 
@@ -95,7 +94,7 @@ def unit_loan_flows(loans: DataFrame) -> DataFrame:
     text = normalize_text("REPORTE")
     at = F.locate(" A ", text)
     from_unit = F.when(at > 0, strip(F.substring(text, F.lit(1), at - 1))).otherwise(text)
-    to_unit = F.when(at > 0, strip(F.substring(text, at + 3, F.lit(1 << 30))))
+    to_unit = F.when(at > 0, strip(F.substring(text, at + 3, F.length(text))))
     return (
         loans.select(from_unit.alias("from_unit"), to_unit.alias("to_unit"), "SERIE")
         .groupBy("from_unit", "to_unit")
@@ -180,26 +179,16 @@ def date_format_profile(raw_sheets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_distinct_serials(timeline: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_serials(timeline: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct serials per (source, year) for monitoring.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``) gives the estimate in one pass
-    with fixed memory per group. Groups whose estimate is under ``exact_below`` are then
-    counted exactly, which is cheap because they are small, so small counts are exact.
+    A theta sketch of ``2 ** log_entries`` entries counts exactly as long as it holds all
+    values and errs by about one percent beyond that, in one pass with fixed memory per group.
     """
-    # the narrow projection is read twice, so it is checkpointed once to the shared folder
-    known = checkpointed(_known(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE"))
-    est = known.groupBy("source", "year").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("SERIE", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("source", "year")
-    # Bounded: one row per (source, year), and parsed years lie in 1677..2262, so at most
-    # 586 rows per source. Broadcasting it keeps the big side from shuffling for the filter.
-    exact = (
-        known.join(F.broadcast(small), ["source", "year"], "left_semi")
-        .groupBy("source", "year").agg(F.count_distinct("SERIE").alias("_exact"))
-    )
-    return est.join(exact, ["source", "year"], "left").select(
-        "source", "year", "n_rows", F.coalesce("_exact", "_est").cast("double").alias("serials_est"))
+    known = _known(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE")
+    return known.groupBy("source", "year").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("SERIE", log_entries)).cast("double").alias("serials_est"))
 
 
 def identity_edges(index: DataFrame, registers: list[DataFrame]) -> DataFrame:

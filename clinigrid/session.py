@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoint files go once nothing refers to them; a cluster session sets this at its start.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

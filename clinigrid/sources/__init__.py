@@ -12,7 +12,6 @@ from clinigrid.sources.csv import read_raw_csv, read_raw_csv_if_exists, write_cs
 from clinigrid.sources.grid import (
     TRACKING_WORKBOOK,
     SHEET_CATALOG,
-    clean_grid,
     grid_to_table,
     sheet_catalog,
 )
@@ -30,7 +29,6 @@ __all__ = [
     "write_csv",
     "TRACKING_WORKBOOK",
     "SHEET_CATALOG",
-    "clean_grid",
     "grid_to_table",
     "sheet_catalog",
     "write_table",

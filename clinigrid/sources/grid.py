@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.functions.text import null_na_token_cells
-
 # The shared tracking spreadsheet; it is a source of flat sheets, not a history workbook.
 TRACKING_WORKBOOK = "EEMM seguimiento.gsheet"
 
@@ -31,11 +29,6 @@ SHEET_CATALOG = {
 GRID_KEY = ["workbook", "sheet_idx"]
 
 
-def clean_grid(sheet_rows: DataFrame) -> DataFrame:
-    """``sheet_rows`` with not-available tokens in ``cells`` turned into nulls."""
-    return sheet_rows.withColumn("cells", null_na_token_cells("cells"))
-
-
 def _dataset_of(sheet_col, catalog: dict[str, str]):
     expr = None
     for name, dataset in catalog.items():

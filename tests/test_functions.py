@@ -14,7 +14,6 @@ from clinigrid.functions import (
     null_na_tokens,
     plain_header,
     split_serials,
-    standardize_dates,
     standardize_keys,
     work_order_report,
 )
@@ -26,42 +25,44 @@ def one(spark, expr, value, dtype="string"):
     return df.select(expr(F.col("v")).alias("out")).first()["out"]
 
 
+def date_of(spark, raw):
+    return with_standard_date(spark.createDataFrame([(raw,)], "v string"), F.col("v"), "out").first()["out"]
+
+
 D = dt.datetime
 
 
 @pytest.mark.parametrize("raw", ["2019-06-05", "05/06/2019", "5-6-2019", "2019/06/05", "20190605", "05062019",
                                  "05.06.2019", "05-06-19", " 5/6/2019 ", "05 06 2019"])
 def test_dates_day_first(spark, raw):
-    assert one(spark, standardize_dates, raw) == D(2019, 6, 5)
+    assert date_of(spark, raw) == D(2019, 6, 5)
 
 
 @pytest.mark.parametrize("raw", ["06/25/2019", "06-25-2019"])
 def test_dates_month_first_when_day_first_is_impossible(spark, raw):
-    assert one(spark, standardize_dates, raw) == D(2019, 6, 25)
+    assert date_of(spark, raw) == D(2019, 6, 25)
 
 
 def test_dates_two_digit_year_pivot(spark):
-    assert one(spark, standardize_dates, "15-06-85") == D(1985, 6, 15)
-    assert one(spark, standardize_dates, "15-06-76") == D(2076, 6, 15)
-    assert one(spark, standardize_dates, "15-06-77") == D(1977, 6, 15)
+    assert date_of(spark, "15-06-85") == D(1985, 6, 15)
+    assert date_of(spark, "15-06-76") == D(2076, 6, 15)
+    assert date_of(spark, "15-06-77") == D(1977, 6, 15)
 
 
 @pytest.mark.parametrize("raw", ["2019-06-05 10:30:00", "05/06/2019 10:30"])
 def test_dates_keep_time(spark, raw):
-    assert one(spark, standardize_dates, raw) == D(2019, 6, 5, 10, 30)
+    assert date_of(spark, raw) == D(2019, 6, 5, 10, 30)
 
 
 @pytest.mark.parametrize("raw", [None, "", "   ", "pendiente", "31/02/2019", "1506-2019", "0512-2025", "s/f",
                                  "01020304", "5/6/19999"])
 def test_dates_unparseable(spark, raw):
-    assert one(spark, standardize_dates, raw) is None
+    assert date_of(spark, raw) is None
 
 
-def test_staged_dates_equal_single_expression(spark):
+def test_undated_rows_can_be_dropped(spark):
     values = ["2019-06-05", "05/06/2019 10:30", "06/25/2019", "15-06-85", "31/02/2019", None, "x", "20190605"]
     df = spark.createDataFrame([(v,) for v in values], "raw string")
-    staged = with_standard_date(df, F.col("raw"), "a").withColumn("b", standardize_dates("raw"))
-    assert all(r["a"] == r["b"] for r in staged.collect())
     dated = with_standard_date(df, F.col("raw"), "a", dated_only=True)
     assert dated.count() == 5
 
@@ -139,3 +140,10 @@ def test_plain_header():
     assert plain_header("SITUACIÓN (LPF)") == "SITUACION_LPF"
     assert plain_header("AÑO DE ADQUISICIÓN") == "ANIO_DE_ADQUISICION"
     assert plain_header(" N°") == "N"
+
+
+@pytest.mark.parametrize("raw, year", [
+    ("9007199254740993", 9007199254740993), ("2016.00000000000000001", None), ("2016.000", 2016), ("9223372036854775807", 2**63 - 1),
+    ("9223372036854775808", None), ("-5.", -5), (".0", 0), (".", None), ("+16", 16), ("1e3", None)])
+def test_years_keep_every_digit(spark, raw, year):
+    assert one(spark, coerce_year, raw) == year

@@ -65,6 +65,7 @@ def test_consolidation_outputs(spark, data_dir, scratch):
     paths = jobs.consolidate_workbooks(run, scratch)
     history = jobs.read_history(spark, paths["history"])
     assert history.count() == run.dated.count()
+    assert spark.read.parquet(paths["index_status"]).count() == run.requirements.count() > 0
     status = spark.read.parquet(paths["asset_status"])
     assert status.count() == run.index.count()
     lines = spark.read.text(paths["error_report"])
@@ -106,3 +107,45 @@ def test_writes_refuse_to_replace_foreign_folders(spark, scratch):
     write_table(df, out)
     write_table(df, out)
     assert spark.read.parquet(out).count() == 1
+
+
+FLAT = {"loan_sheet": ("N string, N_AP string, FECHA string, UNIDAD_QUE_ENTREGA string, SN_EQUIPO_EN_PRESTAMO string",
+                       [("1.-", "AP-001-21", "15-06-2021", "UCI A UTI", "S1 / S2"), ("2.-", "AP-001-21", "pendiente", "UCI A UTI", "S3")]),
+        "handover_sheet": ("N string, FECHA string, SERIE string, EQUIPO string, SERVICIO string, OBSERVACION string",
+                           [("AE-001-21", "2021-06-15", "S1", "Monitor", "UCI", "ok"), ("AE-002-21", "2021-06-15", None, "Bomba", "UCI", None)])}
+
+
+def test_an_unreadable_table_fails_alone(spark, scratch):
+    from clinigrid.plans import queries
+
+    base = os.path.join(scratch, "tables")
+    for name, (schema, rows) in FLAT.items():
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, f"{name}.parquet"))
+    with open(os.path.join(base, "dispatch_sheet.parquet"), "wb") as fh:  # deliberately corrupt
+        fh.write(b"this is not a table")
+    counts = {r["dataset"]: (r["rows_read"], r["rows_written"]) for r in queries.conform_all_datasets(spark, base).collect()}
+    assert len(counts) == 9 and counts["cs"] == (0, 0) and counts["ap"] == (2, 2) and counts["ae"] == (2, 1)
+    both = {(r["stage"], r["dataset"]): (r["rows_in"], r["rows_out"]) for r in queries.dataset_counts(spark, base).collect()}
+    assert len(both) == 18 and both["extract", "ap"] == (0, 0) and both["conform", "ap"] == (2, 2)
+
+
+def test_a_sheet_without_first_row_is_exported(spark, scratch):
+    from clinigrid.sources.grid import TRACKING_WORKBOOK
+
+    rows = spark.createDataFrame([(TRACKING_WORKBOOK, "AP", 0, 2, ["a", None]), (TRACKING_WORKBOOK, "AP", 0, 4, ["b", "c"])],
+                                 "workbook string, sheet string, sheet_idx long, row_idx long, cells array<string>")
+    counts = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in jobs.extract_worksheets(spark, rows, scratch).collect()}
+    assert counts["ap"] == (2, 2) and counts["ae"] == (0, 0)
+    assert sorted(map(tuple, read_raw_csv(spark, os.path.join(scratch, "ap")).collect())) == [("a", None), ("b", "c")]
+
+
+def test_command_line_extracts_then_conforms(spark, data_dir, scratch):
+    from clinigrid.__main__ import main
+
+    exports, out = os.path.join(scratch, "exports"), os.path.join(scratch, "out")
+    assert main(["extract", "--tables", os.path.join(data_dir, "sf0.001"), "--out", exports]) == 0
+    assert main(["conform", "--exports", exports, "--out", out, "--format", "csv"]) == 0
+    loans = read_raw_csv(spark, os.path.join(out, "ap"))
+    assert loans.count() == loan_events(read_raw_sheet(read_raw_csv(spark, os.path.join(exports, "ap")))).count() > 0
+    assert {r[0] for r in read_raw_csv(spark, os.path.join(out, "rejects")).select("reason").distinct().collect()} == {
+        "null_serial", "bad_date"}

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clinigrid.functions import normalize_text, standardize_dates, standardize_keys
+from clinigrid.functions import normalize_text, standardize_keys, with_standard_date
 from clinigrid.operators.history import WorkbookHistory
 from clinigrid.plans.datasets import DATASET_JOBS
 from clinigrid.sources import read_raw_sheet, read_table
@@ -31,7 +31,7 @@ def test_rendered_dates_parse_back(spark, dates):
     layouts = ["%d-%m-%Y", "%Y-%m-%d", "%d/%m/%Y", "%Y/%m/%d", "%Y%m%d", "%d.%m.%Y"]
     rows = [(d.strftime(f), d) for d in dates for f in layouts]
     df = spark.createDataFrame(rows, "raw string, d date")
-    got = df.select("d", standardize_dates("raw").cast("date").alias("p")).collect()
+    got = with_standard_date(df, F.col("raw"), "p").select("d", F.col("p").cast("date").alias("p")).collect()
     assert all(r["d"] == r["p"] for r in got)
 
 

@@ -1,5 +1,6 @@
 """A minimal ``.xlsx`` writer for tests: inline strings, optional numeric date cells."""
 
+import datetime as dt
 import io
 import zipfile
 
@@ -64,6 +65,8 @@ def xlsx_bytes(sheets):
                     ref = f"{_col(c)}{r}"
                     if isinstance(v, float):
                         cells.append(f'<c r="{ref}" s="1"><v>{v}</v></c>')
+                    elif isinstance(v, dt.date):
+                        cells.append(f'<c r="{ref}" t="d"><v>{v.isoformat()}</v></c>')
                     elif isinstance(v, int):
                         cells.append(f'<c r="{ref}"><v>{v}</v></c>')
                     else:
