@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,17 +57,18 @@ def mixing_plan(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
                    key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [n for _, n in found]
     targets = share_out(sizes, [weights[k % len(weights)] for k in range(len(found))], share * sum(sizes), most)
-    plan = docs.sparkSession.createDataFrame(
-        [(s, n, t, min(most, t / n) if n else 0.0) for (s, n), t in zip(found, targets)],
-        "source string, source_size long, target double, rate double")
+    rates = [min(most, t / n) if n else 0.0 for n, t in zip(sizes, targets)]
+    # From an Arrow table Spark knows the size, so it joins without shuffling the documents.
+    table = pa.table({"source": pa.array([s for s, _ in found], pa.string()), "source_size": pa.array(sizes, pa.int64()),
+                      "target": pa.array(targets, pa.float64()), "rate": pa.array(rates, pa.float64())})
+    plan = docs.sparkSession.createDataFrame(table)
     off = [F.abs(F.sum(F.col("_size") * _copies(F.col("rate"), F.col("_id"), k)) - F.first("target")) for k in range(seeds)]
     tried = sized.join(plan.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).groupBy(
         "source").agg(F.array(*off).alias("off")).select("source", (
             F.array_position("off", F.array_min("off")) - 1).cast("int").alias("seed")).collect()
     seed = {r["source"]: r["seed"] for r in tried}
     return docs.sparkSession.createDataFrame(
-        [(*r, seed.get(r["source"], 0)) for r in plan.collect()],
-        "source string, source_size long, target double, rate double, seed int")
+        table.append_column("seed", pa.array([seed.get(s, 0) for s, _ in found], pa.int32())))
 
 
 def _taken(docs: DataFrame, plan: DataFrame, source_col: str, id_col: str) -> tuple[DataFrame, dict[str, str]]:

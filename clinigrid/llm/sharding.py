@@ -78,8 +78,8 @@ def find_splitters(sized: DataFrame, total: int, pieces: int, group_limit: int)
                 over.append((r, one_group, math.ceil(r["size"] * pieces / total)))
         if not over:
             return splitters, ranges
-        rates = sized.sparkSession.createDataFrame(
-            [(r["range"], DRAWS_PER_RANGE * parts / r["size"]) for r, _, parts in over], "range long, rate double")
+        rates = sized.sparkSession.createDataFrame(pa.table({
+            "range": [r["range"] for r, _, _ in over], "rate": [DRAWS_PER_RANGE * parts / r["size"] for r, _, parts in over]}))
         keys, weights = _draw(placed.join(rates, "range"), F.col("size") * F.col("rate"), seed)
         new = []
         for r, one_group, parts in over:
