@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid.operators.sheets import CORRECTIVE, PREVENTIVE
@@ -41,18 +41,33 @@ def _candidates() -> list[Pipeline]:
     ]
 
 
+def without_summary(model):
+    """Drop a fitted model's training summary. It refers to the session, which cannot be sent
+    to executors once the session has observed metrics of a query."""
+    java = model._java_obj
+    if hasattr(model, "hasSummary") and model.hasSummary:
+        java.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
+def _fit(candidate: Pipeline, rows: DataFrame) -> PipelineModel:
+    model = candidate.fit(rows)
+    without_summary(model.stages[-1])
+    return model
+
+
 def _best_model(train: DataFrame) -> PipelineModel:
     """The candidate with the best two-fold accuracy over whole sheets, fitted on all of ``train``."""
     fold = F.pmod(F.xxhash64("workbook", "sheet_idx"), F.lit(2))
     halves = [train.filter(fold == k) for k in (0, 1)]
     candidates = _candidates()
     if any(half.select("_y").distinct().count() < 2 for half in halves):
-        return candidates[1].fit(train)
+        return _fit(candidates[1], train)
 
     def right(candidate: Pipeline) -> int:
-        return sum(candidate.fit(halves[1 - k]).transform(halves[k]).filter("prediction = _y").count() for k in (0, 1))
+        return sum(_fit(candidate, halves[1 - k]).transform(halves[k]).filter("prediction = _y").count() for k in (0, 1))
 
-    return max(candidates, key=right).fit(train)
+    return _fit(max(candidates, key=right), train)
 
 
 def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFrame:
