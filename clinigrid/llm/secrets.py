@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clinigrid.llm.spans import matches
 from clinigrid.llm.words import ship_by_value
+from clinigrid.operators.classifier import without_summary
 
 KEY = "[A-Za-z0-9+/_=-]"
 CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_=-]*+[0-9]){KEY}{{16,}}+"
@@ -73,7 +74,7 @@ def train_filter(findings: DataFrame, words: frozenset[str], trees: int = 20, de
     """Learn from labelled findings: ``value``, ``path``, ``before``, ``after`` and ``label``
     (1: a credential, 0: a false positive; others are ignored)."""
     rows = findings.filter(F.col("label").isin(0, 1)).select(F.col("label").cast("double").alias("label"), _features(words))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
+    return without_summary(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows))
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, words: frozenset[str], threshold: float = 0.5,
