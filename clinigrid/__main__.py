@@ -3,12 +3,13 @@
     python -m clinigrid conform     --tables DIR --out DIR [--format csv]
     python -m clinigrid conform     --exports DIR --out DIR [--format csv]
     python -m clinigrid extract     --tables DIR --out DIR
+    python -m clinigrid refresh     --tables DIR --out DIR
     python -m clinigrid consolidate --tables DIR --out DIR
     python -m clinigrid consolidate --workbooks DIR --out DIR
 
 ``--tables`` is a folder of ``<table>.parquet`` (the raw sheets and ``sheet_rows``);
 ``--exports`` the output folder of ``extract``; ``--workbooks`` a folder of ``.xlsx`` files.
-Every output is overwritten. ``conform`` also writes the rows that it drops, to ``rejects``.
+``refresh`` exports and conforms in one run. Every output is overwritten. ``conform`` also writes the rows that it drops, to ``rejects``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clinigrid", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("conform", "extract", "consolidate"):
+    for name in ("conform", "extract", "refresh", "consolidate"):
         p = sub.add_parser(name)
         p.add_argument("--tables", help="folder of <table>.parquet files")
         p.add_argument("--out", required=True, help="output folder (overwritten)")
@@ -57,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.write_rejects(raws, f"{args.out.rstrip('/')}/rejects", args.format)
     elif args.command == "extract":
         jobs.extract_worksheets(spark, read_table(spark, args.tables, "sheet_rows"), args.out).show(truncate=False)
+    elif args.command == "refresh":
+        jobs.refresh_tracking_data(spark, read_table(spark, args.tables, "sheet_rows"), args.out).show(truncate=False)
     else:
         if args.workbooks:
             rows, failures = split_scan(scan_workbooks(spark, args.workbooks))

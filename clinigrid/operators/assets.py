@@ -113,6 +113,11 @@ def _resolved_for(index: DataFrame, resolved: DataFrame) -> DataFrame:
         "workbook", "index_row", "NIC", "nic_key", "SERIE", "sheet_idx")
 
 
+def listed_sheets(index: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Sheets that a valid listed device resolves to: workbook, sheet_idx."""
+    return _resolved_for(index, resolved).select("workbook", "sheet_idx").distinct()
+
+
 def _log_sheets(log: DataFrame) -> DataFrame:
     return log.select("workbook", "sheet_idx").distinct()
 

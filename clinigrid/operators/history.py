@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinigrid.functions.codes import event_key
 from clinigrid.functions.dates import with_standard_date
 from clinigrid.operators import assets, sheets
+from clinigrid.operators.conform import keep_rows
 from clinigrid.operators.ranking import rank_within_groups
 from clinigrid.session import checkpointed
 from clinigrid.sources.grid import TRACKING_WORKBOOK
@@ -57,6 +58,31 @@ def dated_history(deduped: DataFrame) -> DataFrame:
     )
 
 
+def history_rejects(log: DataFrame, requirements: DataFrame, listed: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Maintenance rows that give no history row, with the first reason that holds.
+
+    ``rejected_workbook``: its device index is unusable; ``not_listed``: no valid listed
+    device has this sheet; ``repeated``: an earlier row says the same; ``bad_date``: the date
+    cannot be read. Per workbook these rows and the history add up to the log.
+    """
+    kept = deduped.select("workbook", "sheet_idx", "row_idx", F.lit(True).alias("_first"))
+    rows = (
+        log.select("workbook", "sheet_idx", "row_idx", "fecha_raw", "REPORTE")
+        .join(requirements.select("workbook", "status"), "workbook")
+        .join(listed.withColumn("_listed", F.lit(True)), ["workbook", "sheet_idx"], "left")
+        .join(kept, ["workbook", "sheet_idx", "row_idx"], "left")
+    )
+    reason = (
+        F.when(F.col("status") != "ok", "rejected_workbook")
+        .when(F.col("_listed").isNull(), "not_listed")
+        .when(F.col("_first").isNull(), "repeated")
+        .when(F.col("_fecha").isNull(), "bad_date")
+    )
+    dated = with_standard_date(rows, F.col("fecha_raw"), "_fecha")
+    found = dated.select("workbook", "sheet_idx", "row_idx", reason.alias("reason"), "fecha_raw", "REPORTE")
+    return keep_rows(found, F.col("reason").isNotNull())
+
+
 def order_by_type(history: DataFrame) -> DataFrame:
     """Rank history rows within each workbook: preventive, corrective, untyped, unknown,
     then index_row, row_idx. Columns: workbook, index_row, row_idx, TIPO, type_rank, seq."""
@@ -193,6 +219,11 @@ class WorkbookHistory:
     def dated(self) -> DataFrame:
         return dated_history(self.deduped)
 
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return history_rejects(self.maintenance_log, self.requirements,
+                               assets.listed_sheets(self.index, self.resolved), self.deduped)
+
     @cached_property
     def history(self) -> DataFrame:
         """The consolidated history, in type order within each workbook."""

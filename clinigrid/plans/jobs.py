@@ -12,15 +12,16 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinigrid.operators.history import HISTORY_COLUMNS, WorkbookHistory, run_summary, top_errors
-from clinigrid.plans.datasets import DATASET_JOBS, EVENT_DATASETS
+from clinigrid.plans.datasets import DATASET_JOBS, EVENT_COLUMNS, EVENT_DATASETS
 from clinigrid.plans.reports import conform_rejects
-from clinigrid.sources.csv import write_csv
+from clinigrid.sources.csv import read_raw_csv, write_csv
 from clinigrid.sources.grid import SHEET_CATALOG, TRACKING_WORKBOOK, catalog_headers, grid_to_table, header_names, sheet_catalog
 from clinigrid.sources.sinks import write_table, write_text_report
 from clinigrid.sources.tables import read_raw_sheet
@@ -147,7 +148,10 @@ def extract_worksheets(spark: SparkSession, sheet_rows: DataFrame | None, out_di
                 n_in = present[dataset]["n"]
                 names = headers.get(dataset) or header_names([None] * present[dataset]["width"])
                 table = grid_to_table(records.filter(F.col("dataset") == dataset), names)
-                n_out = write_observed(table, f"{out_dir.rstrip('/')}/{dataset}", f"extract_{dataset}", fmt="csv")
+                try:
+                    n_out = write_observed(table, f"{out_dir.rstrip('/')}/{dataset}", f"extract_{dataset}", fmt="csv")
+                except Exception as exc:  # one sheet's failure must not stop the others
+                    log.error("export of %s failed: %s", dataset, exc)
             return dataset, n_in, n_out
 
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -157,20 +161,52 @@ def extract_worksheets(spark: SparkSession, sheet_rows: DataFrame | None, out_di
     return spark.createDataFrame(rows, EXTRACT_SCHEMA)
 
 
+def refresh_tracking_data(spark: SparkSession, sheet_rows: DataFrame, out_dir: str,
+                          workbook: str = TRACKING_WORKBOOK) -> DataFrame:
+    """Export the tracking spreadsheet's sheets, then conform the exports, all as CSV.
+
+    Writes ``raw/<dataset>``, ``processed/<dataset>`` and ``counts`` (rows read and written per
+    dataset, also returned). Only sheets exported by this run are conformed: what an earlier
+    run left of a sheet that is now missing or empty is not read again.
+    """
+    base = out_dir.rstrip("/")
+    exported = extract_worksheets(spark, sheet_rows, f"{base}/raw", workbook)
+    raws = {r["dataset"]: partial(read_raw_csv, spark, f"{base}/raw/{r['dataset']}")
+            for r in exported.filter("rows_out > 0").collect()}
+    counts = conform_all_datasets(spark, raws, f"{base}/processed", fmt="csv")
+    write_table(counts, f"{base}/counts")
+    return counts
+
+
+def read_refreshed_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All events of the last :func:`refresh_tracking_data` into ``out_dir``, tagged with their dataset."""
+    base = out_dir.rstrip("/")
+    written = {r["dataset"] for r in spark.read.parquet(f"{base}/counts").filter("rows_written > 0").collect()}
+    schema = "dataset string, FECHA timestamp_ntz, TIPO string, REPORTE string, DOCUMENTO string, SERIE string, id_unico string"
+    parts = [spark.createDataFrame([], schema)]
+    for dataset in EVENT_DATASETS:
+        if dataset in written:
+            events = read_raw_csv(spark, f"{base}/processed/{dataset}")
+            parts.append(events.select(F.lit(dataset).alias("dataset"), F.col("FECHA").cast("timestamp_ntz").alias("FECHA"),
+                                       *EVENT_COLUMNS[1:]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, str]:
     """Write the consolidated history and its diagnostics; returns the output paths.
 
-    Outputs: ``history`` (in type order within each workbook), ``index_status`` (whether each
-    workbook's device index is usable, and what it lacks), ``asset_status``, ``run_summary``,
+    Outputs: ``history`` (in type order within each workbook), ``rejects`` (maintenance rows that
+    do not reach it, with the reason), ``index_status`` (whether each workbook's device index is
+    usable, and what it lacks), ``asset_status``, ``run_summary``,
     ``top_errors`` and ``error_report`` (one text file of ``NIC <raw>: <reason>`` lines per
     workbook with errors, in index order across its part files).
     """
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
-             ("history", "index_status", "asset_status", "run_summary", "top_errors", "error_report")}
+             ("history", "rejects", "index_status", "asset_status", "run_summary", "top_errors", "error_report")}
     history.checkpoint()
     write_table(history.history, paths["history"])
-    write_table(history.requirements.select("workbook", "status", "missing"), paths["index_status"])
+    write_rejected_history(history, base)
     write_table(history.status, paths["asset_status"])
     spark = history.sheet_rows.sparkSession
     written = spark.read.schema(history.history.schema).parquet(paths["history"])
@@ -180,6 +216,15 @@ def consolidate_workbooks(history: WorkbookHistory, out_dir: str) -> dict[str, s
     return paths
 
 
+def write_rejected_history(history: WorkbookHistory, out_dir: str) -> str:
+    """Write what the history leaves out: ``rejects`` (rows) and ``index_status`` (each workbook,
+    also those without rows). Returns the path of the rows."""
+    path = f"{out_dir}/rejects"
+    write_table(history.rejects, path)
+    write_table(history.requirements.select("workbook", "status", "missing"), f"{out_dir}/index_status")
+    return path
+
+
 def write_error_report(lines: DataFrame, path: str) -> None:
     """Write one text report per workbook with errors, in index order.
 

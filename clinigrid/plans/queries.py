@@ -28,9 +28,10 @@ from clinigrid.operators import assets, sheets
 from clinigrid.operators import history as hist
 from clinigrid.operators.conform import explode_serials as _explode_serials
 from clinigrid.operators.history import WorkbookHistory
+from clinigrid.operators.repairs import similar_past_repairs as _similar_past_repairs
 from clinigrid.plans import datasets as ds
-from clinigrid.plans import jobs, reports
-from clinigrid.session import run_folder
+from clinigrid.plans import devices, jobs, reports
+from clinigrid.session import checkpointed, run_folder
 from clinigrid.sources.grid import sheet_catalog as _sheet_catalog
 from clinigrid.sources.sinks import write_table
 from clinigrid.sources.tables import (
@@ -267,6 +268,48 @@ def top_lent_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_lent_devices(_conformed(spark, base_dir, "ap"))
 
 
+def device_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The equipment viewer's record of each inventoried device (written, then returned)."""
+    plans = [_conformed(spark, base_dir, name) for name in ("pmp2025", "pmp_im")]
+    cards = devices.device_card(
+        _conformed(spark, base_dir, "catastro"), plans, _conformed(spark, base_dir, "amfe"),
+        _raw(spark, base_dir, "work_order_sheet"), reports.device_timeline(_event_logs(spark, base_dir)))
+    out = run_folder(spark, "cards")
+    write_table(cards, out)
+    return spark.read.parquet(out)
+
+
+def device_whereabouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each device has been, from loans, handovers and dispatches to technical service."""
+    return devices.device_whereabouts(*[_raw(spark, base_dir, RAW_TABLES[name]) for name in ("ap", "ae", "cs")])
+
+
+def preventive_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preventive visits of 2025, the year of the plans: called for and carried out."""
+    plans = [_raw(spark, base_dir, RAW_TABLES[name]) for name in ("pmp2025", "pmp_im")]
+    return devices.preventive_compliance(plans, _history_events(spark, base_dir), _conformed(spark, base_dir, "hdv_im"), 2025)
+
+
+def identify_unknown_serials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inventoried devices that event serials missing from the inventory may stand for."""
+    unknown = checkpointed(events_without_inventory(spark, base_dir).select("SERIE", "n_events"))
+    return devices.identify_unknown_serials(unknown, _conformed(spark, base_dir, "catastro"),
+                                            reports.identity_edges(*_identity_registers(spark, base_dir)))
+
+
+def similar_past_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work done on the three closed orders most similar to each open one."""
+    orders = _raw(spark, base_dir, "work_order_sheet")
+    return _similar_past_repairs(orders, reports.open_work_orders(orders))
+
+
+def work_order_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated chance that a device needs a work order in 2025."""
+    from clinigrid.operators.forecast import work_order_forecast as forecast
+
+    return forecast(reports.device_timeline(_event_logs(spark, base_dir, with_history=False)), 2025)
+
+
 # ---- tracking spreadsheet -----------------------------------------------------------
 
 def sheet_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,6 +322,13 @@ def extract_worksheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.filter(F.col("rows_out") > 0).select("dataset", F.col("rows_out").alias("rows"))
 
 
+def refresh_tracking_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export and conform the whole tracking spreadsheet as CSV; all its events."""
+    out = run_folder(spark, "refresh")
+    jobs.refresh_tracking_data(spark, read_table(spark, base_dir, "sheet_rows"), out)
+    return jobs.read_refreshed_events(spark, out)
+
+
 def dataset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in and out of the raw export and of the conform jobs, per dataset."""
     extract = jobs.extract_worksheets(
@@ -398,6 +448,11 @@ def equipment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_history(spark, paths["history"])
 
 
+def history_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintenance rows that do not reach the history, with the reason (written, then returned)."""
+    return spark.read.parquet(jobs.write_rejected_history(_workbooks_shared(spark, base_dir), run_folder(spark, "history")))
+
+
 # ---- streams --------------------------------------------------------------------------
 
 def _single_file_glob(base_dir: str, name: str) -> str:
@@ -448,10 +503,15 @@ def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFram
     return _read_or_empty(spark, f"{root}/out/history", history_schema).select(*hist.HISTORY_COLUMNS)
 
 
+def _identity_registers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The device indexes and the sheets that name both asset code and serial."""
+    registers = [_raw(spark, base_dir, t) for t in ("history_sheet", "plan_sheet", "high_index_plan_sheet")]
+    return _workbooks(spark, base_dir).index, registers
+
+
 def device_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asset codes and serials grouped into physical-device identities."""
-    registers = [_raw(spark, base_dir, t) for t in ("history_sheet", "plan_sheet", "high_index_plan_sheet")]
-    return reports.device_identity_components(_workbooks(spark, base_dir).index, registers)
+    return reports.device_identity_components(*_identity_registers(spark, base_dir))
 
 
 def maintenance_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

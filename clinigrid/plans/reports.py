@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinigrid.functions.dates import with_date_rule, with_standard_date
@@ -22,7 +22,8 @@ def device_timeline(logs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _known(df: DataFrame) -> DataFrame:
+def known_serials(df: DataFrame) -> DataFrame:
+    """Rows that name a device."""
     return df.filter(F.col("SERIE") != "NAN")
 
 
@@ -41,7 +42,7 @@ def device_last_event(timeline: DataFrame) -> DataFrame:
         F.col("FECHA"),
     )
     return (
-        _known(timeline).groupBy("SERIE")
+        known_serials(timeline).groupBy("SERIE")
         .agg(F.min(key).alias("_k"), F.count(F.lit(1)).alias("n_events"))
         .select("SERIE", "_k.source", "_k.FECHA", "_k.TIPO", "_k.DOCUMENTO", "n_events")
     )
@@ -55,7 +56,7 @@ def device_activity_summary(timeline: DataFrame) -> DataFrame:
 
 def events_without_inventory(events: DataFrame, inventory: DataFrame) -> DataFrame:
     """Event serials (other than NAN) absent from the inventory, with counts and date range."""
-    per_serial = _known(events).groupBy("SERIE").agg(
+    per_serial = known_serials(events).groupBy("SERIE").agg(
         F.count(F.lit(1)).alias("n_events"), F.min("FECHA").alias("first_seen"), F.max("FECHA").alias("last_seen"))
     known = inventory.select("SERIE").distinct()
     return per_serial.join(known, "SERIE", "left_anti")
@@ -63,7 +64,7 @@ def events_without_inventory(events: DataFrame, inventory: DataFrame) -> DataFra
 
 def plan_coverage(inventory: DataFrame, plans: list[DataFrame]) -> DataFrame:
     """Inventoried serials (other than NAN) that no maintenance plan lists."""
-    devices = _known(inventory).groupBy("SERIE").agg(F.min("EQUIPO").alias("equipo"))
+    devices = known_serials(inventory).groupBy("SERIE").agg(F.min("EQUIPO").alias("equipo"))
     planned = reduce(DataFrame.unionByName, [p.select("SERIE") for p in plans]).distinct()
     return devices.join(planned, "SERIE", "left_anti")
 
@@ -89,12 +90,17 @@ def loan_events_by_year(loans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_distinct("DOCUMENTO").alias("n_documents"))
 
 
-def unit_loan_flows(loans: DataFrame) -> DataFrame:
-    """Loans per (lending unit, receiving unit), read from ``FROM A TO`` report text."""
-    text = normalize_text("REPORTE")
+def loan_units(report: Column) -> tuple[Column, Column]:
+    """Lending and receiving unit of a loan's ``FROM A TO`` text; the latter is null without `` A ``."""
+    text = normalize_text(report)
     at = F.locate(" A ", text)
-    from_unit = F.when(at > 0, strip(F.substring(text, F.lit(1), at - 1))).otherwise(text)
-    to_unit = F.when(at > 0, strip(F.substring(text, at + 3, F.length(text))))
+    return (F.when(at > 0, strip(F.substring(text, F.lit(1), at - 1))).otherwise(text),
+            F.when(at > 0, strip(F.substring(text, at + 3, F.length(text)))))
+
+
+def unit_loan_flows(loans: DataFrame) -> DataFrame:
+    """Loans per (lending unit, receiving unit)."""
+    from_unit, to_unit = loan_units(F.col("REPORTE"))
     return (
         loans.select(from_unit.alias("from_unit"), to_unit.alias("to_unit"), "SERIE")
         .groupBy("from_unit", "to_unit")
@@ -105,7 +111,7 @@ def unit_loan_flows(loans: DataFrame) -> DataFrame:
 
 def top_lent_devices(loans: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most lent serials (ties by serial, binary order) with distinct documents."""
-    counts = _known(loans).groupBy("SERIE").agg(
+    counts = known_serials(loans).groupBy("SERIE").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("DOCUMENTO").alias("n_documents"))
     top = counts.orderBy(F.desc("n"), F.col("SERIE").cast("binary")).limit(k)
     w = Window.orderBy(F.desc("n"), F.col("SERIE").cast("binary"))
@@ -185,7 +191,7 @@ def approx_distinct_serials(timeline: DataFrame, log_entries: int = 14) -> DataF
     A theta sketch of ``2 ** log_entries`` entries counts exactly as long as it holds all
     values and errs by about one percent beyond that, in one pass with fixed memory per group.
     """
-    known = _known(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE")
+    known = known_serials(timeline).select("source", F.year("FECHA").cast("int").alias("year"), "SERIE")
     return known.groupBy("source", "year").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.theta_sketch_estimate(F.theta_sketch_agg("SERIE", log_entries)).cast("double").alias("serials_est"))
