@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinigrid.llm import decontamination, language, lines, mixing, sharding, simhash, toxicity, vectors
+from clinigrid.llm import decontamination, language, lines, mixing, passages, sharding, simhash, toxicity, vectors
 from clinigrid.llm import personal_data as personal
 from clinigrid.llm.words import read_texts
 from clinigrid.session import checkpointed
@@ -86,6 +86,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents."""
+    """Every document without the long passages that another one keeps, and without the lines
+    whose template recurs across documents; ``lines_dropped`` counts the latter."""
     docs = read_texts(spark, base_dir).select("doc_id", "text")
-    return lines.drop_recurring_lines(docs)
+    return lines.drop_recurring_lines(checkpointed(passages.drop_repeated_passages(docs)))
