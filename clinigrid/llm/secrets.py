@@ -1,6 +1,7 @@
 """Credentials left in texts: candidates by form, false positives removed by a random forest.
 
-Any long run of key-like characters with a digit is a candidate. The forest learns from
+Candidates are all values assigned to a name like ``password`` or ``api_key``, and any long run
+of key-like characters with a digit. The forest learns from
 labelled findings how true ones differ: by their length, how often neighbouring characters
 change kind, how much of them dictionary words cover, where the text comes from, and the
 words before and after.
@@ -22,8 +23,17 @@ from clinigrid.llm.spans import matches
 from clinigrid.llm.words import ship_by_value
 from clinigrid.operators.classifier import without_summary
 
-KEY = "[A-Za-z0-9+/_=-]"
-CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_=-]*+[0-9]){KEY}{{16,}}+"
+KEY = "[A-Za-z0-9+/_-]"
+# Up to two signs = may end a run; others part a name from its value.
+RUN = rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])(?:{KEY}{{16,}}+={{0,2}}+|{KEY}{{15}}=|{KEY}{{14}}==)(?!=|{KEY})"
+NAME = r"(?i:secret|token|passw|passphrase|pwd|api.?key|auth|credential|private|bearer|access)[A-Za-z0-9_.-]{0,30}"
+SIGN = r"[\x22']?[\x20\t]{0,3}(?:[=:]|:=|==|=>)[\x20\t]{0,3}"
+SCHEME = r"(?i:bearer|basic|token)\x20"
+# The short look-behinds come first, as they rule out most places.
+ASSIGNED = (rf"(?<=[=:>\x20\t\x22'])(?<=[=:>][\x20\t]{{0,3}}(?:{SCHEME})?[\x22']?)(?<={NAME}{SIGN}(?:{SCHEME})?[\x22']?)(?!{SCHEME})(?:"
+            r"(?<=\x22)(?:\\.|[^\x22\\\n])++(?=\x22)|(?<=')(?:\\.|[^'\\\n])++(?=')|"
+            r"[^\s\x22'=:>](?:\S*[^\s\x22',;.)\]}])?)")
+CANDIDATE = f"{ASSIGNED}|{RUN}"
 KINDS = (str.islower, str.isupper, str.isdigit)
 GIVES_AWAY = re.compile(r"(?i)(secret|token|passw|pwd|api.?key|auth|credential|private|bearer|access)")
 HARMLESS = re.compile(r"(?i)(sha\d*|md5|commit|checksum|digest|revision|uuid|request|order|isbn|example|sample|placeholder|hash)")
