@@ -4,7 +4,8 @@ A text is parsed greedily into the longest phrases that occur in a language's sa
 and Merhav, "A Measure of Relative Entropy between Individual Sequences", 1993): the fewer
 phrases, the closer the language. A suffix automaton accepts exactly the substrings of its
 sample, so one table look-up per letter extends a phrase or starts the next. All texts of a
-batch advance in step through the automata of all languages.
+batch advance in step through the automata of all languages. The tables are sparse, so scripts
+with thousands of letters need no more room than others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,46 @@ BATCH_BYTES = 4 << 20  # texts parsed in step
 UNDETERMINED = "und"
 
 
-def automaton(symbols: list[int], size: int) -> np.ndarray:
+class Transitions:
+    """A sparse table of ``steps[state][symbol]``, with ``other[symbol]`` where a state has none.
+
+    The rows lie over each other in one array, shifted so that their entries do not collide
+    (Tarjan and Yao, "Storing a Sparse Table", 1979); each entry names its state.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], other: np.ndarray):
+        size, used = len(other), bytearray(2 * len(other))
+        self.other, self.shift = other, np.zeros(len(steps), np.int64)
+        for state in sorted(range(len(steps)), key=lambda s: -len(steps[s])):
+            row = steps[state]
+            if not row:
+                continue
+            low, at = min(row), size - 1
+            for _ in range(20):
+                at = used.find(0, at + 1)
+                if at < 0 or at - low + size > len(used) or not any(used[at - low + c] for c in row):
+                    break
+            else:
+                at = -1
+            if at < 0 or at - low + size > len(used):
+                at = len(used)
+                used.extend(bytes(size))
+            self.shift[state] = at - low
+            for c in row:
+                used[at - low + c] = 1
+        self.entries = np.full(len(used) + size, -1, np.int64)
+        for state, row in enumerate(steps):
+            for c, to in row.items():
+                self.entries[self.shift[state] + c] = state << 32 | to
+
+    def __getitem__(self, at: tuple) -> np.ndarray:
+        """The steps from states (first) with symbols (second)."""
+        state, symbol = at
+        found = self.entries[self.shift[state] + symbol]
+        return np.where(found >> 32 == state, found & 0xFFFFFFFF, self.other[symbol])
+
+
+def automaton(symbols: list[int], size: int) -> Transitions:
     """Parsing table of a sample: ``table[state, symbol]`` is twice the next state, plus 1 if
     the phrase ends before the symbol and a new one starts with it. State 0 begins a text; a
     symbol that the sample lacks is a phrase of its own and leads to the last state."""
@@ -47,25 +87,20 @@ def automaton(symbols: list[int], size: int) -> np.ndarray:
                 links[q] = q = copy
             links[new] = q
         last = new
-    table = np.full((len(steps) + 1, size), 2 * len(steps) + 1, np.int64)
+    other = np.full(size, 2 * len(steps) + 1, np.int64)
     for c, state in steps[0].items():
-        table[:, c] = 2 * state + 1
-    for state, found in enumerate(steps):
-        for c, to in found.items():
-            table[state, c] = 2 * to
-    return table
+        other[c] = 2 * state + 1
+    return Transitions([{c: 2 * to for c, to in found.items()} for found in steps] + [{}], other)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``symbols`` maps code points to symbols (0: no letter); ``tables`` holds all automata,
-    one after the other, beginning at ``starts``; ``cost`` is the price of a phrase."""
+    """``symbols`` maps code points to symbols (0: no letter); ``tables`` holds the automata
+    of the languages; ``cost`` is the price of a phrase."""
 
     languages: list[str]
     symbols: np.ndarray
-    alphabet: int
-    tables: np.ndarray
-    starts: np.ndarray
+    tables: list[Transitions]
     cost: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +123,15 @@ class LanguageModel:
         length = np.minimum(bounds[owner + 1] - first, BLOCK)
         by = np.argsort(-length, kind="stable")  # so that the blocks still open come first
         owner, first, length = owner[by], first[by], length[by]
-        state = np.repeat(self.starts[:, None], len(owner), 1)
+        state = np.zeros((len(self.tables), len(owner)), np.int64)
         count = np.ones(state.shape, np.int32)
         still = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left")
         for t, n in enumerate(still):
-            step = self.tables[state[:, :n] + found[first[:n] + t]]
-            count[:, :n] += step & 1
-            state[:, :n] = step >> 1
+            symbol = found[first[:n] + t]
+            for k, table in enumerate(self.tables):
+                step = table[state[k, :n], symbol]
+                count[k, :n] += step & 1
+                state[k, :n] = step >> 1
         total = np.stack([np.bincount(owner, c, len(texts)) for c in count], 1) * self.cost
         letters = np.concatenate(([0], np.cumsum(found > 0)))[bounds]
         return total, np.diff(letters) > 0
@@ -120,22 +157,19 @@ def fit_language_model(samples: dict[str, list[str]], sample_chars: int = 30_000
         texts, share = samples[name], -(-sample_chars // max(1, len(samples[name])))
         middles = [t[max(0, (len(t) - share) // 2):][:share] for t in texts]
         pieces[name] = " ".join(middles).lower()
-    letters = sorted({c for text in pieces.values() for c in text if c.isalpha()})[:250]
-    symbols = np.array([chr(c).isalpha() for c in range(0x110000)], np.uint8) * np.uint8(len(letters) + 1)
+    letters = sorted({c for text in pieces.values() for c in text if c.isalpha()})
+    symbols = np.array([chr(c).isalpha() for c in range(0x110000)], np.int32) * np.int32(len(letters) + 1)
     for k, c in enumerate(letters):
         symbols[ord(c)] = k + 1  # the symbol after these stands for letters that no sample has
-    size, tables, starts, cost, names = len(letters) + 2, [], [], [], []
+    size, tables, cost, names = len(letters) + 2, [], [], []
     for name, text in pieces.items():
-        found = symbols[np.array([ord(c) for c in text], np.int64)] if text else np.zeros(0, np.uint8)
+        found = symbols[np.array([ord(c) for c in text], np.int64)] if text else np.zeros(0, np.int32)
         found = found[np.append(True, (found[1:] > 0) | (found[:-1] > 0))[:len(found)]]
         if not found.any():
             continue
-        table = automaton(found.tolist(), size)
-        begin = sum(map(len, tables)) * size
-        tables.append(((table >> 1) * size + begin) * 2 + (table & 1))
-        starts.append(begin), cost.append(np.log2(len(found) + 1)), names.append(name)
-    flat = np.concatenate([t.ravel() for t in tables]).astype(np.int32) if tables else np.zeros(0, np.int32)
-    return LanguageModel(names, symbols, size, flat, np.array(starts, np.int32), np.array(cost))
+        tables.append(automaton(found.tolist(), size))
+        cost.append(np.log2(len(found) + 1)), names.append(name)
+    return LanguageModel(names, symbols, tables, np.array(cost))
 
 
 def train_language_model(docs: DataFrame, texts_per_language: int = 100, sample_chars: int = 30_000,

@@ -57,3 +57,14 @@ def test_nothing_or_one_language_to_learn_from(docs_of):
     assert nothing.predict(pa.array(["abc"]))[0] == ["und"]
     names, scores = fit_language_model({"aa": ["ka lo mi"]}).predict(pa.array(["ka", "zz"]))
     assert names == ["aa", "aa"] and list(scores) == [1, 1]
+
+
+def test_scripts_with_many_letters():
+    # Words of two letters each; only the letters tell the languages apart.
+    def text(first, seed, n=3_000):
+        pick = random.Random(seed)
+        return " ".join(chr(first + 2 * pick.randrange(400)) + chr(first + 2 * pick.randrange(400)) for _ in range(n))
+
+    starts = {"aa": 0x4E00, "bb": 0x4E01, "cc": 0xAC00, "dd": 0xAC01}
+    model = fit_language_model({name: [text(first, 1)] for name, first in starts.items()})
+    assert model.predict(pa.array([text(first, 2, 20) for first in starts.values()]))[0] == list(starts)
