@@ -71,11 +71,9 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         id_col, "path", "m.start", "m.end", F.col("m.span").alias("value"), "m.before", "m.after")
 
 
-def dictionary(docs: DataFrame, size: int = 5_000, sample_docs: int = 5_000, id_col: str = "doc_id",
-               text_col: str = "text") -> frozenset[str]:
-    """The ``size`` most frequent words of four to twelve letters in about ``sample_docs`` texts."""
-    luck = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("words")), 11) / float(1 << 53)
-    words = docs.filter(luck < sample_docs / max(1, docs.count())).select(F.explode(F.array_distinct(
+def dictionary(docs: DataFrame, size: int = 5_000, text_col: str = "text") -> frozenset[str]:
+    """The ``size`` words of four to twelve letters that occur in the most texts."""
+    words = docs.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower(text_col), F.lit(r"\b\p{L}{4,12}\b"), F.lit(0)))).alias("word"))
     return frozenset(r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
 
