@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.llm.words import chunks, hashed_words, runs, ship_by_value, unused
+from clinigrid.llm.words import chunks, hashed_words, least, runs, ship_by_value, unused
 from clinigrid.session import checkpointed
 
 PASSAGE = 50
@@ -25,14 +25,6 @@ PART = 25  # words of the shorter runs
 WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")  # the words that ``hashed_words`` counts
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` consecutive values."""
-    span = 1
-    while 2 * span <= width:
-        values, span = np.minimum(values[:-span], values[span:]), 2 * span
-    return np.minimum(values[:len(values) - width + span], values[width - span:])
-
-
 def _passages(text: Column) -> Column:
     """Rows of neighbouring passages: ``key``, the ``place`` of the first (in words), and a hash of each."""
     @F.arrow_udf("array<struct<key:long,place:int,hashes:array<int>>>")
@@ -41,7 +33,7 @@ def _passages(text: Column) -> Column:
         for part in chunks(texts):
             words, bounds = hashed_words(part)
             whole = runs(words, PASSAGE)
-            key = _least(runs(words, PART), PASSAGE - PART + 1) if len(whole) else whole
+            key = least(runs(words, PART), PASSAGE - PART + 1) if len(whole) else whole
             owner = np.repeat(np.arange(len(part)), np.diff(bounds))[:len(whole)]
             at = np.flatnonzero(np.arange(len(whole)) + PASSAGE <= bounds[owner + 1])  # within one text
             key, owner = key[at], owner[at]

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinigrid.llm import decontamination, language, lines, mixing, passages, sharding, simhash, toxicity, vectors
+from clinigrid.llm import (
+    decontamination, language, lines, mixing, passages, sharding, simhash, substrings, toxicity, vectors,
+)
 from clinigrid.llm import personal_data as personal
 from clinigrid.llm.words import read_texts
 from clinigrid.session import checkpointed
@@ -90,3 +92,13 @@ def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     whose template recurs across documents; ``lines_dropped`` counts the latter."""
     docs = read_texts(spark, base_dir).select("doc_id", "text")
     return lines.drop_recurring_lines(checkpointed(passages.drop_repeated_passages(docs)))
+
+
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document an earlier one has in runs of 50, and a hash of the others."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text", mixing.word_count(F.col("text")).alias("n_words"))
+    left = substrings.drop_repeats(docs)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", F.col("n_words").cast("long").alias("n_words"),
+                       (F.col("n_words") - mixing.word_count(F.col("text"))).cast("long").alias("n_removed"),
+                       F.sha2(kept, 256).alias("kept_sha256"))

@@ -23,6 +23,8 @@ CHUNK_BYTES = 1 << 20  # texts hashed together; bounds the memory of the running
 
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+VISIBLE_BYTE = np.ones(256, bool)  # all but ASCII white space
+VISIBLE_BYTE[[32, *range(9, 14)]] = False
 
 
 def ship_by_value(module: str) -> None:
@@ -77,19 +79,21 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def hashed_words(texts: pa.Array, fields: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, fields: bool = False, unchanged: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, bounds)``: text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``.
 
-    A null text has no words. With ``fields``, all words with a digit get the same hash.
+    A null text has no words. With ``fields``, all words with a digit get the same hash. With
+    ``unchanged``, words are whatever stands between ASCII white space, in their own case.
     """
-    texts = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = texts if unchanged else pc.utf8_lower(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    word = WORD_BYTE[data]
+    word = (VISIBLE_BYTE if unchanged else WORD_BYTE)[data]
     edge = np.zeros(size + 1, bool)  # where one text ends and the next begins
     edge[offsets] = True
     starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))))
@@ -114,6 +118,14 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    span = 1
+    while 2 * span <= width:
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+    return np.minimum(values[:len(values) - width + span], values[width - span:])
+
+
 def per_text(texts: pa.Array, value: Callable[[np.ndarray], object]) -> list:
     """``value(word hashes)`` of every text."""
     out = []
