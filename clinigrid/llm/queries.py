@@ -6,7 +6,7 @@ document (or vector, or finding), keyed by the integer ids of the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid.llm import (
@@ -96,9 +96,10 @@ def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document an earlier one has in runs of 50, and a hash of the others."""
+    def summary(text: Column) -> Column:
+        words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+        return F.struct(mixing.word_count(text).alias("n"), F.sha2(words, 256).alias("sha256"))
+
     docs = read_texts(spark, base_dir).select("doc_id", "text", mixing.word_count(F.col("text")).alias("n_words"))
-    left = substrings.drop_repeats(docs)
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return left.select("doc_id", F.col("n_words").cast("long").alias("n_words"),
-                       (F.col("n_words") - mixing.word_count(F.col("text"))).cast("long").alias("n_removed"),
-                       F.sha2(kept, 256).alias("kept_sha256"))
+    return substrings.drop_repeats(docs, summary).select(
+        "doc_id", "n_words", (F.col("n_words") - F.col("text.n")).alias("n_removed"), F.col("text.sha256").alias("kept_sha256"))

@@ -6,13 +6,14 @@ Atkinson and Irving, VLDB 2001; Mansour et al., "ERA", VLDB 2011), a tree is div
 varying length: a prefix that more suffixes share than fit in memory is lengthened until its subtree
 fits. The deep internal nodes of a subtree are the repeats.
 
-Most suffixes repeat nothing. A suffix is put into a tree only if the least hash of the 25-word runs
+Most suffixes repeat nothing. A suffix is put into a tree only if the least hash of the 13-word runs
 in its first 50 words, which all its repeats have too, occurs in two documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from clinigrid.llm.words import VISIBLE_BYTE, chunks, hashed_words, least, runs,
 from clinigrid.session import checkpointed
 
 LENGTH = 50  # words of the shortest repeat
-RUN = 25  # words of the runs by which possible repeats are found
-STEP = 10  # words of a tree's edge
-SYMBOLS = 4  # edges of 4 bytes; the last edge holds 8 bytes on all 50 words
-GROUP_ROWS = 200_000  # suffixes of a subtree, or of several small ones, in one task
+RUN = 13  # words of the runs by which possible repeats are found
+STEP = 17  # words of a tree's first two edges; the last one goes on to the 50th word
+EDGES = 2
+GROUP_ROWS = 200_000  # suffixes whose subtrees are built together
 
 
 def _suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -67,10 +68,10 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.repeat(np.arange(len(part)), wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy().view(np.uint64)
             found = np.isin(_joined(owner, key), _joined(*pairs))
             at, owner = at[found], owner[found]
-            path = np.zeros(len(at), [("edges", ">u4", SYMBOLS), ("whole", ">u8")])
+            path = np.zeros(len(at), [("edges", ">u4", EDGES), ("whole", ">u8")])
             if len(at):
                 edges = (runs(words, STEP) >> np.uint64(32)).astype(np.uint32)
-                path["edges"] = edges[at[:, None] + STEP * np.arange(SYMBOLS)]
+                path["edges"] = edges[at[:, None] + STEP * np.arange(EDGES)]
                 path["whole"] = runs(words, LENGTH)[at]
             ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * path.itemsize)
             yield pa.RecordBatch.from_arrays(
@@ -90,37 +91,37 @@ def repeats_in_subtrees(suffixes: pa.Table) -> pa.Table:
     The sorted suffixes and the edges that neighbours have in common are the tree: a node is a
     stretch of suffixes with so many common edges, a deep node one where all are common.
     """
-    path = np.frombuffer(b"".join(suffixes["path"].to_pylist()), ">u8").reshape(len(suffixes), -1).astype(np.uint64)
+    path = np.frombuffer(b"".join(suffixes["path"].to_pylist()), [("edges", ">u4", EDGES), ("whole", ">u8")])
+    edges = np.column_stack([path["edges"], path["whole"]]).astype(np.uint64)
     docs = suffixes["doc"].to_numpy()
-    order = np.lexsort((docs, *path.T[::-1]))
-    path, docs = path[order], docs[order]
-    common = np.logical_and.accumulate(path[1:] == path[:-1], axis=1).sum(1)
-    node = np.cumsum(np.append(0, common < path.shape[1]))
+    order = np.lexsort((docs, *edges.T[::-1]))
+    edges, docs = edges[order], docs[order]
+    common = np.logical_and.accumulate(edges[1:] == edges[:-1], axis=1).sum(1)
+    node = np.cumsum(np.append(0, common <= EDGES))
     first = docs[np.searchsorted(node, np.arange(node[-1] + 1))]
     return suffixes.select(["doc", "place"]).take(pa.array(order[docs > first[node]]))
 
 
-def _repeats(suffixes: DataFrame, group_rows: int) -> DataFrame:
-    """``doc`` and ``place`` of every suffix that repeats one of an earlier document."""
-    total, subtrees, rest = suffixes.count(), [], suffixes
-    for edges in range(1, SYMBOLS + 1):
-        rest = rest.withColumn("prefix", F.substring("path", 1, 4 * edges))
-        large = checkpointed(rest.groupBy("prefix").count().filter(F.col("count") > group_rows).select("prefix"))
-        if large.isEmpty():
-            subtrees, rest = [*subtrees, rest], None
+def _repeats(suffixes: DataFrame, groups: int, group_rows: int) -> DataFrame:
+    """``doc`` and ``place`` of every suffix that repeats one of an earlier document.
+
+    Prefixes are dealt to ``groups``. In groups that get too large they are lengthened by an edge and
+    dealt again.
+    """
+    found, rest = [], suffixes
+    for edges in range(1, EDGES + 1):
+        rest = rest.withColumn("group", F.pmod(F.xxhash64(F.substring("path", 1, 4 * edges)), F.lit(groups)))
+        large = checkpointed(rest.groupBy("group").count().filter(F.col("count") > 2 * group_rows).select("group"))
+        last = large.isEmpty()
+        small = rest if last else rest.join(large, "group", "left_anti")
+        found.append(small.groupBy("group").applyInArrow(lambda group: repeats_in_subtrees(group), "doc long, place int"))
+        if last:
             break
-        subtrees.append(rest.join(large, "prefix", "left_anti").select(*rest.columns))
-        rest = rest.join(large, "prefix", "left_semi").select(*suffixes.columns)
-    grouped = subtrees[0]
-    for subtree in subtrees[1:]:
-        grouped = grouped.unionByName(subtree)
-    found = grouped.groupBy(F.pmod(F.xxhash64("prefix"), F.lit(-(-total // group_rows) or 1)).alias("group")).applyInArrow(
-        lambda group: repeats_in_subtrees(group), "doc long, place int")
-    if rest is None:
-        return found
-    # Too many suffixes share all but the last edge: their deep nodes are plain groups of one path.
-    nodes = rest.groupBy("path").agg(F.min("doc").alias("first"))
-    return found.unionByName(rest.join(nodes, "path").filter("doc > first").select("doc", "place"))
+        rest = rest.join(large, "group", "left_semi").drop("group")
+    else:  # many suffixes share all edges but the last: their deep nodes are plain groups of one path
+        nodes = rest.groupBy("path").agg(F.min("doc").alias("first"))
+        found.append(rest.join(nodes, "path").filter("doc > first").select("doc", "place"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_runs(text: bytes, places: np.ndarray) -> bytes:
@@ -139,40 +140,47 @@ def without_runs(text: bytes, places: np.ndarray) -> bytes:
 def _cut(text: Column, places: Column) -> Column:
     @F.arrow_udf("string")
     def of(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([without_runs(t.as_buffer().to_pybytes(), p.values.to_numpy()).decode() if p.is_valid else t.as_py()
-                         for t, p in zip(texts, found)], pa.string())
+        return pa.array([without_runs(t.as_buffer().to_pybytes(), p.values.to_numpy()).decode() for t, p in zip(texts, found)],
+                        pa.string())
 
-    return F.when(places.isNotNull(), of(text, places)).otherwise(text)
+    return of(text, places)
 
 
-def drop_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeats(docs: DataFrame, summary: Callable[[Column], Column] = lambda text: text, group_rows: int = GROUP_ROWS,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the words of every run of 50 that a document with a smaller id has too.
 
     Words are whatever stands between ASCII white space, unchanged. Runs are judged on the given
     texts, not on what is left of them. A later copy of a whole text of 50 words or more becomes empty;
     shorter texts and null texts stay as they are. A document without an id neither loses words nor
     takes any from others. Of different texts with one id, an arbitrary one counts as the earlier.
+
+    With ``summary``, the text column holds that function of the text that is left. It is computed where
+    a text is read, so whole texts need not be moved for it.
     """
-    copy, first, places, many = (unused(docs, name) for name in ("_copy", "_first", "_places", "_many"))
+    copy, first, left, cut_here = (unused(docs, name) for name in ("_copy", "_first", "_left", "_cut"))
     keyed = docs.withColumn(copy, F.unhex(F.md5(text_col)))
+    read = keyed.select(F.col(id_col).alias("id"), F.col(copy).alias("copy"), F.col(text_col).alias("text")).filter("id is not null")
     # One row per distinct text with a suffix, numbered in the order of their ids.
-    texts = checkpointed(keyed.select(F.col(id_col).alias("id"), F.col(copy).alias("copy"), _keys(F.col(text_col)).alias("keys")).filter(
-        F.col("id").isNotNull() & (F.size("keys") > 0)).groupBy("copy").agg(
+    texts = checkpointed(read.select("id", "copy", _keys(F.col("text")).alias("keys")).filter(F.size("keys") > 0).groupBy("copy").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.first("keys").alias("keys")).orderBy("first", "copy"))
     texts = texts.withColumn("doc", F.monotonically_increasing_id())
     keys = texts.select("doc", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("key")
     likely = keys.join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_set("key").alias("keys")).join(
-        texts.select("doc", "copy", "first"), "doc")
-    read = keyed.select(F.col(id_col).alias("first"), F.col(copy).alias("copy"), F.col(text_col).alias("text"))
-    suffixes = checkpointed(read.join(likely, ["copy", "first"]).select("doc", "text", "keys").mapInArrow(
-        _paths, "doc long, place int, path binary"))
-    found = _repeats(suffixes, group_rows).groupBy("doc").agg(F.collect_set("place").alias(places))
-    cuts = texts.select("doc", F.col("copy").alias(copy), F.col("first").alias(first), (F.col("last") > F.col("first")).alias(many)).join(
-        found, "doc", "left").filter(F.col(many) | F.col(places).isNotNull()).drop("doc", many)
-    left = F.when(F.col(id_col) > F.col(first), F.lit("")).otherwise(_cut(F.col(text_col), F.col(places)))
-    left = F.when(F.col(id_col).isNull(), F.col(text_col)).otherwise(left)
-    return keyed.join(cuts, copy, "left").select(*[left.alias(c) if c == text_col else c for c in docs.columns])
+        texts.select("doc", "copy", F.col("first").alias("id")), "doc")
+    opened = checkpointed(read.join(likely, ["copy", "id"]).select("copy", "doc", "text", "keys"))
+    words = (opened.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 8  # about
+    found = _repeats(opened.select("doc", "text", "keys").mapInArrow(_paths, "doc long, place int, path binary"),
+                     1 + words // group_rows, group_rows).groupBy("doc").agg(F.collect_set("place").alias("places"))
+    cut = opened.select("copy", "doc", "text").join(found, "doc").dropDuplicates(["doc"]).select(
+        "copy", summary(_cut(F.col("text"), F.col("places"))).alias(left), F.lit(True).alias("cut"))
+    changed = texts.select("copy", "first", "last").join(cut, "copy", "left").filter("cut or last > first").select(
+        F.col("copy").alias(copy), F.col("first").alias(first), F.col("cut").alias(cut_here), left)
+    own = F.when(F.col(id_col) > F.col(first), summary(F.lit(""))).when(F.col(id_col).isNotNull() & F.col(cut_here), F.col(left)).otherwise(
+        F.col(text_col))
+    summed = keyed.withColumn(text_col, summary(F.col(text_col)))
+    return summed.join(changed, copy, "left").select(*[own.alias(c) if c == text_col else c for c in docs.columns])
 
 
 ship_by_value(__name__)
