@@ -163,9 +163,11 @@ def _staged(df: DataFrame, raw: Column | str, prefix: str) -> tuple[DataFrame, d
 
 def with_standard_date(df: DataFrame, raw: Column | str, out: str = "FECHA",
                        century_pivot: int = DEFAULT_CENTURY_PIVOT, prefix: str = "_d_",
-                       dated_only: bool = False) -> DataFrame:
+                       dated_only: bool = False, rule: str | None = None) -> DataFrame:
     """Add column ``out``: mixed-layout date text ``raw`` as a ``timestamp_ntz``, null when nothing fits.
 
+    With ``rule``, a column of that name tells the layout that decided (see :func:`date_rule`).
+
     The parse is evaluated in stages; as one expression it would exceed what the JVM compiles.
 
     With ``dated_only`` rows whose date is null are dropped. The drop is written as an
@@ -174,6 +176,8 @@ def with_standard_date(df: DataFrame, raw: Column | str, out: str = "FECHA",
     """
     staged, b = _staged(df, raw, prefix)
     temps = [f"{prefix}{k}" for k in _STAGE_B]
+    if rule:
+        staged = staged.withColumn(rule, _rule(b, century_pivot)[0])
     if not dated_only:
         return staged.withColumn(out, _value(b, century_pivot)).drop(*temps)
     value = f"{prefix}value"

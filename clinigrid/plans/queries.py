@@ -8,6 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ from clinigrid.operators.conform import explode_serials as _explode_serials
 from clinigrid.operators.history import WorkbookHistory
 from clinigrid.operators.repairs import similar_past_repairs as _similar_past_repairs
 from clinigrid.plans import datasets as ds
-from clinigrid.plans import devices, jobs, reports
+from clinigrid.plans.drift import export_drift as _export_drift
+from clinigrid.operators.date_order import resolve_ambiguous_dates as _resolve_ambiguous_dates
+from clinigrid.plans import devices, jobs, recovery, reliability, reports
 from clinigrid.session import checkpointed, run_folder
 from clinigrid.sources.grid import sheet_catalog as _sheet_catalog
 from clinigrid.sources.sinks import write_table
@@ -43,6 +46,9 @@ from clinigrid.sources.tables import (
     table_path,
 )
 
+# Last day that the sheets cover in full.
+LAST_DAY = dt.date(2025, 12, 31)
+
 # Raw table of each dataset.
 RAW_TABLES = {name: table for name, (table, _) in ds.DATASET_JOBS.items()}
 
@@ -69,6 +75,11 @@ def _history_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return _workbooks(spark, base_dir).dated
 
 
+def _histories(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Dated events of the device workbooks and of the high-index history sheet."""
+    return checkpointed(_history_events(spark, base_dir).select("workbook", "NIC", "SERIE", "FECHA", "TIPO")), _conformed(spark, base_dir, "hdv_im")
+
+
 def _event_logs(spark: SparkSession, base_dir: str, with_history: bool = True) -> dict[str, DataFrame]:
     logs = {name: _conformed(spark, base_dir, name) for name in ds.EVENT_DATASETS}
     if with_history:
@@ -297,6 +308,48 @@ def identify_unknown_serials(spark: SparkSession, base_dir: str) -> DataFrame:
                                             reports.identity_edges(*_identity_registers(spark, base_dir)))
 
 
+def repairs_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repairs per year and place where the device was; every repair is written beside the counts."""
+    out = run_folder(spark, "repairs")
+    placed = reliability.placed_repairs(reliability.repairs(*_histories(spark, base_dir)), device_whereabouts(spark, base_dir))
+    write_table(placed, f"{out}/repairs")
+    write_table(reliability.repairs_by_unit(spark.read.schema(placed.schema).parquet(f"{out}/repairs")), f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
+
+
+def failure_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of devices of each kind that still run so many days after a preventive visit."""
+    return reliability.failure_survival(_history_events(spark, base_dir), _workbooks(spark, base_dir).index, LAST_DAY)
+
+
+def failure_rate_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices that began to fail more often, and since when."""
+    histories = _histories(spark, base_dir)
+    return reliability.failure_rate_changes(reliability.repairs(*histories), *histories, LAST_DAY)
+
+
+def service_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stays of devices at outside technical services, per company and year."""
+    return reliability.service_turnaround(_raw(spark, base_dir, "dispatch_sheet"), device_whereabouts(spark, base_dir))
+
+
+def work_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work orders opened, closed and still open, per unit and month."""
+    return reliability.work_order_backlog(_raw(spark, base_dir, "work_order_sheet"), LAST_DAY)
+
+
+def preventive_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months of 2026 in which the preventive visits missed in 2025 are made up for."""
+    plans = [_raw(spark, base_dir, RAW_TABLES[name]) for name in ("pmp2025", "pmp_im")]
+    return reliability.preventive_schedule(preventive_compliance(spark, base_dir), plans)
+
+
+def export_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records in which the raw exports and the tracking spreadsheet's sheets differ."""
+    exports = {name: read_table(spark, base_dir, table) for name, table in RAW_TABLES.items()}
+    return _export_drift(read_table(spark, base_dir, "sheet_rows"), exports)
+
+
 def similar_past_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work done on the three closed orders most similar to each open one."""
     orders = _raw(spark, base_dir, "work_order_sheet")
@@ -453,6 +506,24 @@ def history_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(jobs.write_rejected_history(_workbooks_shared(spark, base_dir), run_folder(spark, "history")))
 
 
+def resolve_ambiguous_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of all device-sheet rows, day and month in the order that fits the rows around them."""
+    return _resolve_ambiguous_dates(_workbooks(spark, base_dir).maintenance_log)
+
+
+def match_missing_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each listed device without a sheet, the unlisted sheet that is probably its own."""
+    return recovery.match_missing_sheets(_workbooks_shared(spark, base_dir))
+
+
+def recover_unusable_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of devices whose sheet is reported as missing or unusable (written, then returned)."""
+    run, out = _workbooks_shared(spark, base_dir), f"{run_folder(spark, 'history')}/recovered"
+    events = recovery.recover_unusable_sheets(run, recovery.match_missing_sheets(run))
+    write_table(events, out)
+    return spark.read.schema(events.schema).parquet(out)
+
+
 # ---- streams --------------------------------------------------------------------------
 
 def _single_file_glob(base_dir: str, name: str) -> str:

@@ -651,3 +651,79 @@ WITH days AS (SELECT NIC, min(FECHA) AS FECHA FROM hist WHERE TIPO = 'MANTENIMIE
      v AS (SELECT NIC, FECHA, lag(FECHA) OVER (PARTITION BY NIC ORDER BY FECHA) AS previous_visit FROM days)
 SELECT NIC, FECHA, previous_visit, CAST(date_diff('day', CAST(previous_visit AS DATE), CAST(FECHA AS DATE)) AS INTEGER)
        AS gap_days FROM v""")
+
+# Where devices are, how they fail and how they are looked after. Each device's moves: the day and the place, if known.
+_MOVES = f"""
+SELECT SERIE, CAST(FECHA AS DATE) AS day, CASE WHEN strpos(t, ' A ') > 0 THEN nullif({strip("substr(t, strpos(t, ' A ') + 3)")}, '') END AS place
+FROM (SELECT *, {norm('REPORTE')} AS t FROM ({LOAN_EVENTS_SQL}))
+UNION ALL
+SELECT SERIE, CAST(FECHA AS DATE), CASE WHEN {strip('REPORTE')} <> '' THEN {norm('REPORTE')} END FROM (
+  SELECT * FROM ({_event_sql("handover_sheet", "SERIE", "FECHA", "N", na("SERVICIO"), "")})
+  UNION ALL SELECT * FROM ({_event_sql("dispatch_sheet", "SERIE", "FECHA", "N", na("EMPRESA"), "")}))"""
+_PERIODS = f"""
+SELECT SERIE, day AS since, lead(day) OVER (PARTITION BY SERIE ORDER BY day) AS until, places
+FROM (SELECT SERIE, day, list_sort(list(DISTINCT place) FILTER (place IS NOT NULL)) AS places FROM ({_MOVES})
+      WHERE SERIE <> 'NAN' GROUP BY ALL)"""
+_REPAIRS = f"""
+high AS ({HIGH_INDEX_HISTORY_SQL}),
+seen AS (SELECT SERIE, CAST(FECHA AS DATE) AS day, TIPO = 'MANTENIMIENTO_CORRECTIVO' AS repair FROM hist
+         UNION ALL SELECT SERIE, CAST(FECHA AS DATE), {norm('TIPO')} IN ('MANTENIMIENTO CORRECTIVO', 'CORRECTIVO', 'MC') FROM high),
+repairs AS (SELECT DISTINCT SERIE, day FROM seen WHERE repair AND SERIE <> 'NAN')"""
+
+REFERENCE_SQL["repairs_by_unit"] = _wb(f"""
+WITH {_REPAIRS}, periods AS ({_PERIODS}),
+placed AS (SELECT r.SERIE, r.day, unnest(CASE WHEN len(p.places) > 0 THEN p.places ELSE [NULL] END) AS place
+           FROM repairs r LEFT JOIN periods p ON p.SERIE = r.SERIE AND r.day >= p.since AND (p.until IS NULL OR r.day < p.until))
+SELECT place, CAST(year(day) AS INTEGER) AS year, count(*) AS repairs, count(DISTINCT SERIE) AS devices FROM placed GROUP BY ALL""")
+
+REFERENCE_SQL["failure_survival"] = _wb(f"""
+WITH names AS (SELECT workbook, nic_key AS NIC, {norm('first(EQUIPO ORDER BY index_row)')} AS equipo FROM idx GROUP BY ALL),
+days AS (SELECT workbook, NIC, CAST(FECHA AS DATE) AS day, bool_or(TIPO = 'MANTENIMIENTO_PREVENTIVO') AS visit,
+                bool_or(TIPO = 'MANTENIMIENTO_CORRECTIVO') AS failed
+         FROM hist WHERE TIPO <> 'SIN_TIPO' AND CAST(FECHA AS DATE) <= DATE '2025-12-31' GROUP BY ALL),
+runs AS (SELECT equipo, coalesce(n.day, DATE '2025-12-31') - d.day AS days, coalesce(n.failed, false) AS fails
+         FROM days d JOIN names USING (workbook, NIC) LEFT JOIN days n ON n.workbook = d.workbook AND n.NIC = d.NIC
+           AND n.day = (SELECT min(day) FROM days m WHERE m.workbook = d.workbook AND m.NIC = d.NIC AND m.day > d.day)
+         WHERE d.visit),
+ends AS (SELECT equipo, days, count(*) AS failures FROM runs WHERE fails GROUP BY ALL),
+risk AS (SELECT equipo, e.days, failures, count(*) AS at_risk FROM ends e JOIN runs r USING (equipo) WHERE r.days >= e.days GROUP BY ALL)
+SELECT equipo, CAST(days AS INTEGER) AS days, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY equipo ORDER BY days) AS survival FROM risk""")
+
+REFERENCE_SQL["failure_rate_changes"] = _wb(f"""
+WITH {_REPAIRS}, known AS (SELECT SERIE, min(day) AS first FROM seen GROUP BY ALL),
+splits AS (SELECT r.SERIE, r.day, r.day - first AS p, DATE '2025-12-31' - r.day + 1 AS q,
+                  (SELECT count(*) FROM repairs o WHERE o.SERIE = r.SERIE AND o.day < r.day) AS b,
+                  (SELECT count(*) FROM repairs o WHERE o.SERIE = r.SERIE AND o.day BETWEEN r.day AND DATE '2025-12-31') AS a
+           FROM repairs r JOIN known USING (SERIE) WHERE r.day > first AND r.day <= DATE '2025-12-31'),
+scored AS (SELECT *, CASE WHEN b > 0 THEN b * ln(b / p) ELSE 0 END + a * ln(a / q) - (a + b) * ln((a + b) / (p + q)) AS score
+           FROM splits WHERE a / q > b / p),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY SERIE ORDER BY score DESC, day) = 1)
+SELECT SERIE, day AS since, b AS repairs_before, a AS repairs_after, b / p * 365 AS rate_before, a / q * 365 AS rate_after, score
+FROM best WHERE score >= ln(1000)""")
+
+REFERENCE_SQL["service_turnaround"] = f"""
+WITH periods AS ({_PERIODS}),
+stays AS (SELECT DISTINCT SERIE, {norm('REPORTE')} AS company, CAST(FECHA AS DATE) AS since
+          FROM ({_event_sql("dispatch_sheet", "SERIE", "FECHA", "N", na("EMPRESA"), "")}) WHERE SERIE <> 'NAN')
+SELECT company, CAST(year(since) AS INTEGER) AS year, count(*) AS stays, count(*) FILTER (until IS NULL) AS still_out,
+       CAST(median(until - since) AS DOUBLE) AS median_days
+FROM stays JOIN periods USING (SERIE, since) GROUP BY ALL"""
+
+
+def _work_order_backlog_sql() -> str:
+    opened, first = date_ctes("src", "_open", "_opened", "ba")
+    closed, last = date_ctes(first, "_close", "_closed", "bb")
+    return f"""
+WITH src AS (SELECT {na('OT')} AS OT, {na('FECHA_APERTURA')} AS _open, {na('FECHA_CIERRE')} AS _close, {na('SERVICIO')} AS s
+             FROM work_order_sheet), {opened}, {closed},
+orders AS (SELECT min(_opened) AS o, min(_closed) AS c, coalesce(min(CASE WHEN {strip('s')} <> '' THEN {norm('s')} END), 'NAN') AS unit
+           FROM {last} WHERE OT IS NOT NULL GROUP BY OT HAVING min(_opened) IS NOT NULL),
+spans AS (SELECT unit, date_trunc('month', o) AS o, date_trunc('month', CASE WHEN c < o THEN o ELSE c END) AS c FROM orders),
+months AS (SELECT unit, unnest(generate_series(min(o), TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS month FROM spans GROUP BY unit)
+SELECT unit, CAST(month AS DATE) AS month, count(*) FILTER (o = month) AS n_opened, count(*) FILTER (c = month) AS n_closed,
+       count(*) FILTER (o <= month AND (c IS NULL OR c > month)) AS backlog
+FROM months JOIN spans USING (unit) GROUP BY ALL"""
+
+
+REFERENCE_SQL["work_order_backlog"] = _work_order_backlog_sql()
