@@ -564,14 +564,13 @@ def work_order_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_by_arriving_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
-    from clinigrid.streaming import history_by_arriving_workbook as start
+    from clinigrid.streaming import current_rows, history_by_arriving_workbook as start
 
     schema = read_table(spark, base_dir, "sheet_rows").schema
     root = run_folder(spark, "stream-history")
     query = start(spark, _single_file_glob(base_dir, "sheet_rows"), schema, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
-    history_schema = _workbooks(spark, base_dir).history.schema
-    return _read_or_empty(spark, f"{root}/out/history", history_schema).select(*hist.HISTORY_COLUMNS)
+    return current_rows(spark, f"{root}/out", "history", _workbooks(spark, base_dir).history.schema)
 
 
 def _identity_registers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[DataFrame]]:

@@ -7,6 +7,7 @@ so a replayed micro-batch never doubles rows.
 """
 
 from clinigrid.streaming.events import stream_events, loan_events_stream, work_order_events_stream
-from clinigrid.streaming.workbooks import history_by_arriving_workbook
+from clinigrid.streaming.workbooks import current_rows, history_by_arriving_workbook
 
-__all__ = ["stream_events", "loan_events_stream", "work_order_events_stream", "history_by_arriving_workbook"]
+__all__ = ["stream_events", "loan_events_stream", "work_order_events_stream", "history_by_arriving_workbook",
+           "current_rows"]
