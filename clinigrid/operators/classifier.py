@@ -9,7 +9,9 @@ all training rows and scores every row.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -27,18 +29,22 @@ def maintenance_label(tipo: Column) -> Column:
     return F.when(tipo.isin(CORRECTIVE, PREVENTIVE), tipo)
 
 
-def _candidates() -> list[Pipeline]:
-    tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
-    merged = SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__")
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Replace ``_text`` by hashed counts of its words (``_words``) and of words and word pairs (``_pairs``)."""
+    for step in (
+        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
+        SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__"),
+        HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="_terms", outputCol="_pairs", numFeatures=NUM_FEATURES),
+    ):
+        rows = step.transform(rows)
+    return rows.drop("_text", "_tokens", "_bigrams", "_terms")
 
-    def counts(terms: str) -> HashingTF:
-        return HashingTF(inputCol=terms, outputCol="_tf", numFeatures=NUM_FEATURES)
 
-    return [
-        Pipeline(stages=[tokens, bigrams, merged, counts("_terms"), NaiveBayes(featuresCol="_tf", labelCol="_y", smoothing=0.3)]),
-        Pipeline(stages=[tokens, counts("_tokens"), LogisticRegression(featuresCol="_tf", labelCol="_y", regParam=0.1, maxIter=30)]),
-    ]
+def _candidates() -> list[Estimator]:
+    return [NaiveBayes(featuresCol="_pairs", labelCol="_y", smoothing=0.3),
+            LogisticRegression(featuresCol="_words", labelCol="_y", regParam=0.1, maxIter=30)]
 
 
 def without_summary(model):
@@ -50,13 +56,11 @@ def without_summary(model):
     return model
 
 
-def _fit(candidate: Pipeline, rows: DataFrame) -> PipelineModel:
-    model = candidate.fit(rows)
-    without_summary(model.stages[-1])
-    return model
+def _fit(candidate: Estimator, rows: DataFrame) -> Model:
+    return without_summary(candidate.fit(rows))
 
 
-def _best_model(train: DataFrame) -> PipelineModel:
+def _best_model(train: DataFrame) -> Model:
     """The candidate with the best two-fold accuracy over whole sheets, fitted on all of ``train``."""
     fold = F.pmod(F.xxhash64("workbook", "sheet_idx"), F.lit(2))
     halves = [train.filter(fold == k) for k in (0, 1)]
@@ -64,10 +68,14 @@ def _best_model(train: DataFrame) -> PipelineModel:
     if any(half.select("_y").distinct().count() < 2 for half in halves):
         return _fit(candidates[1], train)
 
-    def right(candidate: Pipeline) -> int:
-        return sum(_fit(candidate, halves[1 - k]).transform(halves[k]).filter("prediction = _y").count() for k in (0, 1))
+    def right(trial: tuple[Estimator, int]) -> int:
+        candidate, k = trial
+        return _fit(candidate, halves[1 - k]).transform(halves[k]).filter("prediction = _y").count()
 
-    return _fit(max(candidates, key=right), train)
+    # The four trials are many small jobs each; side by side they share the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(right, [(candidate, k) for candidate in candidates for k in (0, 1)]))
+    return _fit(candidates[0] if found[0] + found[1] >= found[2] + found[3] else candidates[1], train)
 
 
 def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFrame:
@@ -77,12 +85,12 @@ def maintenance_type_classifier(log: DataFrame, train_filter: Column) -> DataFra
     them are used). Returns workbook, sheet_idx, row_idx, label, predicted and score,
     the estimated chance of corrective maintenance.
     """
-    rows = checkpointed(log.select(
+    rows = checkpointed(_with_features(log.select(
         "workbook", "sheet_idx", "row_idx",
         maintenance_label(F.col("TIPO")).alias("label"),
         F.coalesce(F.col("REPORTE"), F.lit("")).alias("_text"),
         train_filter.alias("_train"),
-    ))  # fitting reads the rows several times; compute them once
+    )))  # fitting reads the rows several times; count their words once
     train = rows.filter(F.col("_train") & F.col("label").isNotNull()).withColumn(
         "_y", (F.col("label") == CORRECTIVE).cast("double"))
     classes = {r[0] for r in train.select("_y").distinct().collect()}

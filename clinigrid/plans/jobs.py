@@ -186,7 +186,7 @@ def read_refreshed_events(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = [spark.createDataFrame([], schema)]
     for dataset in EVENT_DATASETS:
         if dataset in written:
-            events = read_raw_csv(spark, f"{base}/processed/{dataset}")
+            events = read_raw_csv(spark, f"{base}/processed/{dataset}", keep_empty=True)
             parts.append(events.select(F.lit(dataset).alias("dataset"), F.col("FECHA").cast("timestamp_ntz").alias("FECHA"),
                                        *EVENT_COLUMNS[1:]))
     return reduce(DataFrame.unionByName, parts)

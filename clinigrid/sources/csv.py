@@ -33,12 +33,16 @@ WRITE_OPTIONS = {
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False) -> DataFrame:
     """Read a headed CSV export with every column as text.
 
-    ``multi_line=False`` lets Spark split large files that hold no quoted newlines.
+    ``multi_line=False`` lets Spark split large files that hold no quoted newlines. With ``keep_empty`` a quoted
+    empty cell is an empty text, as :func:`write_csv` writes it, and only an unquoted one is null.
     """
-    return spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
+    options = {**READ_OPTIONS, "multiLine": str(multi_line).lower()}
+    if keep_empty:
+        options["nullValue"] = "\0"  # the parser's mark for a cell without text; else it equals an empty text
+    return spark.read.options(**options).csv(path)
 
 
 def read_raw_csv_if_exists(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame | None:

@@ -153,3 +153,10 @@ def test_refresh_keeps_cells_and_forgets_missing_sheets(spark, scratch):
     assert rows(found) == [event, event, ("ap", D(2021, 2, 1), "PRESTAMO", "UCI A UTI", "AP-1", "S1")]
     jobs.refresh_tracking_data(spark, spark.createDataFrame(lent, schema), scratch + "/out")
     assert [r["dataset"] for r in jobs.read_refreshed_events(spark, scratch + "/out").collect()] == ["ap"]
+
+
+def test_refresh_tells_empty_texts_from_nulls(spark, scratch):
+    grid = [(TRACKING_WORKBOOK, "HDV IM≥12", 7, n, cells) for n, cells in enumerate((["FECHA", "SERIE", "ACTIVIDAD"], ["01-02-2021", "S1", "x"], ["02-02-2021", "S1", None]), 1)]
+    jobs.refresh_tracking_data(spark, spark.createDataFrame(grid, "workbook string, sheet string, sheet_idx long, row_idx long, cells array<string>"), scratch + "/out")
+    found = jobs.read_refreshed_events(spark, scratch + "/out").orderBy("FECHA").collect()
+    assert [(r["TIPO"], r["DOCUMENTO"], r["REPORTE"]) for r in found] == [("", "", "x"), ("", "", None)]
