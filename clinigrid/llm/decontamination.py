@@ -1,7 +1,7 @@
 """Documents that contain benchmark items, found by greedy string tiling.
 
-A document and an item become candidates when they share a run of five words. Running
-Karp-Rabin matching (Wise, "YAP3", SIGCSE 1996) then marks their longest common run of
+A document and an item become candidates when the runs of three words that they share could cover
+enough of the item: tiles are no shorter, so no leak is missed. Running Karp-Rabin matching (Wise, "YAP3", SIGCSE 1996) then marks their longest common run of
 words, the next longest among the words not yet marked, and so on. The share of the item's
 words that the tiles cover does not depend on their order, so passages that were
 rearranged are caught as well.
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.llm.words import chunks, hashed_words, per_text, runs, ship_by_value
+from clinigrid.llm.words import chunks, hashed_words, per_text, runs, ship_by_value, spaced
 from clinigrid.session import checkpointed
 
-SEED_WORDS = 5
 MIN_TILE = 3
 COVERAGE = 0.8
 FILTER_BITS = 22
+PAIRS = 1 << 20  # equal pairs of places that are looked at together; bounds the memory of repetitive texts
 
 
 def common_runs(text: np.ndarray, item: np.ndarray, width: int) -> list[tuple[int, int, int]]:
@@ -31,16 +31,26 @@ def common_runs(text: np.ndarray, item: np.ndarray, width: int) -> list[tuple[in
     a, b = runs(text, width), runs(item, width)
     order = np.argsort(b, kind="stable")
     low, high = np.searchsorted(b[order], a, "left"), np.searchsorted(b[order], a, "right")
-    i = np.repeat(np.arange(len(a)), high - low)
-    if not len(i):
+    ends, start, found = np.cumsum(high - low), 0, []
+    while start < len(a) and ends[-1] > (before := ends[start - 1] if start else 0):
+        stop = max(start + 1, int(np.searchsorted(ends, before + PAIRS, "right")))
+        count = (high - low)[start:stop]
+        i = np.repeat(np.arange(start, stop), count)
+        j = order[np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low[start:stop], count)]
+        found.append(_joined(i, j - i, np.ones(len(i), np.int64)))
+        start = stop
+    if not found:
         return []
-    first = np.cumsum(high - low) - (high - low)
-    j = order[np.arange(len(i)) - np.repeat(first, high - low) + np.repeat(low, high - low)]
-    by = np.lexsort((i, j - i))
-    i, j = i[by], j[by]
-    new = np.flatnonzero(np.append(True, (np.diff(i) != 1) | (np.diff(j) != 1)))
-    lengths = np.diff(np.append(new, len(i))) + width - 1
-    return list(zip(lengths.tolist(), i[new].tolist(), j[new].tolist()))
+    i, shift, n = _joined(*map(np.concatenate, zip(*found)))
+    return list(zip((n + width - 1).tolist(), i.tolist(), (i + shift).tolist()))
+
+
+def _joined(i: np.ndarray, shift: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of ``n`` places from ``i`` on, joined where one follows another with the same shift."""
+    by = np.lexsort((i, shift))
+    i, shift, n = i[by], shift[by], n[by]
+    new = np.flatnonzero(np.append(True, (i[1:] != i[:-1] + n[:-1]) | (np.diff(shift) != 0))[:len(i)])
+    return i[new], shift[new], np.add.reduceat(n, new) if len(new) else n
 
 
 def tile(text: np.ndarray, item: np.ndarray, min_tile: int = MIN_TILE) -> list[tuple[int, int, int]]:
@@ -67,41 +77,57 @@ def tile(text: np.ndarray, item: np.ndarray, min_tile: int = MIN_TILE) -> list[t
 
 
 class BenchmarkBlock:
-    """Some benchmark items and an index of the word runs that make a text a candidate."""
+    """Some benchmark items and an index of their shortest possible tiles."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array):
-        self.ids, self.items = ids, per_text(texts, np.copy)
+    def __init__(self, ids: pa.Array, texts: pa.Array, min_tile: int = MIN_TILE):
+        self.ids, self.items = ids, per_text(spaced(texts), np.copy)
+        self.sizes = np.array([len(x) for x in self.items], np.int64)
         self.seeds = {}
-        for width in {min(SEED_WORDS, len(x)) for x in self.items} - {0}:  # shorter items: all their words
-            own = [(runs(x, width), k) for k, x in enumerate(self.items) if min(SEED_WORDS, len(x)) == width]
+        for width in {min(min_tile, len(x)) for x in self.items} - {0}:  # shorter items: all their words
+            own = [(runs(x, width), k) for k, x in enumerate(self.items) if min(min_tile, len(x)) == width]
             keys = np.concatenate([r for r, _ in own])
             owner = np.concatenate([np.full(len(r), k) for r, k in own])
+            place = np.concatenate([np.arange(len(r)) for r, _ in own])
             order = np.argsort(keys, kind="stable")
             likely = np.zeros(1 << FILTER_BITS, bool)
             likely[keys >> np.uint64(64 - FILTER_BITS)] = True
-            self.seeds[width] = keys[order], owner[order], likely
+            self.seeds[width] = keys[order], owner[order], place[order], likely
 
-    def candidates(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) pairs that share a seed."""
-        found = set()
-        for width, (keys, owner, likely) in self.seeds.items():
+    def candidates(self, words: np.ndarray, bounds: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """(text, item) pairs in which shared tiles of the least width cover enough of the item, overlaps allowed."""
+        for width, (keys, owner, place, likely) in self.seeds.items():
             mine = runs(words, width)
             at = np.flatnonzero(likely[mine >> np.uint64(64 - FILTER_BITS)])
             text = np.searchsorted(bounds, at, "right") - 1
             inside = at + width <= bounds[text + 1]
             at, text = at[inside], text[inside]
             low, high = np.searchsorted(keys, mine[at], "left"), np.searchsorted(keys, mine[at], "right")
-            for t, a, b in np.unique(np.stack((text, low, high), 1)[high > low], axis=0).tolist():
-                found.update((t, k) for k in owner[a:b].tolist())
-        return found
+            text, low, high = np.unique(np.stack((text, low, high), 1)[high > low], axis=0).T
+            ends, start = np.cumsum(high - low), 0
+            while start < len(text):  # a few texts at a time, since common words are in many items
+                stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right"))
+                stop = int(np.searchsorted(text, text[max(start, stop - 1)], "right"))
+                count = (high - low)[start:stop]
+                entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low[start:stop], count)
+                pair = np.repeat(text[start:stop], count) * len(self.items) + owner[entry]
+                by = np.lexsort((place[entry], pair))
+                pair, spot = pair[by], place[entry][by]
+                new = np.append(True, np.diff(pair) != 0)
+                covered = np.full(len(pair), width)
+                covered[1:][~new[1:]] = np.minimum(np.diff(spot)[~new[1:]], width)
+                share = np.add.reduceat(covered, np.flatnonzero(new))
+                t, k = np.divmod(pair[new], len(self.items))
+                enough = share >= coverage * self.sizes[k]
+                yield from zip(t[enough].tolist(), k[enough].tolist())
+                start = stop
 
     def leaks(self, texts: pa.Array, coverage: float, min_tile: int) -> list[list[dict]]:
         """For every text the items of which at least ``coverage`` of the words are covered."""
         out = []
         for part in chunks(texts):
-            words, bounds = hashed_words(part)
+            words, bounds = hashed_words(spaced(part))
             found = [[] for _ in range(len(part))]
-            for t, k in sorted(self.candidates(words, bounds)):
+            for t, k in sorted(self.candidates(words, bounds, coverage)):
                 tiles = tile(words[bounds[t]:bounds[t + 1]], self.items[k], min_tile)
                 share = sum(n for n, _, _ in tiles) / len(self.items[k])
                 if share >= coverage:
@@ -110,17 +136,17 @@ class BenchmarkBlock:
         return out
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, most: int) -> Iterator[BenchmarkBlock]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, most: int, min_tile: int) -> Iterator[BenchmarkBlock]:
     """The benchmark in blocks of at most ``most`` characters, or of one longer item."""
     rows, size = [], 0
     for row in benchmark.select(id_col, text_col).filter(F.col(text_col).isNotNull()).toLocalIterator():
         if rows and size + len(row[1]) > most:
-            yield BenchmarkBlock(pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]))
+            yield BenchmarkBlock(pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]), min_tile)
             rows, size = [], 0
         rows.append(row)
         size += len(row[1])
     if rows:
-        yield BenchmarkBlock(pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]))
+        yield BenchmarkBlock(pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]), min_tile)
 
 
 def _leaks(block: BenchmarkBlock, text: Column, id_type: str, coverage: float, min_tile: int) -> Column:
@@ -148,7 +174,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     id_type = benchmark.schema[item_col].dataType.simpleString()
     found = docs.select(id_col, F.lit(None).cast(id_type).alias(item_col), F.lit(0.0).alias("coverage"),
                         F.lit(0).alias("tiles")).limit(0)
-    for n, block in enumerate(_blocks(benchmark, item_col, item_text_col, block_chars)):
+    for n, block in enumerate(_blocks(benchmark, item_col, item_text_col, block_chars, min_tile)):
         leaks = docs.select(F.col(id_col), F.explode(_leaks(
             block, F.col(text_col), id_type, coverage, min_tile)).alias("_leak")).select(
             id_col, F.col("_leak.item").alias(item_col), "_leak.coverage", "_leak.tiles")
@@ -161,7 +187,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
                       block_chars: int = 8_000_000) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged."""
     id_type = benchmark.schema[item_col].dataType.simpleString()
-    for n, block in enumerate(_blocks(benchmark, item_col, item_text_col, block_chars)):
+    for n, block in enumerate(_blocks(benchmark, item_col, item_text_col, block_chars, min_tile)):
         docs = (checkpointed(docs) if n else docs).filter(
             F.size(_leaks(block, F.col(text_col), id_type, coverage, min_tile)) == 0)
     return docs

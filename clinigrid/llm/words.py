@@ -126,6 +126,23 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + span], values[width - span:])
 
 
+# Scripts written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts in which :func:`hashed_words` finds the words of any script.
+
+    Signs outside ASCII, such as curly quotes and no-break spaces, become spaces, and every character of a
+    script without spaces stands alone.
+    """
+    odd = pc.fill_null(pc.match_substring_regex(texts, rf"[^\x00-\x7F\p{{L}}\p{{M}}\p{{N}}]|{UNSPACED}"), False)
+    if not pc.any(odd).as_py():
+        return texts
+    changed = pc.replace_substring_regex(texts.filter(odd), r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", " ")
+    return pc.replace_with_mask(texts, odd, pc.replace_substring_regex(changed, f"({UNSPACED})", r" \1 "))
+
+
 def per_text(texts: pa.Array, value: Callable[[np.ndarray], object]) -> list:
     """``value(word hashes)`` of every text."""
     out = []

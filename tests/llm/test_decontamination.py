@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import regex as re
 
 from clinigrid.llm.decontamination import benchmark_leaks, drop_contaminated, tile
 
@@ -58,3 +60,42 @@ def test_leaks(spark, docs_of, sentences):
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def plain_words(text):
+    """Words of any script: runs of letters, marks and digits; each character of a script without spaces."""
+    return re.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
+
+
+def test_every_pair_that_tiles_cover_is_found(spark, docs_of, sentences):
+    pick = random.Random(8)
+    items = [sentences(k, n) for k, n in enumerate((40, 12, 7, 3, 2))] + ["la la le la la la le la", "这是一个关于数据清洗的测试问题请选择正确答案", "«uno» dos"]
+
+    def pieces(text, size, drop=0.0):
+        words = text.split()
+        parts = [" ".join(words[k:k + size]) for k in range(0, len(words), size)]
+        pick.shuffle(parts)
+        return " … ".join(p if pick.random() >= drop else "otra cosa" for p in parts)
+
+    texts = [pieces(item, size, drop) for item in items for size in (2, 3, 4, 5) for drop in (0, 0.2)]
+    texts += [" ".join(w if k % 5 else "x" for k, w in enumerate(items[0].split())), "“" + "” “".join(items[1].split()) + "”",
+              items[1].replace(" ", "\u00a0"), f"前言{items[6]}。后记", f"{items[6][9:]}，{items[6][:9]}", "la " * 300, "uno, dos"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (round(r["coverage"], 9), r["tiles"]) for r in benchmark_leaks(docs_of(texts), benchmark).collect()}
+    expected = {}
+    for d, text in enumerate(texts):
+        for k, item in enumerate(items):
+            words = plain_words(item)
+            tiles = plain_tiles(plain_words(text), words, min(3, len(words)))
+            share = sum(n for n, _, _ in tiles) / len(words)
+            if share >= 0.8:
+                expected[d, k] = round(share, 9), len(tiles)
+    assert found == expected and len(expected) > 40
+
+
+def test_repetitive_texts_need_little_memory():
+    text, item = np.full(200_000, 7, np.uint64), np.full(500, 7, np.uint64)
+    tracemalloc.start()
+    assert tile(text, item) == [(500, 0, 0)]
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
