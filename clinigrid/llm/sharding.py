@@ -3,12 +3,13 @@
 Records get a 64-bit key: a hash of what should stay together, then a hash of the record.
 Keys drawn with a chance in proportion to the record's size give the quantiles at which the
 key space is cut into ranges. The ranges are measured exactly, overfull ones are subdivided,
-and consecutive ranges make up the shards. A range is small enough for one task, so records
+and all are dealt to the shards, the largest first. A range is small enough for one task, so records
 are numbered within ranges and no shard is ever gathered in one place.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -94,16 +95,22 @@ def find_splitters(sized: DataFrame, total: int, pieces: int, group_limit: int)
         splitters = np.unique(np.concatenate([splitters, *new]))
 
 
-def fill_shards(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of every range: consecutive ranges, each shard near an equal share of what is left."""
-    out, shard, held, left = np.zeros(len(sizes), np.int64), 0, 0, int(sizes.sum())
-    for k, size in enumerate(sizes.tolist()):
-        if held and shard < shards - 1 and held + size / 2 > (held + left) / (shards - shard):
-            shard, held = shard + 1, 0
-        out[k] = shard
-        held += size
-        left -= size
-    return out
+def fill_shards(sizes: np.ndarray, bundles: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of every range: the largest goes first, always to the emptiest shard.
+
+    Ranges of one bundle stay together if they fit in an equal share of all.
+    """
+    _, first, bundle = np.unique(bundles, return_index=True, return_inverse=True)
+    together = np.bincount(bundle, sizes, len(first)) <= sizes.sum() / shards
+    # One item per bundle that stays together, one per range of the others.
+    item = np.where(together[bundle], first[bundle], np.arange(len(sizes)))
+    weight = np.bincount(item, sizes, len(sizes))
+    held, into = [(0.0, k) for k in range(shards)], np.zeros(len(sizes), np.int64)
+    items = np.unique(item)
+    for k in items[np.argsort(-weight[items], kind="stable")].tolist():
+        into[k] = held[0][1]
+        heapq.heapreplace(held, (held[0][0] + float(weight[k]), held[0][1]))
+    return into[item]
 
 
 def into_shards(docs: DataFrame, group: Column, record: Column, size: Column, shards: int = 40,
@@ -120,9 +127,14 @@ def into_shards(docs: DataFrame, group: Column, record: Column, size: Column, sh
     pieces = max(shards * RANGES_PER_SHARD, math.ceil(total / range_bytes))
     group_limit = max(2 * total // pieces, min(total // (4 * shards), 2 * range_bytes))
     splitters, ranges = find_splitters(sized, total, pieces, group_limit)
-    shard, n = fill_shards(ranges["size"].to_numpy(), shards), ranges["n"].to_numpy()
-    before = np.cumsum(n) - n
-    first = before - before[np.searchsorted(shard, shard)] if len(n) else n
+    n, low, high = (ranges[c].to_numpy() for c in ("n", "low", "high"))
+    # Ranges that are pieces of one large group follow each other.
+    bundles = np.cumsum(np.append(True, low[1:] | GROUP_END != high[:-1] | GROUP_END))[:len(n)]
+    shard = fill_shards(ranges["size"].to_numpy(), bundles, shards)
+    order = np.argsort(shard, kind="stable")
+    before = np.cumsum(n[order]) - n[order]
+    first = np.empty_like(n)
+    first[order] = before - before[np.searchsorted(shard[order], shard[order])] if len(n) else before
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
     key, place, nth, into, start = (unused(docs, c) for c in ("_key", "_range", "_nth", "_shard", "_first"))
     where = docs.sparkSession.createDataFrame(pa.table({place: ranges["range"], into: shard, start: first}))

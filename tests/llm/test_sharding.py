@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -40,3 +41,12 @@ def test_long_repeated_few_and_no_rows(docs_of):
     assert len(check(same, 4)[0]) == 50
     assert len(check(docs_of(["a", "b"]), 40)[0]) == 2
     assert check(docs_of(["a"]).limit(0), 4)[0] == []
+
+
+def test_few_uneven_documents_fill_shards_evenly(docs_of):
+    pick = random.Random(2)
+    texts = ["w" * int(pick.lognormvariate(7, 1)) for _ in range(1_000)]
+    texts += ["copy " * 300] * 25  # larger than a range, but not than a shard
+    rows, sizes = check(docs_of(texts), 40)
+    assert len(sizes) == 40 and max(sizes.values()) <= 1.05 * min(sizes.values())
+    assert len({shard for shard, _, _, text in rows if text.startswith("copy")}) == 1
