@@ -6,6 +6,9 @@ their leading words. Words with digits are variable fields. The rest of the line
 more field: it is cut into five sections, and a template leaves one of them open. Lines of one
 template thus agree in four fifths of their words. A template is a hash, so templates are
 counted by an ordinary aggregation instead of comparing lines with each other.
+
+Most templates occur in one text only. A first pass finds those in two texts or more; a second one
+takes up only their lines. Whole texts move once, and only those that change.
 """
 
 from __future__ import annotations
@@ -13,17 +16,21 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinigrid.llm.passages import STRETCHES, repeated_stretches, without
+from clinigrid.llm.sieve import passes, passing, sieve_of
 from clinigrid.llm.words import BASE, INVERSE, chunks, hashed_words, mix, powers, ship_by_value, unused
+from clinigrid.session import checkpointed
 
 LEADING = 3
 SECTIONS = 5
 
 
-def _templates(lines: pa.Array) -> pa.Array:
-    """The hashes of every line's templates; null for a line without words."""
+def _templates(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of every line's templates, and where its words begin and end among all words."""
     words, bounds = hashed_words(lines, fields=True)
     first, count = bounds[:-1], np.diff(bounds)
     sums = np.zeros(len(words) + 1, np.uint64)
@@ -36,61 +43,89 @@ def _templates(lines: pa.Array) -> pa.Array:
         rest = (sums[bounds[1:]] - sums[high] + sums[low] - sums[first]) * shift
         opened = np.where(high > low, k + 1, 0).astype(np.uint64)  # an empty section: the whole line
         keys[:, k] = mix(rest ^ mix(count.astype(np.uint64) * np.uint64(8) + opened))
-    offsets = pa.array(np.arange(len(lines) + 1, dtype=np.int32) * SECTIONS)
-    return pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)), mask=pa.array(count == 0))
+    return keys, bounds
+
+
+def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of some texts (cut at newlines), and where each text begins and ends among them."""
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    return lines.flatten(), np.append(0, np.cumsum(lines.value_lengths().to_numpy()))
 
 
 def line_templates(text: Column) -> Column:
-    """For every line of a text (cut at newlines) the hashes of its templates, or null."""
-    @F.arrow_udf("array<array<long>>")
+    """The hashes of the templates of all lines of a text."""
+    @F.arrow_udf("array<long>")
     def of(texts: pa.Array) -> pa.Array:
-        out = []
+        out = [pa.array([], pa.list_(pa.int64()))]
         for part in chunks(texts):
-            lines = pc.split_pattern(pc.fill_null(part, ""), "\n")
-            out.append(pa.ListArray.from_arrays(lines.offsets, _templates(lines.flatten())) if not lines.offset
-                       else pa.array(_templates(lines.flatten()).to_pylist()))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.list_(pa.int64())))
+            lines, ends = _lines(part)
+            keys, bounds = _templates(lines)
+            filled = np.diff(bounds) > 0
+            ends = np.append(0, np.cumsum(filled))[ends] * SECTIONS
+            out.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[filled].ravel().view(np.int64))))
+        return pa.concat_arrays(out)
 
     return of(text)
 
 
-def without_lines(text: Column, gone: Column) -> Column:
-    """The text without the lines whose numbers (from 0) are in ``gone``, which may be null."""
-    @F.arrow_udf("string")
-    def of(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        out = []
-        for t, g in zip(texts, numbers):
-            dropped = set(g.as_py() or ())
-            out.append("\n".join(x for k, x in enumerate(t.as_py().split("\n")) if k not in dropped) if dropped else t.as_py())
-        return pa.array(out, pa.string())
+def _lines_of(text: Column, likely: Broadcast) -> Column:
+    """Rows for the templates that pass the sieve ``likely``: ``key``, number of the ``line``, and the
+    places where its words ``begin`` and ``end`` in the text."""
+    @F.arrow_udf("array<struct<key:long,line:int,begin:int,end:int>>")
+    def of(texts: pa.Array) -> pa.Array:
+        names = ["key", "line", "begin", "end"]
+        out = [pa.array([], pa.list_(pa.struct([("key", pa.int64()), *[(name, pa.int32()) for name in names[1:]]])))]
+        for part in chunks(texts):
+            lines, ends = _lines(part)
+            keys, bounds = _templates(lines)
+            line, section = np.nonzero(passing(likely, keys) & (np.diff(bounds) > 0)[:, None])
+            start = np.repeat(ends[:-1], np.diff(ends))[line]  # the first line of the same text
+            places = [line - start, bounds[line] - bounds[start], bounds[line + 1] - bounds[start]]
+            rows = pa.StructArray.from_arrays(
+                [pa.array(keys[line, section].view(np.int64)), *[pa.array(p.astype(np.int32)) for p in places]], names)
+            out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(line, ends).astype(np.int32)), rows))
+        return pa.concat_arrays(out)
 
-    return of(text, gone)
+    return of(text)
 
 
-def recurring_templates(docs: DataFrame, min_texts: int, text_col: str = "text") -> DataFrame:
-    """Templates (``key``) that lines of at least ``min_texts`` different texts follow."""
-    found = docs.select(F.xxhash64(text_col).alias("copy"), F.explode(line_templates(F.col(text_col))).alias("keys")).select(
-        "copy", F.explode("keys").alias("key")).distinct()
-    return found.groupBy("key").count().filter(F.col("count") >= min_texts).select("key")
+def _recurring(texts: DataFrame, min_texts: int, cut: DataFrame | None) -> DataFrame:
+    """For every text (``copy`` is its hash) the numbers of its ``lines`` to drop."""
+    keys = texts.select("copy", F.explode(line_templates(F.col("text"))).alias("key")).groupBy("key").agg(
+        F.min("copy").alias("first"), F.max("copy").alias("last")).filter(F.lit(min_texts < 2) | F.expr("first < last"))
+    rows = texts.select("copy", F.inline(_lines_of(F.col("text"), sieve_of(keys, "key"))))
+    if cut is not None:
+        rows = rows.join(cut, "copy", "left").filter(
+            "stretches is null or not exists(stretches, s -> s.begin < end and s.end > begin)")
+    rows = checkpointed(rows.select("copy", "line", "key").distinct())
+    often = rows.select("copy", "key").distinct().groupBy("key").count().filter(F.col("count") >= min_texts)
+    return rows.join(often, "key", "left_semi").groupBy("copy").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, text_col: str = "text",
-                         dropped_col: str = "lines_dropped") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, text_col: str = "text", dropped_col: str = "lines_dropped",
+                         passages: bool = False) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text_col``, and how many they were.
 
     A line goes if one of its templates occurs in at least ``min_texts`` different texts;
     copies of a text count once, so that a document does not vanish for having copies. Lines
     without a letter or digit stay. Null texts stay null.
+
+    With ``passages``, every passage of 50 words or more is also left in only one of the different texts
+    that have it, wherever its lines break. Lines that lose words to this neither count nor go as
+    recurring lines, so that of near copies one keeps its lines.
     """
-    copy, gone = unused(docs, "_copy"), unused(docs, "_gone")
-    keyed = docs.withColumn(copy, F.xxhash64(text_col))
-    lines = keyed.select(copy, F.posexplode(line_templates(F.col(text_col))).alias("line", "keys")).select(
-        copy, "line", F.explode("keys").alias("key"))
-    found = lines.join(recurring_templates(docs, min_texts, text_col), "key", "left_semi").groupBy(copy).agg(
-        F.collect_set("line").alias(gone))
-    kept = [without_lines(F.col(c), F.col(gone)).alias(c) if c == text_col else c for c in docs.columns if c != dropped_col]
-    return keyed.join(found, copy, "left").select(
-        *kept, F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).alias(dropped_col))
+    copy, stretches, lines = (unused(docs, name) for name in ("_copy", "_stretches", "_lines"))
+    texts = docs.select(F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
+    cut = checkpointed(repeated_stretches(texts)) if passages else None
+    found = _recurring(texts, min_texts, cut)
+    found = found.join(cut, "copy", "full") if passages else found.withColumn("stretches", F.lit(None).cast(STRETCHES))
+    found = checkpointed(found.select(F.col("copy").alias(copy), F.col("stretches").alias(stretches), F.col("lines").alias(lines)))
+    keyed, changes = docs.withColumn(copy, F.xxhash64(text_col)), passes(sieve_of(found, copy), F.col(copy))
+    changed = keyed.filter(changes).join(found, copy, "left").select(
+        *[without(F.col(c), F.col(stretches), F.col(lines)).alias(c) if c == text_col else c for c in docs.columns if c != dropped_col],
+        F.coalesce(F.array_size(lines), F.lit(0)).alias(dropped_col))
+    return changed.unionByName(keyed.filter(~changes).select(
+        *[c for c in docs.columns if c != dropped_col], F.lit(0).alias(dropped_col)))
 
 
 ship_by_value(__name__)

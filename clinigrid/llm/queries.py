@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinigrid.llm import (
-    decontamination, language, lines, mixing, passages, sharding, simhash, substrings, toxicity, vectors,
+    decontamination, language, lines, mixing, sharding, simhash, substrings, toxicity, vectors,
 )
 from clinigrid.llm import personal_data as personal
 from clinigrid.llm.words import read_texts
@@ -91,7 +91,7 @@ def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the long passages that another one keeps, and without the lines
     whose template recurs across documents; ``lines_dropped`` counts the latter."""
     docs = read_texts(spark, base_dir).select("doc_id", "text")
-    return lines.drop_recurring_lines(checkpointed(passages.drop_repeated_passages(docs)))
+    return lines.drop_recurring_lines(docs, passages=True)
 
 
 def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
