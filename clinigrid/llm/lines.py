@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinigrid.llm.passages import STRETCHES, repeated_stretches, without
+from clinigrid.llm.passages import CACHED, STRETCHES, repeated_stretches, without
 from clinigrid.llm.sieve import passes, passing, sieve_of
 from clinigrid.llm.words import BASE, INVERSE, chunks, hashed_words, mix, powers, ship_by_value, unused
 from clinigrid.session import checkpointed
@@ -57,7 +57,7 @@ def line_templates(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def of(texts: pa.Array) -> pa.Array:
         out = [pa.array([], pa.list_(pa.int64()))]
-        for part in chunks(texts):
+        for part in chunks(texts, CACHED):
             lines, ends = _lines(part)
             keys, bounds = _templates(lines)
             filled = np.diff(bounds) > 0
@@ -75,7 +75,7 @@ def _lines_of(text: Column, likely: Broadcast) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         names = ["key", "line", "begin", "end"]
         out = [pa.array([], pa.list_(pa.struct([("key", pa.int64()), *[(name, pa.int32()) for name in names[1:]]])))]
-        for part in chunks(texts):
+        for part in chunks(texts, CACHED):
             lines, ends = _lines(part)
             keys, bounds = _templates(lines)
             line, section = np.nonzero(passing(likely, keys) & (np.diff(bounds) > 0)[:, None])

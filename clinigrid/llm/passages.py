@@ -25,20 +25,20 @@ from clinigrid.session import checkpointed
 PASSAGE = 50
 PART = 13  # words of the shorter runs
 WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")  # the words that ``hashed_words`` counts
+CACHED = 1 << 17  # bytes of text hashed together; their running sums stay in a processor's cache
 STRETCHES = "array<struct<begin:int,end:int>>"
 
 
 def _neighbours(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Passages of some texts: the text of each, its place there and among all words, its key and the
-    hashes of all runs; and where a text or key begins in that list, with its length at the end."""
+    """Passages of some texts: the text of each, its place there and among all words, its key; where a
+    text or key begins in that list, with its length at the end; and the hashes of all words."""
     words, bounds = hashed_words(texts)
-    whole = runs(words, PASSAGE)
-    key = least(runs(words, PART), PASSAGE - PART + 1) if len(whole) else whole
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[:len(whole)]
-    at = np.flatnonzero(np.arange(len(whole)) + PASSAGE <= bounds[owner + 1])  # within one text
+    key = least(runs(words, PART), PASSAGE - PART + 1) if len(words) >= PASSAGE else np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[:len(key)]
+    at = np.flatnonzero(np.arange(len(key)) + PASSAGE <= bounds[owner + 1])  # within one text
     key, owner = key[at], owner[at]
     new = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(owner) != 0))[:len(at)])
-    return owner, at - bounds[owner], at, key, whole, np.append(new, len(at))
+    return owner, at - bounds[owner], at, key, np.append(new, len(at)), words
 
 
 def _keys(text: Column) -> Column:
@@ -46,8 +46,8 @@ def _keys(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def of(texts: pa.Array) -> pa.Array:
         out = [pa.array([], pa.list_(pa.int64()))]
-        for part in chunks(texts):
-            owner, _, _, key, _, new = _neighbours(part)
+        for part in chunks(texts, CACHED):
+            owner, _, _, key, new, _ = _neighbours(part)
             ends = np.searchsorted(owner[new[:-1]], np.arange(len(part) + 1)).astype(np.int32)
             out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(key[new[:-1]].view(np.int64))))
         return pa.concat_arrays(out)
@@ -63,11 +63,11 @@ def _passages(text: Column, likely: Broadcast) -> Column:
     @F.arrow_udf("array<struct<key:long,place:int,hashes:array<int>>>")
     def of(texts: pa.Array) -> pa.Array:
         out = [pa.array([], pa.list_(kind))]
-        for part in chunks(texts):
-            owner, place, at, key, whole, new = _neighbours(part)
+        for part in chunks(texts, CACHED):
+            owner, place, at, key, new, words = _neighbours(part)
             wanted = passing(likely, key[new[:-1]])
             first, count = new[:-1][wanted], np.diff(new)[wanted]
-            opened = whole[at[np.repeat(wanted, np.diff(new))]]
+            opened = runs(words, PASSAGE)[at[np.repeat(wanted, np.diff(new))]]
             hashes = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)),
                                               pa.array((opened >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             rows = pa.StructArray.from_arrays(
