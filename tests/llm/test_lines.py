@@ -24,3 +24,13 @@ def test_copies_count_once_and_odd_rows(docs_of, sentences):
     assert [r["text"] for r in rows[:34]] == texts[:34]
     assert all(passage not in r["text"] for r in rows[34:]) and {r["lines_dropped"] for r in rows[34:]} == {1}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_that_lose_a_passage_neither_count_nor_go(docs_of, sentences):
+    passage, notice = sentences(1, 60), "All rights to this page are reserved"
+    texts = [f"{notice}\n{sentences(k, 8)}\n{passage} Page {k}" for k in range(10, 22)] + [None, "", "..."]
+    rows = drop_recurring_lines(docs_of(texts), passages=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[12:]] == texts[12:] and [r["lines_dropped"] for r in rows] == [1] * 12 + [0] * 3
+    assert sum(passage in r["text"] for r in rows[:12]) == 1 and not any(notice in r["text"] for r in rows[:12])
+    assert all(r["text"].startswith(sentences(k, 8)) for k, r in zip(range(10, 22), rows))
+    assert drop_recurring_lines(docs_of(texts).limit(0), passages=True).count() == 0
