@@ -143,11 +143,12 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of distinct texts that differ by one character added, dropped or replaced.
 
     An equi-join on the texts with one character left out: only near pairs meet, however
-    many rows share a beginning.
+    many rows share a beginning. Each text has about two keys per character, many times its own
+    size, so neither side is ever gathered for a broadcast.
     """
     a = left.select("a", F.explode(_edit_keys(F.col("a"), "left longer", "right longer")).alias("_key"))
     b = right.select("b", F.explode(_edit_keys(F.col("b"), "right longer", "left longer")).alias("_key"))
-    return a.join(b, "_key").filter(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
+    return a.join(b.hint("merge"), "_key").filter(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
 
 
 def identify_unknown_serials(unknown: DataFrame, inventory: DataFrame, edges: DataFrame) -> DataFrame:

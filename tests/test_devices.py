@@ -74,6 +74,12 @@ def test_pairs_one_edit_apart_match_brute_force(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_near_pairs_are_not_broadcast(spark):
+    frame = spark.range(100).selectExpr("concat('KN', id) as a")
+    pairs = devices.one_edit_apart(frame, frame.withColumnRenamed("a", "b"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unknown_serials(spark):
     unknown = spark.createDataFrame([("UCI - 1", 3), ("S12", 1), ("ZZZZ", 1)], "SERIE string, n_events long")
     stock = spark.createDataFrame([("S1",), ("S1",), ("S13",), ("NAN",)], "SERIE string")
