@@ -166,17 +166,14 @@ def _tree(node, weight: float):
     return split.featureIndex(), split.threshold(), _tree(node.leftChild(), weight), _tree(node.rightChild(), weight)
 
 
-def train_trees(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.95, id_col: str = "doc_id",
-                text_col: str = "text") -> BoostedTrees:
-    """Fit on the proposals in about ``sample_docs`` texts, chosen by a hash of the id.
+def train_trees(docs: DataFrame, precision: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> BoostedTrees:
+    """Fit on the labelled proposals in all texts.
 
-    A quarter of the texts is held out to find, for every kind, the lowest score of a strict match
-    from which on at least ``precision`` of the labelled proposals hold one, if as many of them
-    do as are ruled out. So it does not matter how common either are.
+    A quarter of the texts, chosen by a hash of the id, is held out to find, for every kind, the lowest
+    score of a strict match from which on at least ``precision`` of the labelled proposals hold one, if
+    as many of them do as are ruled out. So it does not matter how common either are.
     """
-    share = sample_docs / max(1, docs.count())
-    luck = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("sample")), 11) / float(1 << 53)
-    rows = checkpointed(docs.filter(luck < share).select(
+    rows = checkpointed(docs.select(
         (F.pmod(F.xxhash64(F.col(id_col)), F.lit(4)) == 0).alias("held_out"), F.explode(proposals(F.col(text_col))).alias("p")).select(
         "held_out", "p.rank", "p.label", "p.features").filter("label is not null"))
     train = rows.filter(~F.col("held_out")).select("label", array_to_vector("features").alias("features"))

@@ -74,6 +74,12 @@ def test_common_look_alikes_are_found(docs_of, sentences):
     assert sum(k == ["email", "phone"] for k in kinds) >= 0.95 * len(kinds)
 
 
+def test_every_text_counts(docs_of):
+    # One invented address among many texts without any.
+    texts = ["mail ann@example.org" if k == 75 else "no data" for k in range(40_000)]
+    assert train_trees(docs_of(texts)).thresholds.keys() == {KINDS.index("email")}
+
+
 def test_redaction(docs_of):
     docs = docs_of(["mail ann@x.org or +1 415 555 0100!", None, "none"]).withColumn("_spans", F.lit(1))
     out = redact(docs, BoostedTrees())
