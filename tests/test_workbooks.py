@@ -165,6 +165,14 @@ def test_dedupe_is_idempotent(run):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_dedupe_keeps_rows_where_their_sheet_is(run):
+    from clinigrid.operators.history import dedupe_events
+
+    by_sheet = run.attached.localCheckpoint().repartition(8, "workbook", "sheet_idx")
+    plan = dedupe_events(by_sheet)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_order_and_samples(run):
     ranked = order_by_type(run.dated).filter(F.col("workbook") == WB).orderBy("seq").collect()
     assert [r["seq"] for r in ranked] == list(range(1, len(ranked) + 1))
