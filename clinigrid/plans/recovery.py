@@ -106,7 +106,8 @@ def recover_unusable_sheets(run: WorkbookHistory, matches: DataFrame) -> DataFra
     """
     targets = checkpointed(recoverable_sheets(run, matches))
     flags = run.facts.select(*GRID_KEY, "blank_margin").join(targets.select(*GRID_KEY).distinct(), GRID_KEY)
-    grid = run.grid.select(*GRID_KEY, "row_idx", "cells")
+    # Few sheets are concerned, and their rows are read three times: the rest of the grid moves only once.
+    grid = checkpointed(run.grid.select(*GRID_KEY, "row_idx", "cells").join(flags, GRID_KEY, "left_semi"))
     layouts = sheet_layouts(checkpointed(lenient_headers(grid, flags)))
     log = with_standard_date(maintenance_log(grid, layouts), F.col("fecha_raw"), "FECHA", dated_only=True)
     rest = ["index_row", "sheet_idx", "row_idx", "FECHA", "TIPO", "DOCUMENTO", "SERIE"]
