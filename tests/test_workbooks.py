@@ -3,6 +3,8 @@
 All sheets, devices and texts below are made up for the tests.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +175,14 @@ def test_dedupe_keeps_rows_where_their_sheet_is(run):
     assert plan.count("Exchange") == 1
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rejects_move_no_row_by_itself(run):
+    assert not re.search(r"Exchange hashpartitioning\([^)]*row_idx", plan_of(run.rejects))
+
+
 def test_order_and_samples(run):
     ranked = order_by_type(run.dated).filter(F.col("workbook") == WB).orderBy("seq").collect()
     assert [r["seq"] for r in ranked] == list(range(1, len(ranked) + 1))
