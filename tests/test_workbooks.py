@@ -179,6 +179,11 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_log_joins_layouts_without_sorting_the_grid(run):
+    layouts = run.layouts.localCheckpoint()
+    assert "Sort" not in plan_of(sheets.maintenance_log(run.grid, layouts))
+
+
 def test_rejects_move_no_row_by_itself(run):
     assert not re.search(r"Exchange hashpartitioning\([^)]*row_idx", plan_of(run.rejects))
 
